@@ -13,8 +13,11 @@ SQL_DEFAULTS = {
 
 
 def build_session(app_name: str) -> SparkSession:
-    """Get or create a session. Settings passed to ``spark-submit`` win over the defaults."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """Get or create a session. Settings passed to ``spark-submit`` win over ``SQL_DEFAULTS``.
+
+    Scheduled jobs serve no web page; turn on Spark's event log to look into a run.
+    """
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for name, value in SQL_DEFAULTS.items():
         if not submitted.contains(name):
