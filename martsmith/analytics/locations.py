@@ -1,34 +1,51 @@
 """Where items travel from and to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.geo import distance_km
 from martsmith.operators.frames import having
 from martsmith.operators.joins import skew_join
 from martsmith.operators.medians import exact_median
+from martsmith.operators.skew import has_hot_key
 from martsmith.sources.schemas import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, SELLERS
 from martsmith.sources.tables import read_tables
+from martsmith.workspace import materialize
 
 
 def zip_positions(geolocation: DataFrame) -> DataFrame:
     """``zip`` and its ``position``: the median of its points, which shrugs off stray ones."""
-    points = GEOLOCATION.once(
-        having(geolocation, "geolocation_lat", "geolocation_lng"),
-        "geolocation_zip_code_prefix",
-        "geolocation_lat",
-        "geolocation_lng",
-    )
+    prefix, *degrees = GEOLOCATION.columns[:3]
+    points = GEOLOCATION.once(having(geolocation, *degrees), prefix, *degrees)
     axes = ["lat", "lng"]
     coordinates = points.toDF("zip", *axes).unpivot("zip", axes, "axis", "degrees")
     medians = (F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in axes)
-    return (
-        exact_median(coordinates, ["zip", "axis"], "degrees")
+    return materialize(
+        exact_median(coordinates, ["zip", "axis"], "degrees", has_hot_key(geolocation, prefix))
         .groupBy("zip")
         .agg(F.struct(*medians).alias("position"))
     )
 
 
+def with_origin(lines: DataFrame, sellers: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add the address of the seller in ``seller_id``, and its position as ``origin``."""
+    prefix = "seller_zip_code_prefix"
+    located = skew_join(sellers, positions.toDF(prefix, "origin"), prefix, "left")
+    return skew_join(lines, located, "seller_id", "left")
+
+
+def with_destination(orders: DataFrame, customers: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add the state of the account in ``customer_id``, and its position as ``destination``."""
+    prefix = "customer_zip_code_prefix"
+    accounts = CUSTOMERS.once(customers, prefix, "customer_state")
+    located = skew_join(accounts, positions.toDF(prefix, "destination"), prefix, "left")
+    return skew_join(orders, located, "customer_id", "left")
+
+
+def route_km() -> Column:
+    return distance_km(F.col("origin"), F.col("destination")).alias("distance_km")
+
+
 def item_routes(
     orders: DataFrame,
     items: DataFrame,
@@ -38,24 +55,10 @@ def item_routes(
 ) -> DataFrame:
     """Each item of a known order with its seller's address and the distance to its customer."""
     positions = zip_positions(geolocation)
-
-    def located(addresses: DataFrame, party: str) -> DataFrame:
-        zip_column = f"{party}_zip_code_prefix"
-        known = positions.toDF(zip_column, f"{party}_position")
-        return skew_join(addresses, known, zip_column, "left")
-
-    accounts = CUSTOMERS.once(customers, "customer_zip_code_prefix", "customer_state")
-    placed = ORDERS.once(orders, "customer_id")
-    destinations = skew_join(placed, located(accounts, "customer"), "customer_id", "left")
-    sold = ITEMS.once(items, "seller_id")
-    origins = skew_join(sold, located(sellers, "seller"), "seller_id", "left")
-    return skew_join(origins, destinations, "order_id").select(
-        *ITEMS.key,
-        "seller_id",
-        "seller_city",
-        "seller_state",
-        "customer_state",
-        distance_km(F.col("seller_position"), F.col("customer_position")).alias("distance_km"),
+    sold = with_origin(ITEMS.once(items, "seller_id"), sellers, positions)
+    placed = with_destination(ORDERS.once(orders, "customer_id"), customers, positions)
+    return skew_join(sold, placed, "order_id").select(
+        *ITEMS.key, "seller_id", "seller_city", "seller_state", "customer_state", route_km()
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.orders import update_status
 from martsmith.incremental.feed import CHANGE_ORDER
 from martsmith.operators.running import group_sum, max_before, min_before, sum_before, with_running
+from martsmith.operators.skew import has_hot_key
 from martsmith.sinks.folders import store
 from martsmith.sources.schemas import ORDER_UPDATES
 from martsmith.sources.tables import read_table
@@ -17,11 +18,12 @@ def status_periods(updates: DataFrame) -> DataFrame:
 
     An order's periods neither overlap nor leave gaps, and the last is open.
     """
-    one = F.lit(1)
+    one, is_skewed = F.lit(1), has_hot_key(updates, "order_id")
     changes = with_running(
         updates.select("order_id", *CHANGE_ORDER, update_status()).distinct(),
         ["order_id"],
         CHANGE_ORDER,
+        split=is_skewed,
         previous=max_before(F.struct(*CHANGE_ORDER, "status")),
         position=sum_before(one),
         change_count=group_sum(one),
@@ -31,6 +33,7 @@ def status_periods(updates: DataFrame) -> DataFrame:
         changes.where(starts_period).drop("previous"),
         ["order_id"],
         [F.desc("position")],
+        split=is_skewed,
         following=min_before(F.struct("position", "changed_at")),
         later_periods=sum_before(one),
         period_count=group_sum(one),

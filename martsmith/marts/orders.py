@@ -15,6 +15,7 @@ from martsmith.functions.orders import (
 from martsmith.operators.frames import having
 from martsmith.operators.joins import skew_join
 from martsmith.operators.running import group_sum, sum_before, with_running
+from martsmith.operators.skew import has_hot_key
 from martsmith.sinks.folders import store
 from martsmith.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from martsmith.sources.tables import read_tables
@@ -141,6 +142,7 @@ def allocate_revenue(items: DataFrame, payments: DataFrame) -> DataFrame:
         shares,
         ["order_id"],
         [F.desc("remainder"), "order_item_id"],
+        split=has_hot_key(items, "order_id"),
         items_ahead=sum_before(F.lit(1)),
         handed_out=group_sum(F.col("whole_cents")),
     )

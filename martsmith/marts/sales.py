@@ -56,8 +56,8 @@ def sales_mart(
     goods = _with_product(items.select("order_id", "product_id", "seller_id"), products)
 
     addressed = fan_out(placed, addresses, "customer_id")
-    paid = fan_out(addressed, amounts, "order_id", parent_keys=orders)
-    return fan_out(paid, goods, "order_id", parent_keys=orders).select(
+    paid = fan_out(addressed, amounts, "order_id", keys_from=(orders, payments))
+    return fan_out(paid, goods, "order_id", keys_from=(orders, items)).select(
         "customer_id",
         F.col("order_id").alias("sales_id"),
         "seller_id",

@@ -32,10 +32,8 @@ def suggest_categories(products: DataFrame, folds: int = 5) -> DataFrame:
     )
 
     def log_likelihood(category: Column) -> Column:
-        misfits = (
-            F.zeroifnull((F.col(m) - F.coalesce(category[m], f"{m}_mean")) ** 2 / F.col(f"{m}_variance"))
-            for m in MEASURES
-        )
+        offsets = {m: F.col(m) - F.coalesce(category[m], f"{m}_mean") for m in MEASURES}
+        misfits = (F.zeroifnull(offsets[m] ** 2 / F.col(f"{m}_variance")) for m in MEASURES)
         return F.log(category["products"]) - sum(misfits) / 2
 
     models = F.broadcast(_fit_folds(having(described, _CATEGORY), folds))
@@ -74,8 +72,9 @@ def _fit_folds(examples: DataFrame, folds: int) -> DataFrame:
         # One imagined deviation of 1 keeps a measure that never varies from deciding alone.
         return (F.zeroifnull(F.sum(variance * weight)) + 1) / (F.zeroifnull(F.sum(weight)) + 1)
 
+    category = F.struct(_CATEGORY, "products", *MEASURES)
     return categories.groupBy("fold").agg(
-        F.sort_array(F.collect_list(F.struct(_CATEGORY, "products", *MEASURES))).alias("categories"),
+        F.sort_array(F.collect_list(category)).alias("categories"),
         *(F.avg(m).alias(f"{m}_mean") for m in MEASURES),
         *(pooled_variance(m).alias(f"{m}_variance") for m in MEASURES),
     )

@@ -14,11 +14,11 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.analytics.locations import item_routes
+from martsmith.analytics.locations import route_km, with_destination, with_origin, zip_positions
 from martsmith.functions.dates import days_between, midnight
 from martsmith.functions.orders import DELIVERED, ESTIMATED, PURCHASED, delivery_time_days, is_late
-from martsmith.marts.orders import with_customer
 from martsmith.models.evaluation import DEFAULT_CUTOFF, area_under_roc, report
+from martsmith.models.regression import fit_and_store
 from martsmith.operators.frames import having
 from martsmith.operators.joins import fan_out, skew_join
 from martsmith.sinks.folders import store
@@ -29,6 +29,8 @@ from martsmith.workspace import materialize, output_folder
 # A pace is drawn towards the average as if this many average shipments were added to its own.
 PRIOR_SHIPMENTS = 10
 _FACTORS = ["seller", "state", "week"]
+# The paces, then the promise and the distance, each with a flag for being unknown.
+_FEATURE_COUNT = len(_FACTORS) + 4
 
 
 def describe_shipments(
@@ -43,33 +45,47 @@ def describe_shipments(
     An order without items has one row, without a seller.
     """
     placed = ORDERS.once(having(orders, PURCHASED), "customer_id", PURCHASED, DELIVERED, ESTIMATED)
-    routes = (
-        item_routes(orders, items, customers, sellers, geolocation)
-        .groupBy("order_id", F.col("seller_id").alias("seller"))
-        .agg(F.max("distance_km").alias("distance_km"))
+    positions = zip_positions(geolocation)
+    shipments = fan_out(
+        with_destination(placed, customers, positions),
+        with_origin(items.select("order_id", "seller_id").distinct(), sellers, positions),
+        "order_id",
+        keys_from=(orders, items),
     )
-    addressed = with_customer(placed, customers, F.col("customer_state").alias("state"))
-    return fan_out(addressed, materialize(routes), "order_id", parent_keys=orders).withColumn(
-        "week", F.weekofyear(F.to_date(PURCHASED)).cast("string")
+    return shipments.select(
+        "order_id",
+        PURCHASED,
+        DELIVERED,
+        ESTIMATED,
+        route_km(),
+        F.col("seller_id").alias("seller"),
+        F.col("customer_state").alias("state"),
+        F.weekofyear(F.to_date(PURCHASED)).cast("string").alias("week"),
     )
 
 
 def train_days_model(past: DataFrame, model_dir: str) -> None:
-    """Learn from ``past`` shipments. On a log scale the fit aims at the median, not the mean."""
+    """Learn by what factor ``past`` shipments took longer than promised.
+
+    On a log scale the fit aims at the median, not the mean.
+    """
+    overrun = F.log1p("actual_days") - F.zeroifnull("promise")
     regression = LinearRegression(regParam=1e-3, solver="normal")
-    _train(regression, past.where(delivery_time_days() >= 0), F.log1p("actual_days"), model_dir)
+    _train(regression, past.where(delivery_time_days() >= 0), overrun, [0.0], model_dir)
 
 
 def predict_days(shipments: DataFrame, model_dir: str) -> DataFrame:
     """``predicted_days`` of each order by the stored model, beside its ``actual_days``."""
-    days = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
-    return _score(LinearRegressionModel, shipments, model_dir).select("order_id", days, "actual_days")
+    days = F.greatest(F.expm1(F.zeroifnull("promise") + F.col("prediction")), F.lit(0.0))
+    scored = _score(LinearRegressionModel, shipments, model_dir)
+    return scored.select("order_id", days.alias("predicted_days"), "actual_days")
 
 
 def train_lateness_model(past: DataFrame, model_dir: str) -> None:
     """Learn from the ``past`` shipments that had an estimate to miss."""
     regression = LogisticRegression(regParam=1e-3, family="binomial")
-    _train(regression, having(past, ESTIMATED), F.col("is_late").cast("double"), model_dir)
+    was_late = F.col("is_late").cast("double")
+    _train(regression, having(past, ESTIMATED), was_late, [0.0, 1.0], model_dir)
 
 
 def predict_lateness(shipments: DataFrame, model_dir: str) -> DataFrame:
@@ -85,7 +101,9 @@ def split_at(shipments: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, Da
     return past, shipments.where(F.col(PURCHASED) >= start)
 
 
-def _train(estimator: Estimator, past: DataFrame, label: Column, model_dir: str) -> None:
+def _train(
+    estimator: Estimator, past: DataFrame, label: Column, neutral: list[float], model_dir: str
+) -> None:
     overrun = _log_days(DELIVERED) - _log_days(ESTIMATED)
     past = past.withColumn("slowness", overrun - past.agg(F.avg(overrun)).scalar())
     paces = store(
@@ -94,8 +112,8 @@ def _train(estimator: Estimator, past: DataFrame, label: Column, model_dir: str)
         .agg(F.sum("slowness").alias("total"), F.count("*").alias("shipments")),
         f"{model_dir}/paces",
     )
-    examples = materialize(_features(past, paces).select("features", label.alias("label")))
-    estimator.fit(examples).write().overwrite().save(f"{model_dir}/regression")
+    examples = _features(past, paces).select("features", label.alias("label"))
+    fit_and_store(estimator, examples, _FEATURE_COUNT, neutral, f"{model_dir}/regression")
 
 
 def _score(model_class: type[Model], shipments: DataFrame, model_dir: str) -> DataFrame:
@@ -114,10 +132,11 @@ def _features(shipments: DataFrame, paces: DataFrame) -> DataFrame:
             *shipments.columns, F.zeroifnull(pace).alias(f"{factor}_pace")
         )
     inputs = [F.avg(f"{factor}_pace") for factor in _FACTORS]
-    for measure in (F.avg(_log_days(ESTIMATED)), F.sqrt(F.avg("distance_km"))):
+    promise = F.avg(_log_days(ESTIMATED))
+    for measure in (promise, F.sqrt(F.avg("distance_km"))):
         inputs += [F.zeroifnull(measure), measure.isNull().cast("double")]
     return shipments.groupBy("order_id", delivery_time_days().alias("actual_days"), is_late()).agg(
-        array_to_vector(F.array(*inputs)).alias("features")
+        array_to_vector(F.array(*inputs)).alias("features"), promise.alias("promise")
     )
 
 

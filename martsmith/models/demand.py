@@ -50,7 +50,8 @@ def forecast_demand(
         (F.sum(sold * F.pow(fading, age - 1)) / all_weights).alias("level"),
         per_weekday(F.when(age <= 7, sold)).alias("last_week"),
     )
-    shop = past.agg(F.struct(per_weekday(sold).alias("weekdays"), F.sum(sold).alias("total"))).scalar()
+    rhythm = F.struct(per_weekday(sold).alias("weekdays"), F.sum(sold).alias("total"))
+    shop = past.agg(rhythm).scalar()
     weekday = F.pmod("ahead", F.lit(7))
     mean = F.col("level") * 7 * F.get(shop["weekdays"], weekday) / shop["total"]
     return categories.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(

@@ -59,7 +59,7 @@ def most_bought(history: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _unowned_from_top(shelved: DataFrame, count: int) -> DataFrame:
-    """For each buyer and shelf they bought from, at least the first ``count`` products new to them."""
+    """Per buyer and shelf they bought from, at least the first ``count`` products new to them."""
     shelves = with_running(
         shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers")),
         ["shelf"],

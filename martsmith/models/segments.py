@@ -1,31 +1,46 @@
 """Segments of buyers that are alike in recency, frequency and spend."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.analytics.buyers import buyer_activity
 from martsmith.sinks.folders import store
 from martsmith.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS
 from martsmith.sources.tables import read_tables
-from martsmith.workspace import cached, output_folder
+from martsmith.workspace import materialize, output_folder
 
 MEASURES = ("recency_days", "order_count", "paid_cents")
+# The side of a grid cell, in standard deviations.
+CELL_WIDTH = 0.05
 
 
 def train_segments(activity: DataFrame, model_dir: str, segments: int = 5, tries: int = 3) -> None:
     """Cluster ``buyer_activity`` with k-means, and store the scaling and the centres.
 
-    K-means can settle on a poor solution, so the tightest of several seeded tries is kept.
+    Buyers are first gathered on a fine grid, so the many passes of k-means run over weighted
+    cells, whose number does not grow with the shop. K-means can settle on a poor solution, so
+    the tightest of several seeded tries is kept.
     """
     scales = (
         F.struct(F.avg(_damped(m)).alias("mean"), F.stddev_pop(_damped(m)).alias("spread")).alias(m)
         for m in MEASURES
     )
-    store(activity.agg(*scales), f"{model_dir}/scaling")
-    with cached(_with_features(activity, model_dir).select("features")) as points:
-        models = [KMeans(k=segments, seed=seed, tol=1e-2).fit(points) for seed in range(tries)]
+    point = _standardised(store(activity.agg(*scales), f"{model_dir}/scaling").first())
+    cells = materialize(
+        activity.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in point))
+        .agg(_features(map(F.avg, point)), F.count("*").alias("buyers"))
+        .select("features", "buyers")
+    )
+    if cells.count() < 2:
+        # K-means needs two points. Buyers who do not differ all lie on the first, the origin.
+        corner = _features([F.col("id")] * len(MEASURES))
+        cells = activity.sparkSession.range(2).select(corner, F.lit(1).alias("buyers"))
+    k_means = KMeans(k=segments, weightCol="buyers", tol=1e-2)
+    models = [k_means.setSeed(seed).fit(cells) for seed in range(tries)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     best.write().overwrite().save(f"{model_dir}/centres")
 
@@ -33,7 +48,8 @@ def train_segments(activity: DataFrame, model_dir: str, segments: int = 5, tries
 def assign_segments(activity: DataFrame, model_dir: str) -> DataFrame:
     """Add the ``segment`` whose stored centre is nearest."""
     model = KMeansModel.load(f"{model_dir}/centres").setPredictionCol("segment")
-    return model.transform(_with_features(activity, model_dir)).drop("features")
+    point = _standardised(activity.sparkSession.read.parquet(f"{model_dir}/scaling").first())
+    return model.transform(activity.select("*", _features(point))).drop("features")
 
 
 def _damped(measure: str) -> Column:
@@ -41,13 +57,16 @@ def _damped(measure: str) -> Column:
     return F.log1p(F.greatest(measure, F.lit(0)))
 
 
-def _with_features(activity: DataFrame, model_dir: str) -> DataFrame:
-    scaling = activity.sparkSession.read.parquet(f"{model_dir}/scaling").first()
-    standardised = (
+def _standardised(scaling: Row) -> list[Column]:
+    """The measures in standard deviations from their means; one that never varies is 0."""
+    return [
         (_damped(m) - scaling[m].mean) / scaling[m].spread if scaling[m].spread else F.lit(0.0)
         for m in MEASURES
-    )
-    return activity.withColumn("features", array_to_vector(F.array(*standardised)))
+    ]
+
+
+def _features(axes: Iterable[Column]) -> Column:
+    return array_to_vector(F.array(*axes)).alias("features")
 
 
 def buyer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

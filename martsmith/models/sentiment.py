@@ -12,11 +12,12 @@ from martsmith.functions.dates import midnight
 from martsmith.functions.orders import has_low_score, has_valid_score
 from martsmith.functions.text import words
 from martsmith.models.evaluation import DEFAULT_CUTOFF, area_under_roc, report
+from martsmith.models.regression import fit_and_store
 from martsmith.operators.frames import having
 from martsmith.sinks.folders import store
 from martsmith.sources.schemas import REVIEWS
 from martsmith.sources.tables import read_table
-from martsmith.workspace import materialize, output_folder
+from martsmith.workspace import output_folder
 
 _MESSAGE = "review_comment_message"
 
@@ -32,10 +33,12 @@ def train_sentiment_model(comments: DataFrame, model_dir: str, buckets: int = 2*
 
     Terms are hashed into ``buckets``, which bounds the model whatever the vocabulary.
     """
-    examples = _with_features(having(comments, "is_low"), buckets)
-    examples = materialize(examples.select("features", F.col("is_low").cast("double").alias("label")))
-    regression = LogisticRegression(regParam=0.01, standardization=False, family="binomial", tol=1e-4)
-    regression.fit(examples).write().overwrite().save(model_dir)
+    described = _with_features(having(comments, "is_low"), buckets)
+    examples = described.select("features", F.col("is_low").cast("double").alias("label"))
+    regression = LogisticRegression(
+        family="binomial", regParam=0.01, standardization=False, maxIter=30
+    )
+    fit_and_store(regression, examples, buckets, [0.0, 1.0], model_dir)
 
 
 def rate_comments(comments: DataFrame, model_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.operators.frames import having, stack
+from martsmith.operators.skew import has_hot_key
+
 
 def skew_join(
     left: DataFrame,
@@ -34,26 +37,32 @@ def skew_join(
 
 
 def fan_out(
-    parents: DataFrame, children: DataFrame, key: str, parent_keys: DataFrame | None = None
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    keys_from: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """A left join from ``parents`` to ``children`` in which one parent may have most children.
 
     Spark never splits the right side of a left join, because each part would pad the unmatched
-    parents anew. So every childless key gets one child of nulls first, which makes the join an
-    inner one that Spark can split on both sides. ``parent_keys`` names a frame with the same
-    keys as ``parents`` that is cheaper to read a second time.
+    parents anew. So if the children have a hot key, every childless key gets one child of nulls
+    first, which makes the join an inner one that Spark can split on both sides. ``keys_from``
+    names two frames with the same keys as the two sides that are cheaper to read again.
     """
-    children = children.where(F.col(key).isNotNull())
-    parent_keys = parents if parent_keys is None else parent_keys
+    parent_keys, child_keys = keys_from or (parents, children)
+    if not has_hot_key(child_keys, key):
+        return skew_join(parents, children, key, "left")
+
     childless = (
         parent_keys.select(key, F.lit(False).alias("is_child"))
-        .union(children.select(key, F.lit(True)))
+        .union(having(child_keys, key).select(key, F.lit(True)))
         .groupBy(key)
         .agg(F.bool_or("is_child").alias("has_child"))
         .where(~F.col("has_child"))
     )
-    padded = children.unionByName(childless.select(key), allowMissingColumns=True)
-    return skew_join(parents, padded, key, null_matches=True)
+    padded = stack(having(children, key), childless.select(key))
+    joined = skew_join(parents, padded, key, null_matches=True)
+    return joined.select(key, *joined.drop(key).columns)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 256) -> DataFrame:

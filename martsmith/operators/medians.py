@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from martsmith.operators.running import group_sum, sum_before, with_running
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, split: bool = True) -> DataFrame:
     """Per key with a non-null ``value``: their ``value_count`` and their ``median``.
 
     An even count takes the mean of the middle two. Equal values are counted first, and a
     running count over that histogram finds the one or two values that touch the middle.
+    ``split`` is passed on to ``with_running``.
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     count, below, total = F.col("count"), F.col("below"), F.col("total")
-    counted = with_running(histogram, keys, [value], below=sum_before(count), total=group_sum(count))
+    counted = with_running(
+        histogram, keys, [value], split=split, below=sum_before(count), total=group_sum(count)
+    )
     middle = counted.where(total.between(2 * below, 2 * (below + count)))
     return middle.groupBy(*keys).agg(
         F.max(total).alias("value_count"), F.avg(value).alias("median")

@@ -53,14 +53,27 @@ def group_sum(value: Column) -> Measure:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    split: bool = True,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure. No ``keys`` make the whole table one group.
 
     Rows that tie in ``order`` share a range and come in no fixed order, so end ``order``
-    with columns that tell the rows apart. Ranges come from a sample, so the ranged rows are
-    written once, when this is called; both later readers then see the same ranges.
+    with columns that tell the rows apart. Spark draws the ranges anew on every run, so the
+    ranged rows are written once, when this is called; both later readers then see the same.
+
+    A caller that has found no hot key turns ``split`` off, and gets a plain window.
     """
+    if not split:
+        group = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns(
+            {name: m.combine(F.lit(None), m.over(m.value, group)) for name, m in measures.items()}
+        )
+
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
     )
