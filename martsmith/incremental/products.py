@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 from martsmith.ingest.loads import screened
 from martsmith.operators.ranking import latest
 from martsmith.sinks.keyed_table import KeyedTable
-from martsmith.sources.landing import ARRIVAL_ORDER
+from martsmith.sources.landing import ARRIVAL_ORDER, read_landed_files
 from martsmith.sources.schemas import LANDING_FILES, PRODUCTS
-from martsmith.sources.tables import read_tables
+from martsmith.sources.tables import read_table
 from martsmith.workspace import output_folder
 
 _ORIGIN = LANDING_FILES.part("arrived_at", "file_id")
@@ -38,8 +38,9 @@ def upsert_products(catalogue: DataFrame, files: DataFrame, out_dir: str) -> Dat
         .agg(F.max(F.struct(*_ORIGIN.names)).alias("merged_from"))
     )
     is_news = F.isnull("merged_from") | (F.struct(*_ORIGIN.names) > F.col("merged_from"))
+    original = F.col("original")
     values = {
-        name: F.when(F.array_contains("header", name), F.col(name)).otherwise(F.col("original")[name])
+        name: F.when(F.array_contains("header", name), F.col(name)).otherwise(original[name])
         for name in measures
     }
     with screened(files, PRODUCTS, out_dir) as records:
@@ -53,5 +54,5 @@ def products_upsert_from_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the landed catalogue exports into the stored products table."""
-    catalogue, files = read_tables(spark, data_dir, PRODUCTS, LANDING_FILES)
+    catalogue, files = read_table(spark, data_dir, PRODUCTS), read_landed_files(spark, data_dir)
     return upsert_products(catalogue, files, output_folder(spark, out_dir))

@@ -13,9 +13,8 @@ from martsmith.ingest.loads import screened
 from martsmith.operators.joins import skew_join
 from martsmith.operators.ranking import latest
 from martsmith.sinks.targets import FolderTarget, Target
-from martsmith.sources.landing import ARRIVAL_ORDER
-from martsmith.sources.schemas import ITEMS, LANDING_FILES, ORDERS
-from martsmith.sources.tables import read_table
+from martsmith.sources.landing import ARRIVAL_ORDER, read_landed_files
+from martsmith.sources.schemas import ITEMS, ORDERS
 from martsmith.workspace import output_folder
 
 _ORDER_COLUMNS = ("order_id", "customer_id", PURCHASED, DELIVERED, ESTIMATED)
@@ -28,8 +27,8 @@ def publish_delivery_from_files(files: DataFrame, target: Target, out_dir: str)
     Only the columns that the mart reads are checked. Rejected records go to ``out_dir``.
     """
     with (
-        screened(files, ORDERS, out_dir, _ORDER_COLUMNS) as orders,
-        screened(files, ITEMS, out_dir, _ITEM_COLUMNS, ids=ITEMS.key) as items,
+        screened(files, ORDERS.only(*_ORDER_COLUMNS), out_dir) as orders,
+        screened(files, ITEMS.only(*_ITEM_COLUMNS), out_dir, id_columns=2) as items,
     ):
         orders = latest(orders.select(*_ORDER_COLUMNS, *ARRIVAL_ORDER), ORDERS.key, ARRIVAL_ORDER)
         items = latest(items.select(*_ITEM_COLUMNS, *ARRIVAL_ORDER), ITEMS.key, ARRIVAL_ORDER)
@@ -49,5 +48,5 @@ def delivery_job_from_files(
 ) -> DataFrame:
     """Publish the delivery mart from dirty landed exports."""
     target = FolderTarget(output_folder(spark, out_dir))
-    publish_delivery_from_files(read_table(spark, data_dir, LANDING_FILES), target, target.path)
+    publish_delivery_from_files(read_landed_files(spark, data_dir), target, target.path)
     return target.read(spark, "delivery")

@@ -7,11 +7,12 @@ from martsmith.functions.dates import DATE_PATTERN, TIME_PATTERN
 from martsmith.functions.orders import DELIVERED, ESTIMATED, PURCHASED
 from martsmith.functions.parsing import fits_pattern, fits_type
 from martsmith.sources.landing import (
-    field,
     has_header_width,
     header_names,
-    records_of,
+    per_source,
+    read_landed_files,
     split_records,
+    text_under,
 )
 from martsmith.sources.schemas import LANDING_FILES, MART_SOURCES, ORDERS
 from martsmith.sources.tables import read_table
@@ -28,9 +29,7 @@ _CANDIDATE_TYPES = {
 
 def header_drift(files: DataFrame) -> DataFrame:
     """The files whose header is not their table's list of columns, and how it differs."""
-    expected_names = F.coalesce(
-        *(F.when(F.col("source_name") == s.name, F.lit(s.columns)) for s in MART_SOURCES)
-    )
+    expected_names = per_source(MART_SOURCES, lambda source: source.columns)
     found, expected = F.col("found"), F.col("expected")
     reordered = F.array_intersect(found, expected) != F.array_intersect(expected, found)
     return (
@@ -52,7 +51,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     ``loses_zeros`` warns of whole numbers with leading zeros, such as zip prefixes.
     """
     cells = (
-        split_records(files, keep_header=True)
+        split_records(files)
         .where(has_header_width())
         .select("file_id", "source_name", "position", F.inline(F.arrays_zip("header", "fields")))
     )
@@ -101,9 +100,9 @@ def date_pattern_coverage(files: DataFrame) -> DataFrame:
     patterns = (DATE_PATTERN, TIME_PATTERN)
     outcomes = [outcome(time, pattern) for time in times for pattern in patterns]
     return (
-        records_of(files, ORDERS)
-        .where(has_header_width())
-        .select(*(field(time).alias(time) for time in times))
+        split_records(files.where(F.col("source_name") == ORDERS.name))
+        .where((F.col("position") > 0) & has_header_width())
+        .select(*(text_under(F.lit(time)).alias(time) for time in times))
         .agg(F.array(*outcomes).alias("outcomes"))
         .select(F.inline("outcomes"))
     )
@@ -116,9 +115,9 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every landed file, inferred from all its values."""
-    return infer_column_types(read_table(spark, data_dir, LANDING_FILES))
+    return infer_column_types(read_landed_files(spark, data_dir))
 
 
 def strict_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed order times each of the two date patterns would refuse."""
-    return date_pattern_coverage(read_table(spark, data_dir, LANDING_FILES))
+    return date_pattern_coverage(read_landed_files(spark, data_dir))

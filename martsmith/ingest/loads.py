@@ -1,41 +1,22 @@
 """Load landed exports into typed tables. A bad record goes to quarantine and stops nothing."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martsmith.sinks.folders import append_batch, finished_batches, read_batches, store
-from martsmith.sources.landing import (
-    REASONS,
-    records_of,
-    rejection_reason,
-    split_records,
-    typed_fields,
-)
-from martsmith.sources.schemas import (
-    LANDING_FILES,
-    LONG,
-    MART_SOURCES,
-    ORDERS,
-    REVIEWS,
-    TEXT,
-    Source,
-    schema_of,
-)
-from martsmith.sources.tables import read_table
+from martsmith.sources.landing import REASONS, check_records, read_landed_files, typed_values
+from martsmith.sources.schemas import LONG, MART_SOURCES, ORDERS, REVIEWS, TEXT, Source, schema_of
 from martsmith.workspace import cached, materialize, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_COLUMNS = ("file_id", "source_name", "file_name", "position", "reason", "record")
 LOADED = "loaded"
-LEDGER_SCHEMA = schema_of(
-    file_id=LONG, source_name=TEXT, **dict.fromkeys([LOADED, *REASONS], LONG)
-)
+LEDGER_SCHEMA = schema_of(file_id=LONG, source_name=TEXT, **dict.fromkeys([LOADED, *REASONS], LONG))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -43,29 +24,24 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def accepted(checked: DataFrame, schema: StructType) -> DataFrame:
-    """The records without a ``reason``: where each came from, and its typed values."""
-    origin = [name for name in checked.columns if name not in ("record", "fields", "reason")]
-    return checked.where(F.col("reason").isNull()).select(*origin, *typed_fields(schema))
+def accepted(checked: DataFrame, source: Source) -> DataFrame:
+    """The records of ``source`` without a ``reason``: their origin, and their typed values."""
+    origin = [name for name in checked.columns if name not in ("record", "values", "reason")]
+    sound = checked.where((F.col("source_name") == source.name) & F.isnull("reason"))
+    return sound.select(*origin, *typed_values(source))
 
 
 @contextmanager
 def screened(
-    files: DataFrame,
-    source: Source,
-    out_dir: str,
-    columns: Sequence[str] = (),
-    ids: Sequence[str] = (),
+    files: DataFrame, source: Source, out_dir: str, id_columns: int = 1
 ) -> Iterator[DataFrame]:
     """Quarantine the bad records of one source, and lend the ``accepted`` ones to the block.
 
-    A job that needs only some ``columns`` is not stopped by bad values in the others. The files
-    are parsed once for both outputs. The quarantine is ``<out_dir>/quarantine/<source>``.
+    The files are parsed once for both outputs. The quarantine is ``<out_dir>/quarantine/<source>``.
     """
-    schema = source.part(*columns) if columns else source.schema
-    with cached(records_of(files, source).select("*", rejection_reason(schema, ids))) as checked:
+    with cached(check_records(files, [source], id_columns)) as checked:
         store(rejected(checked), f"{out_dir}/quarantine/{source.name}")
-        yield accepted(checked, schema)
+        yield accepted(checked, source)
 
 
 def load_source(files: DataFrame, source: Source, out_dir: str) -> DataFrame:
@@ -95,22 +71,15 @@ def load_new_files(files: DataFrame, out_dir: str) -> DataFrame:
 
 
 def _load_batch(files: DataFrame, out_dir: str, batch: int) -> None:
-    is_from = {source: F.col("source_name") == source.name for source in MART_SOURCES}
-    reason = F.coalesce(*(F.when(is_from[s], rejection_reason(s.schema)) for s in MART_SOURCES))
-    is_sound = F.col("reason").isNull()
-    checked = materialize(
-        split_records(files)
-        .withColumn("reason", reason)
-        .withColumn("record", F.when(~is_sound, F.col("record")))
-    )
+    checked = materialize(check_records(files, MART_SOURCES).select(*QUARANTINE_COLUMNS, "values"))
     for source in MART_SOURCES:
         log.info("loading %s, batch %d", source.name, batch)
-        rows = accepted(checked.where(is_from[source]), source.schema)
+        rows = accepted(checked, source)
         append_batch(rows.select("file_id", *source.columns), f"{out_dir}/{source.name}", batch)
     append_batch(rejected(checked), f"{out_dir}/quarantine", batch)
 
     counts = checked.groupBy("file_id").agg(
-        F.count_if(is_sound).alias(LOADED),
+        F.count_if(F.isnull("reason")).alias(LOADED),
         *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
     )
     ledger = files.select("file_id", "source_name").join(counts, "file_id", "left").fillna(0)
@@ -119,17 +88,14 @@ def _load_batch(files: DataFrame, out_dir: str, batch: int) -> None:
 
 def csv_sources_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the landed files of all six sources, and count what became of each file's records."""
-    files = read_table(spark, data_dir, LANDING_FILES)
-    return load_new_files(files, output_folder(spark, out_dir))
+    return load_new_files(read_landed_files(spark, data_dir), output_folder(spark, out_dir))
 
 
 def csv_orders_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed order exports as typed rows, despite drifting headers and broken records."""
-    files = read_table(spark, data_dir, LANDING_FILES)
-    return load_source(files, ORDERS, output_folder(spark, out_dir))
+    return load_source(read_landed_files(spark, data_dir), ORDERS, output_folder(spark, out_dir))
 
 
 def csv_reviews_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed review exports as typed rows, with every comment kept character for character."""
-    files = read_table(spark, data_dir, LANDING_FILES)
-    return load_source(files, REVIEWS, output_folder(spark, out_dir))
+    return load_source(read_landed_files(spark, data_dir), REVIEWS, output_folder(spark, out_dir))

@@ -129,7 +129,8 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 def _split_fields(records: DataFrame, names: list[str]) -> DataFrame:
     """One column per name, from all records but the headers, which must hold these names."""
     by_position = ", ".join(f"c{i} string" for i in range(len(names)))
-    header = F.from_csv(F.lower(F.ltrim("text", F.lit("\N{BYTE ORDER MARK}"))), by_position, _READ_OPTIONS)
+    unmarked = F.ltrim("text", F.lit("\N{BYTE ORDER MARK}"))
+    header = F.from_csv(F.lower(unmarked), by_position, _READ_OPTIONS)
     expected = F.struct(*(F.lit(name.lower()).alias(f"c{i}") for i, name in enumerate(names)))
     is_data = (
         F.when(F.col("line") > 0, True)

@@ -6,14 +6,14 @@ string functions instead. It follows RFC 4180; byte-order marks and empty lines
 and nothing is trimmed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martsmith.functions.parsing import fits_type
-from martsmith.sources.schemas import TEXT, Source
+from martsmith.sources.schemas import LANDING_FILES, TEXT, Source
+from martsmith.sources.tables import read_table
 
 WRONG_WIDTH = "wrong_width"
 MISSING_ID = "missing_id"
@@ -32,63 +32,96 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def header_names(content: str = "content") -> Column:
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of exports, spread over tasks if it is stored in too few files to use all cores.
+
+    Parsing an export takes far longer than moving it.
+    """
+    files = read_table(spark, folder, LANDING_FILES)
+    if len(files.inputFiles()) < spark.sparkContext.defaultParallelism:
+        return files.repartition("file_id")
+    return files
+
+
+def per_source(sources: Sequence[Source], value: Callable[[Source], object]) -> Column:
+    """The literal ``value`` of the source that a file was sent as an export of."""
+    return F.coalesce(*(F.when(F.col("source_name") == s.name, F.lit(value(s))) for s in sources))
+
+
+def header_names() -> Column:
     """The lower-cased names in a file's first record; none for an empty file."""
-    first = F.regexp_extract(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), _RECORD, 0)
+    first = F.regexp_extract(_unmarked_content(), _RECORD, 0)
     return F.flatten(F.transform(F.array_remove(F.array(F.lower(first)), ""), _split_fields))
 
 
-def split_records(files: DataFrame, keep_header: bool = False) -> DataFrame:
-    """One row per record after the header, which has position 0 if it is kept.
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per record, the header's own included.
 
-    ``content`` gives way to the file's ``header`` and the record's ``position``, its
+    ``content`` gives way to the file's ``header`` and the record's ``position`` from 0, its
     text (``record``) and its ``fields``. They come out of a generator, so filters further on
     cannot make Spark cut a record up more than once.
     """
-    unmarked = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     records = F.transform(
-        F.regexp_extract_all(unmarked, F.lit(_RECORD), 0),
+        F.regexp_extract_all(_unmarked_content(), F.lit(_RECORD), 0),
         lambda text, i: F.struct(
             i.alias("position"), text.alias("record"), _split_fields(text).alias("fields")
         ),
     )
-    headed = files.withColumn("header", header_names())
-    rows = headed.select("*", F.inline(records)).drop("content")
-    return rows if keep_header else rows.where("position > 0")
+    return files.withColumn("header", header_names()).select("*", F.inline(records)).drop("content")
 
 
-def records_of(files: DataFrame, source: Source) -> DataFrame:
-    """``split_records`` of the files that were sent as exports of ``source``."""
-    return split_records(files.where(F.col("source_name") == source.name))
+def has_header_width() -> Column:
+    return F.size("fields") == F.size("header")
 
 
-def field(name: str) -> Column:
-    """A record's text under the header ``name``; null if the column is absent or it is empty."""
+def text_under(name: Column) -> Column:
+    """A record's field under the header ``name``; null if the column is absent or it is empty."""
     return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
 
 
-def has_header_width() -> Column:
-    return F.size("fields") == F.size("header")
-
+def check_records(files: DataFrame, sources: Sequence[Source], id_columns: int = 1) -> DataFrame:
+    """The records after the header of all exports of ``sources``, held to their schemas.
 
-def rejection_reason(schema: StructType, ids: Sequence[str] = ()) -> Column:
-    """The first of ``REASONS`` that applies to a record, or null if it is sound.
+    ``values`` lists the ``text_under`` each column of the record's source, of which the first
+    ``id_columns`` must be there. ``reason`` is the first of ``REASONS`` that applies, or null,
+    and only a record with a reason keeps its text.
 
-    ``ids`` are the columns that must have a value; by default the schema's first.
+    The checks run over that list. Spelled out column by column, they compile into a method too
+    long for the JVM to optimise, and take several times as long.
     """
-    reason = F.when(~has_header_width(), WRONG_WIDTH)
-    for name in ids or schema.names[:1]:
-        reason = reason.when(field(name).isNull(), MISSING_ID)
-    for column in schema:
-        if column.dataType != TEXT:
-            fits = fits_type(field(column.name), column.dataType.simpleString())
-            reason = reason.when(~fits, BAD_VALUE)
-    return reason.alias("reason")
-
-
-def typed_fields(schema: StructType) -> list[Column]:
-    """The columns of ``schema``, for records that have no ``rejection_reason``."""
-    return [field(column.name).try_cast(column.dataType).alias(column.name) for column in schema]
+
+    def is_misfit(text: Column, type_name: Column) -> Column:
+        used = {field.dataType for source in sources for field in source.schema} - {TEXT}
+        names = sorted(data_type.simpleString() for data_type in used)
+        misfits = (F.when(type_name == name, ~fits_type(text, name)) for name in names)
+        return F.coalesce(*misfits, F.lit(False))
+
+    types = per_source(sources, lambda s: [field.dataType.simpleString() for field in s.schema])
+    reason = (
+        F.when(~has_header_width(), WRONG_WIDTH)
+        .when(F.exists(F.slice("values", 1, id_columns), lambda text: text.isNull()), MISSING_ID)
+        .when(F.array_contains(F.zip_with("values", types, is_misfit), True), BAD_VALUE)
+    )
+    return (
+        split_records(files.where(F.col("source_name").isin([s.name for s in sources])))
+        .where("position > 0")
+        .withColumn("values", F.transform(per_source(sources, lambda s: s.columns), text_under))
+        .withColumn("reason", reason)
+        .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
+        .drop("fields")
+    )
+
+
+def typed_values(source: Source) -> list[Column]:
+    """The columns of ``source``, for checked records that have no ``reason``."""
+    return [
+        F.get("values", slot).try_cast(column.dataType).alias(column.name)
+        for slot, column in enumerate(source.schema)
+    ]
+
+
+def _unmarked_content() -> Column:
+    return F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
 
 
 def _split_fields(record: Column) -> Column:

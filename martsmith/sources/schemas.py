@@ -1,6 +1,6 @@
 """Declared schemas of the marketplace's raw tables. All times are wall-clock times."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import (
@@ -44,6 +44,10 @@ class Source:
         """The schema of just these columns."""
         return StructType([self.schema[name] for name in columns])
 
+    def only(self, *columns: str) -> "Source":
+        """This table as seen by a job that needs just these columns."""
+        return replace(self, schema=self.part(*columns))
+
     def once(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         """The key and ``columns`` of each different row of this table."""
         wanted = [*self.key, *columns]

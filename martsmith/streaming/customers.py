@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from martsmith.ingest.loads import accepted, rejected
 from martsmith.sinks.folders import append_batch, read_batches
-from martsmith.sources.landing import rejection_reason, split_records
+from martsmith.sources.landing import check_records
 from martsmith.sources.schemas import CUSTOMERS, LANDING_FILES
 from martsmith.streaming.feeds import start_job
 from martsmith.workspace import cached
@@ -33,11 +33,11 @@ def follow_customer_files(
         .dropDuplicates(["file_name", "digest"])
         .drop("digest")
     )
-    checked = split_records(new_files).select("*", rejection_reason(CUSTOMERS.schema))
+    checked = check_records(new_files, [CUSTOMERS])
 
     def write_batch(records: DataFrame, batch_id: int) -> None:
         with cached(records):
-            customers = accepted(records, CUSTOMERS.schema).select(*_SCHEMA.names)
+            customers = accepted(records, CUSTOMERS).select(*_SCHEMA.names)
             append_batch(customers, f"{out_dir}/{CUSTOMERS.name}", batch_id)
             append_batch(rejected(records), f"{out_dir}/quarantine", batch_id)
 
