@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators.components import component_roots
-from martsmith.operators.frames import having
+from martsmith.operators.frames import having, stack
 from martsmith.operators.joins import skew_join, tiled_join
 from martsmith.operators.linear import solve
 from martsmith.sources.schemas import ITEMS
@@ -147,19 +147,21 @@ def rank_products(items: DataFrame, damping: float = 0.85, accuracy: float = 1e-
     """
     members = basket_members(items)
     shared = members.where("basket_size > 1")
-    strength = F.sum(F.col("basket_size") - 1).cast("double")
+    strengths = shared.groupBy("product_id").agg(
+        F.sum(F.col("basket_size") - 1).cast("double").alias("diagonal"),
+        F.count("*").alias("baskets"),
+    )
     # The steps join on numbers, which are far shorter than the ids.
-    linked = _numbered(shared.groupBy("product_id").agg(strength.alias("diagonal")), "id")
+    linked = _numbered(strengths, "id")
     baskets = _numbered(shared.select("order_id").distinct(), "basket")
     edges = skew_join(skew_join(shared, baskets, "order_id"), linked, "product_id")
     edges = materialize(edges.select("basket", "id"))
 
     def walk(shares: DataFrame) -> DataFrame:
-        given = skew_join(edges, shares, "id")
-        pools = given.groupBy("basket").agg(F.sum("value").alias("pool"))
-        from_others = F.sum(F.col("pool") - F.col("value"))
-        received = skew_join(given, pools, "basket").groupBy("id")
-        return received.agg((-damping * from_others).alias("value"))
+        pools = skew_join(edges, shares, "id").groupBy("basket").agg(F.sum("value").alias("pool"))
+        own_part = shares.select("id", (-F.col("baskets") * F.col("value")).alias("pool"))
+        received = stack(skew_join(edges, pools, "basket"), own_part).groupBy("id")
+        return received.agg((-damping * F.sum("pool")).alias("value"))
 
     solved = solve(linked.withColumn("target", F.lit(1.0)), walk, tolerance=0.45 * accuracy)
     visits = F.coalesce(F.col("solution") * F.col("diagonal"), F.lit(1.0))
@@ -167,7 +169,7 @@ def rank_products(items: DataFrame, damping: float = 0.85, accuracy: float = 1e-
         members.agg(F.count_if(_in_anchor())).scalar()
     )
     return (
-        _count_neighbours(members)
+        count_neighbours(members)
         .join(solved, "product_id", "left")
         .select("product_id", "neighbours", (visits / total).alias("centrality"))
     )
@@ -177,20 +179,39 @@ def _numbered(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows.withColumn(column, F.monotonically_increasing_id()))
 
 
-def _count_neighbours(members: DataFrame) -> DataFrame:
-    """A product's neighbours are the rest of its anchor, and those it meets only elsewhere."""
-    outside = members.where(~_in_anchor()).select(
-        "order_id", "product_id", F.col("anchor.order_id").alias("anchor_id")
-    )
+def count_neighbours(members: DataFrame, bulk_size: int = 1000) -> DataFrame:
+    """For each of the ``basket_members``, the other products that it shares a basket with.
+
+    They are the rest of its anchor, then those it meets only in its other bulk baskets, then
+    those it meets only in small ones. Products with the same anchor and bulk baskets have the
+    same profile, and the bulk baskets are searched once for all of them.
+    """
     partners = members.select("order_id", F.col("product_id").alias("partner"))
-    met = tiled_join(outside, partners, "order_id").select(
-        "product_id", "partner", F.col("anchor_id").alias("order_id")
+
+    def met_outside_anchor(visits: DataFrame, visitor: list[str]) -> DataFrame:
+        met = tiled_join(visits.select(*visitor, "order_id").distinct(), partners, "order_id")
+        in_anchor = partners.withColumnRenamed("order_id", "anchor_id")
+        return skew_join(met.drop("order_id").distinct(), in_anchor, in_anchor.columns, "left_anti")
+
+    is_bulk, profile = F.col("basket_size") > bulk_size, ["anchor_id", "bulk_digest"]
+    products = materialize(
+        members.groupBy("product_id", F.col("anchor.order_id").alias("anchor_id")).agg(
+            F.zeroifnull(F.bit_xor(F.when(is_bulk, F.xxhash64("order_id")))).alias("bulk_digest"),
+            (F.max("basket_size") - 1).alias("in_anchor"),
+        )
     )
-    only_elsewhere = skew_join(met.distinct(), partners, ["partner", "order_id"], "left_anti")
+    visits = skew_join(members.where(~_in_anchor()), products, "product_id")
+    in_bulk = materialize(met_outside_anchor(visits.where(is_bulk), profile))
+    in_small = met_outside_anchor(visits.where(~is_bulk), ["product_id", *profile])
+    in_small = skew_join(in_small, in_bulk, ["partner", *profile], "left_anti")
+
+    bulk_counts = in_bulk.groupBy(profile).agg(F.count("*").alias("in_bulk"))
+    small_counts = in_small.groupBy("product_id").agg(F.count("*").alias("in_small"))
+    neighbours = F.col("in_anchor") + F.zeroifnull("in_bulk") + F.zeroifnull("in_small")
     return (
-        members.where(_in_anchor())
-        .join(only_elsewhere.groupBy("product_id").count(), "product_id", "left")
-        .select("product_id", (F.col("basket_size") - 1 + F.zeroifnull("count")).alias("neighbours"))
+        skew_join(products, bulk_counts, profile, "left")
+        .join(small_counts, "product_id", "left")
+        .select("product_id", neighbours.alias("neighbours"))
     )
 
 

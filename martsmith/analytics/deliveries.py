@@ -114,7 +114,10 @@ def daily_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .select("customer_state", F.inline(steps))
         .where(F.col("day") <= last_day)
         .groupBy("customer_state", "day")
-        .agg(*(F.sum(F.sum(kind)).over(so_far).alias(f"{kind}_orders") for kind in ("open", "overdue")))
+        .agg(
+            F.sum(F.sum("open")).over(so_far).alias("open_orders"),
+            F.sum(F.sum("overdue")).over(so_far).alias("overdue_orders"),
+        )
     )
     return (
         repeat_daily(levels, ["customer_state"], "day", "backlog_date", until=last_day)

@@ -7,7 +7,7 @@ from martsmith.functions.dates import each_day, hours_between
 from martsmith.functions.orders import DELIVERED, PURCHASED, purchase_date, purchase_month
 from martsmith.marts.business import with_category
 from martsmith.marts.orders import buyer_orders
-from martsmith.operators.frames import having
+from martsmith.operators.frames import having, stack
 from martsmith.operators.joins import skew_join
 from martsmith.sinks.folders import store
 from martsmith.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
@@ -41,12 +41,13 @@ def summarise_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def roll_up_buyers(summaries: DataFrame) -> DataFrame:
     """Different buyers per state and month, per state, per month and overall."""
-    level = F.get(F.lit(["state_month", "state", "month", "all"]), F.grouping_id().cast("int"))
-    return (
-        summaries.cube("customer_state", "purchase_month")
-        .agg(level.alias("level"), _estimated_buyers())
-        .select("level", "customer_state", "purchase_month", "buyers")
-    )
+    state, month = "customer_state", "purchase_month"
+    level = F.get(F.lit(["state_month", "state", "month"]), F.grouping_id().cast("int"))
+    parts = summaries.groupingSets([[state, month], [state], [month]], state, month)
+    return stack(
+        parts.agg(level.alias("level"), _estimated_buyers()),
+        summaries.agg(F.lit("all").alias("level"), _estimated_buyers()),
+    ).select("level", state, month, "buyers")
 
 
 def rolling_category_buyers(

@@ -27,7 +27,8 @@ def sales_subtotals(
     a subtotal from a real null. An order has one month and one state, so its count adds up along
     those two. Only the category is rolled up at the size of the data; the rest works on totals.
     """
-    sold = with_category(ITEMS.once(items, "product_id", "price", "freight_value"), products, "left")
+    lines = ITEMS.once(items, "product_id", "price", "freight_value")
+    sold = with_category(lines, products, "left")
     by_order = ("order_id", "product_category_name")
     per_order = sold.groupingSets([by_order, ["order_id"]], *by_order).agg(
         F.grouping("product_category_name").alias("all_categories"),
@@ -36,13 +37,14 @@ def sales_subtotals(
         F.sum(cents("price")).alias("price_cents"),
         F.sum(cents("freight_value")).alias("freight_cents"),
     )
-    placed = with_customer(ORDERS.once(orders, "customer_id", PURCHASED), customers, "customer_state")
+    placed = ORDERS.once(orders, "customer_id", purchase_month())
+    addressed = with_customer(placed, customers, "customer_state")
 
     figures = ("item_count", "order_count", "price_cents", "freight_cents")
     sums = [F.sum(figure).alias(figure) for figure in figures]
     category = ["all_categories", "product_category_name"]
     month, state = "purchase_month", "customer_state"
-    totals = per_order.join(placed, "order_id").groupBy(*category, purchase_month(), state).agg(*sums)
+    totals = per_order.join(addressed, "order_id").groupBy(*category, month, state).agg(*sums)
     levels = [category + kept for kept in ([month, state], [month], [state], [])]
     summed_over = 4 * F.grouping(month) + 2 * F.grouping(state) + F.col("all_categories")
     return (

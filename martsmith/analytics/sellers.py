@@ -73,9 +73,8 @@ def trailing_late_rate(orders: DataFrame, items: DataFrame, days: int = 30) -> D
             F.when(F.col("is_late"), change).alias("late_change"),
         )
     )
-    purchases = having(lines, PURCHASED).select(*ITEMS.key, "seller_id", F.col(PURCHASED).alias("at"))
     records = with_earlier_events(
-        purchases,
+        having(lines, PURCHASED).select(*ITEMS.key, "seller_id", F.col(PURCHASED).alias("at")),
         events,
         "seller_id",
         "at",
@@ -103,9 +102,10 @@ def adjusted_delivery_days(
         orders.where(delivery_time_days() >= 0), "customer_id", delivery_time_days()
     )
     accounts = having(customers, "customer_state")
+    addressed = with_customer(delivered, accounts, "customer_state", how="inner")
     shipments = having(items, "seller_id").select("order_id", "seller_id").distinct()
     lanes = materialize(
-        skew_join(shipments, with_customer(delivered, accounts, "customer_state", how="inner"), "order_id")
+        skew_join(shipments, addressed, "order_id")
         .groupBy(F.col("seller_id").alias("seller"), F.col("customer_state").alias("state"))
         .agg(F.count("*").alias("observations"), F.sum("delivery_time_days").alias("days"))
     )
@@ -126,7 +126,8 @@ def adjusted_delivery_days(
 
     def of_counterparts(effects: DataFrame) -> DataFrame:
         weighted = F.sum(F.col("observations") * F.col("value")).alias("value")
-        return skew_join(links, effects.toDF("other", "value"), "other").groupBy("id").agg(weighted)
+        counterparts = effects.select(F.col("id").alias("other"), "value")
+        return skew_join(links, counterparts, "other").groupBy("id").agg(weighted)
 
     solved = solve(equations, of_counterparts, tolerance=penalty * accuracy_days)
     adjusted = (mean_days + F.col("solution")).alias("adjusted_days")

@@ -147,7 +147,8 @@ _EXPECTED_ORDERS = """
 expected AS (
     SELECT *, order_delivered_customer_date::DATE AS delivered_on
     FROM placed LEFT JOIN accounts USING (customer_id)
-    WHERE purchase_date IS NOT NULL AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
+    WHERE purchase_date IS NOT NULL
+        AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
 )
 """
 
@@ -175,8 +176,8 @@ waits AS (
 ),
 steps AS (
     SELECT customer_state, days,
-        (SELECT count(*) FROM waits WHERE state IS NOT DISTINCT FROM customer_state AND wait >= days)
-            AS at_risk,
+        (SELECT count(*) FROM waits
+            WHERE state IS NOT DISTINCT FROM customer_state AND wait >= days) AS at_risk,
         count(*) AS delivered
     FROM expected WHERE days >= 0 GROUP BY customer_state, days
 )
@@ -344,7 +345,8 @@ reached(origin, product_id) AS (
     SELECT DISTINCT product_id, product_id FROM baskets
     WHERE product_id NOT IN (SELECT product_b FROM pairs WHERE product_a < product_b)
     UNION
-    SELECT origin, product_b FROM reached JOIN pairs ON product_a = product_id AND product_b > origin
+    SELECT origin, product_b
+    FROM reached JOIN pairs ON product_a = product_id AND product_b > origin
 )
 SELECT product_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY product_id

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martsmith.functions.orders import delivery_delay_days, delivery_time_days, is_delete
-from martsmith.incremental.feed import STAMP, pending_months, unapplied_changes, unstamped
+from martsmith.incremental.feed import (
+    STAMP,
+    monthly_batches,
+    pending_changes,
+    unapplied_changes,
+    unstamped,
+)
 from martsmith.marts.delivery import delivery_mart, order_lines
+from martsmith.operators.joins import skew_join
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import INT, ITEMS, ORDER_UPDATES, ORDERS, TEXT, schema_of
 from martsmith.sources.tables import read_tables
-from martsmith.workspace import output_folder
+from martsmith.workspace import materialize, output_folder, scratch_scope
 
 _MART = schema_of(
     order_id=TEXT,
@@ -44,8 +51,13 @@ def update_delivery_mart(
     table = stored_delivery_mart(orders.sparkSession, out_dir)
     if not table.exists():
         table.merge(unstamped(delivery_mart(orders, items)))
-    for batch in pending_months(updates, table):
-        merge_delivery_changes(table, batch, items)
+    pending = pending_changes(updates, table)
+    with scratch_scope(table.spark):
+        # One pass over all items serves every batch.
+        lines = items.select("order_id", "product_id", "seller_id")
+        affected = materialize(skew_join(lines, ORDERS.once(pending), "order_id", "left_semi"))
+        for batch in monthly_batches(pending):
+            merge_delivery_changes(table, batch, affected)
     return table.read().select(*_MART.names)
 
 

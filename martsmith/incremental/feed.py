@@ -44,16 +44,16 @@ def unapplied_changes(updates: DataFrame, stored: DataFrame) -> DataFrame:
     return winners.where(F.isnull("is_applied")).drop("is_applied")
 
 
-def pending_months(updates: DataFrame, table: KeyedTable) -> Iterator[DataFrame]:
-    """The feed in one batch per month of arrival, from where ``table`` stands.
-
-    The month that the table saw last comes again: more of it may have arrived since.
-    """
-    arrival = month_start("received_at").alias("month")
-    reached = having(table.log(), "received_at").agg(F.max(arrival)).scalar()
-    months = updates.select(arrival).distinct().where(F.col("month") >= F.coalesce(reached, "month"))
-    for (month,) in sorted(months.collect()):
-        log.info("merging the changes received in %s into %s", f"{month:%Y-%m}", table.path)
+def pending_changes(updates: DataFrame, table: KeyedTable) -> DataFrame:
+    """The feed from the last month of arrival in ``table`` on; that month may have grown since."""
+    (reached,) = having(table.log(), "received_at").agg(F.max(month_start("received_at"))).first()
+    return updates.where(F.col("received_at") >= midnight(reached)) if reached else updates
+
+
+def monthly_batches(updates: DataFrame) -> Iterator[DataFrame]:
+    """The feed in one batch per month of arrival, the oldest first."""
+    received = F.col("received_at")
+    for (month,) in sorted(updates.select(month_start(received)).distinct().collect()):
+        log.info("merging the changes received in %s", f"{month:%Y-%m}")
         next_month = (month + datetime.timedelta(days=31)).replace(day=1)
-        received = F.col("received_at")
         yield updates.where((received >= midnight(month)) & (received < midnight(next_month)))

@@ -64,15 +64,10 @@ class PaymentUsage:
             self.counts.merge(usage.withColumns(dict.fromkeys(_COUNTS.names[2:], F.col("uses"))))
         version = max(self.applied.next_version(), 1)
         with scratch_scope(updates.sparkSession):
-            changes = materialize(
-                unapplied_changes(updates.select(*_APPLIED.names, "change_kind"), self.applied.log())
-            )
+            batch = updates.select(*_APPLIED.names, "change_kind")
+            changes = materialize(unapplied_changes(batch, self.applied.log()))
             correction = weigh_payment_uses(self.customers, self._moves(changes), self.payments)
-            corrected = stack(
-                self.counts.read(before=version), correction.withColumnRenamed("uses", "uses_after")
-            )
-            sums = (F.zeroifnull(F.sum(uses)).alias(uses) for uses in ("uses_before", "uses_after"))
-            self.counts.merge(corrected.groupBy(*_GROUP).agg(*sums), version=version)
+            self.counts.add(correction.withColumnRenamed("uses", "uses_after"), version)
             self.applied.merge(changes, remove_when=is_delete(), version=version)
         in_use = self.counts.read().withColumnRenamed("uses_after", "uses").where("uses > 0")
         target.replace("statewisepayment", most_used_types(in_use).select(*_GROUP))

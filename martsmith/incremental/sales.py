@@ -2,7 +2,6 @@
 
 import datetime
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,42 +44,48 @@ def read_sales_months(spark: SparkSession, path: str) -> DataFrame:
 
 def refresh_sales_months(
     path: str, updates: DataFrame, orders: DataFrame, *other_sources: DataFrame
-) -> list[Month]:
+) -> set[Month]:
     """Rebuild the months that a changed order lay in or lies in now, and return them.
 
-    ``orders`` is what the stored mart was built from, and ``other_sources`` are the remaining
-    arguments of ``sales_mart``. The months are rebuilt from these and not from the stored rows,
-    so a refresh that stops half-way is mended by running it again.
+    ``orders`` is what the mart was first built from, ``updates`` the whole feed since, and
+    ``other_sources`` are the remaining arguments of ``sales_mart``. The months are rebuilt from
+    these and not from the stored rows, so a refresh that stops half-way is mended by the next.
     """
-    spark = orders.sparkSession
-    changed_ids = ORDERS.once(updates)
+    spark, month = orders.sparkSession, month_start(PURCHASED).alias("sales_month")
+    changed_ids = ORDERS.once(updates).withColumn("changed", F.lit(True))
+    originals = skew_join(orders, changed_ids, "order_id", "left")
     changed = winning_changes(updates).where(~is_delete()).select(*ORDERS.columns)
-    flagged = skew_join(orders, changed_ids.withColumn("changed", F.lit(True)), "order_id", "left")
     versions = stack(
-        flagged.withColumn("is_current", F.isnull("changed")),
+        originals.withColumn("is_current", F.isnull("changed")),
         changed.withColumns({"changed": F.lit(True), "is_current": F.lit(True)}),
+        updates.where(~is_delete()).select(PURCHASED, F.lit(True).alias("is_in_feed")),
     )
-    has_orders = dict(
-        versions.groupBy(month_start(PURCHASED).alias("month"))
-        .agg(F.bool_or("is_current").alias("has_orders"), F.bool_or("changed").alias("is_touched"))
-        .where("is_touched")
-        .select("month", "has_orders")
-        .collect()
-    )
-    months = list(has_orders)
-    log.info("replacing %d months of %s", len(months), path)
-
-    current = versions.where(F.col("is_current") & _is_among(month_start(PURCHASED), months))
+    touched, filled, named = _months_with(versions, month, "changed", "is_current", "is_in_feed")
+    if passed_through := named - touched:
+        # An earlier refresh may have stored an order in a month that it has left since.
+        stored = read_sales_months(spark, path).withColumnRenamed("sales_id", "order_id")
+        stored = stored.where(_is_among(F.col("sales_month"), passed_through))
+        flagged = skew_join(stored, changed_ids, "order_id")
+        touched.update(*_months_with(flagged, F.col("sales_month"), "changed"))
+    log.info("replacing %d months of %s", len(touched), path)
+
+    current = versions.where(F.col("is_current") & _is_among(month, touched))
     write_sales_months(sales_mart(current, *other_sources), path, keep_other_months=True)
     # That leaves alone a month for which it has no rows, so such a month is emptied on its own.
-    for month in months:
-        folder = f"{path}/sales_month={month or _NULL_PARTITION}"
-        if not has_orders[month] and storage.exists(spark, folder):
+    for emptied in touched - filled:
+        folder = f"{path}/sales_month={emptied or _NULL_PARTITION}"
+        if storage.exists(spark, folder):
             write_sales_months(no_rows(spark, SALES_SCHEMA), folder)
-    return months
+    return touched
+
+
+def _months_with(rows: DataFrame, month: Column, *flags: str) -> list[set[Month]]:
+    """For each flag, the months in which some row has it set."""
+    months = rows.groupBy(month).agg(*(F.bool_or(flag).alias(flag) for flag in flags)).collect()
+    return [{row[0] for row in months if row[flag]} for flag in flags]
 
 
-def month_totals(stored: DataFrame, rewritten: Sequence[Month]) -> DataFrame:
+def month_totals(stored: DataFrame, rewritten: set[Month]) -> DataFrame:
     """Control totals of each stored month."""
     return (
         stored.groupBy("sales_month")
@@ -93,9 +98,8 @@ def month_totals(stored: DataFrame, rewritten: Sequence[Month]) -> DataFrame:
     )
 
 
-def _is_among(month: Column, months: Sequence[Month]) -> Column:
-    dated = [known for known in months if known is not None]
-    return F.when(month.isNull(), None in months).otherwise(month.isin(dated))
+def _is_among(month: Column, months: set[Month]) -> Column:
+    return F.when(month.isNull(), None in months).otherwise(month.isin(sorted(months - {None})))
 
 
 def sales_mart_month_refresh(

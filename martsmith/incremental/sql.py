@@ -83,7 +83,8 @@ WITH changes AS (
 ),
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at, update_id) AS n,
-        row_number() OVER (PARTITION BY order_id, status ORDER BY changed_at, update_id) AS in_status
+        row_number() OVER (PARTITION BY order_id, status ORDER BY changed_at, update_id)
+            AS in_status
     FROM changes
 ),
 runs AS (

@@ -25,9 +25,9 @@ def solve(
     """Add the ``solution`` of a symmetric, positive definite system to its ``equations``.
 
     ``equations`` has one row per unknown: its ``id``, its ``diagonal`` entry and its right-hand
-    side ``target``. ``off_diagonal`` multiplies the rest of the matrix with a vector; it takes
-    and returns ``(id, value)`` and may leave out zeros. In the end no equation is off by more
-    than ``tolerance``.
+    side ``target``. ``off_diagonal`` multiplies the rest of the matrix with a vector: it takes
+    the equations with a ``value`` each, returns ``(id, value)`` and may leave out zeros. In the
+    end no equation is off by more than ``tolerance``.
     """
     zero = F.lit(0.0)
     residual, guess, guess_image = F.col("_residual"), F.col("_guess"), F.col("_guess_image")
@@ -37,7 +37,7 @@ def solve(
     last_norm = last_length = None
     for step in range(max_steps):
         state = state.withColumn("_guess", residual / F.col("diagonal"))
-        spread = off_diagonal(state.select("id", guess.alias("value")))
+        spread = off_diagonal(state.select(*equations.columns, guess.alias("value")))
         image = residual + F.zeroifnull("value")
         state = materialize(
             state.join(spread, "id", "left").withColumn("_guess_image", image).drop("value")

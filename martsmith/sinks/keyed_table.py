@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from martsmith import storage
-from martsmith.operators.frames import no_rows
+from martsmith.operators.frames import no_rows, stack
 
 _VERSION = "_version"
 _REMOVED = "_removed"
@@ -83,6 +83,17 @@ class KeyedTable:
             changes, kind = kept.unionByName(changes), "full"
         changes.write.mode("overwrite").parquet(f"{self.path}/{version:08d}-{kind}")
 
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Add the figures in ``rows`` to those stored for their keys, as the merge ``version``."""
+        figures = [name for name in self.schema.names if name not in self.keys]
+        sums = (F.zeroifnull(F.sum(figure)).alias(figure) for figure in figures)
+        totals = (
+            stack(self.read(before=version), rows.withColumn("_is_added", F.lit(True)))
+            .groupBy(*self.keys)
+            .agg(*sums, F.bool_or("_is_added").alias("_is_added"))
+        )
+        self.merge(totals.where("_is_added"), version=version)
+
     def expired_folders(self) -> list[str]:
         """Folders that neither readers nor a repeated merge need; retention may clear them."""
         needed = self._live_folders(before=self.next_version() - 1)

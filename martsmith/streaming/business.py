@@ -1,6 +1,8 @@
 """Two business marts, kept current as payments and reviews arrive.
 
 The other tables are at rest. What a job needs of them is stored once, beside its checkpoint.
+Spark does not split a hot key inside a stateful stream, so each batch is counted per order
+before it is joined, and the counts are then added to the stored ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +16,9 @@ from martsmith.sinks.folders import store_once
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import LONG, ORDERS, PAYMENTS, TEXT, schema_of
 from martsmith.streaming.feeds import start_job
+from martsmith.workspace import materialize
+
+_USAGE = schema_of(customer_state=TEXT, payment_type=TEXT, uses=LONG)
 
 
 def top_payments_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -29,22 +34,22 @@ def follow_payments(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each state's most used payment type current. A repeated payment counts once."""
-    table = top_payments_table(payments.sparkSession, out_dir)
-    placed = with_customer(ORDERS.once(orders, "customer_id"), customers, "customer_state", how="inner")
-    order_states = store_once(placed.drop("customer_id"), f"{out_dir}/order_states")
-    usage = (
-        payments.select(*PAYMENTS.key, "payment_type")
-        .dropDuplicates(list(PAYMENTS.key))
-        .join(order_states, "order_id")
-        .groupBy("customer_state", "payment_type")
-        .agg(F.count("*").alias("uses"))
-    )
-
-    def write_batch(all_usage: DataFrame, batch_id: int) -> None:
+    spark = payments.sparkSession
+    usage = KeyedTable(spark, f"{out_dir}/usage", _USAGE, _USAGE.names[:2])
+    top_types = top_payments_table(spark, out_dir)
+    placed = ORDERS.once(orders, "customer_id")
+    addressed = with_customer(placed, customers, "customer_state", how="inner")
+    order_states = store_once(addressed.drop("customer_id"), f"{out_dir}/order_states")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        uses = batch.groupBy("order_id", "payment_type").agg(F.count("*").alias("uses"))
+        usage.add(materialize(uses, spark).join(order_states, "order_id"), batch_id)
         total = F.sum("uses").over(Window.partitionBy("customer_state"))
-        table.merge(most_used_types(all_usage.withColumn("total_uses", total)), version=batch_id)
+        with_totals = usage.read().withColumn("total_uses", total)
+        top_types.merge(most_used_types(with_totals), version=batch_id)
 
-    return start_job(usage, "complete", write_batch, out_dir, interval)
+    new_payments = payments.select(*PAYMENTS.key, "payment_type").dropDuplicates(list(PAYMENTS.key))
+    return start_job(new_payments, "append", write_batch, out_dir, interval)
 
 
 def category_reviews_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -65,14 +70,11 @@ def follow_reviews(
     sold = store_once(sold, f"{out_dir}/order_categories")
     if not table.exists():
         table.merge(sold.select("product_category_name", F.lit(0).alias("score")).distinct())
-    scores = (
-        having(reviews, "review_score")
-        .join(sold, "order_id")
-        .groupBy("product_category_name")
-        .agg(F.sum("count").alias("score"))
-    )
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed, version=batch_id + 1)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy("order_id").agg(F.count("*").alias("reviews"))
+        pairs = sold.join(arrived, "order_id")
+        table.add(pairs.withColumn("score", F.col("count") * F.col("reviews")), batch_id + 1)
 
-    return start_job(scores, "update", write_batch, out_dir, interval)
+    scored = having(reviews, "review_score").select("order_id")
+    return start_job(scored, "append", write_batch, out_dir, interval)

@@ -59,10 +59,11 @@ def follow_unshipped_orders(
     spark = updates.sparkSession
     status, changed_at = F.col("order_status"), F.col("changed_at")
     approved_at = F.min(F.when(~is_delete() & (status == "approved"), changed_at))
+    resolved_at = F.min(F.when(is_delete() | status.isin(*RESOLVED_STATUSES), changed_at))
     progress = updates.groupBy("order_id").agg(
         approved_at.alias("approved_at"),
         (approved_at + F.make_dt_interval(hours=F.lit(allowed_hours))).alias("deadline"),
-        F.min(F.when(is_delete() | status.isin(*RESOLVED_STATUSES), changed_at)).alias("resolved_at"),
+        resolved_at.alias("resolved_at"),
         F.max(changed_at).alias("last_change"),
     )
     schema = progress.withColumn("batch", F.lit(0).cast(LONG)).schema

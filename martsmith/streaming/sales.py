@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martsmith.functions.orders import PURCHASED
 from martsmith.marts.sales import SALES_SCHEMA, sales_mart
 from martsmith.operators.joins import skew_join
 from martsmith.sinks.folders import append_batch, read_batches
@@ -28,17 +29,19 @@ def follow_sales(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, orders.sparkSession)
 
-        # A small batch is broadcast here, which spares the resting tables a shuffle.
-        def of_batch(table: DataFrame, key: str) -> DataFrame:
-            return skew_join(table, arrived.select(key).distinct(), key, "left_semi")
+        # One pass over each resting table, and without a shuffle if the batch is small.
+        def of_batch(table: DataFrame, key: str, *columns: str) -> DataFrame:
+            keys = arrived.select(key).distinct()
+            return materialize(skew_join(table.select(key, *columns), keys, key, "left_semi"))
 
         rows = sales_mart(
             arrived,
-            of_batch(items, "order_id"),
+            of_batch(items, "order_id", "product_id", "seller_id"),
             products,
-            of_batch(payments, "order_id"),
-            of_batch(customers, "customer_id"),
+            of_batch(payments, "order_id", "payment_value"),
+            of_batch(customers, "customer_id", "customer_city", "customer_state"),
         )
         append_batch(rows, f"{out_dir}/sales", batch_id)
 
-    return start_job(orders.dropDuplicates(["order_id"]), "append", write_batch, out_dir, interval)
+    new_orders = orders.select("order_id", "customer_id", PURCHASED).dropDuplicates(["order_id"])
+    return start_job(new_orders, "append", write_batch, out_dir, interval)
