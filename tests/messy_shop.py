@@ -49,10 +49,10 @@ PAUSES = [
     for seconds in (0, 0, 0.5, 1200, 1800, 1801, 3600, 3601, 86400, 259200, 2592000, -1, -90000)
 ]
 STATES = ["AA", "AA", "aa", "AA ", "BB", "", None]
-CITIES = ["São Luís", "SAO  LUIS", " sao\tluis\n", "Sa\N{COMBINING TILDE}o Luis", "b,\"c", " ", ""]
+CITIES = ["São Luís", "SAO  LUIS", " sao\tluis\n", "Sa\N{COMBINING TILDE}o Luis", 'b,"c', " ", ""]
 CATEGORIES = ["toys", "toys", "Toys", "toys ", "garden", "", None]
 STATUSES = ["created", "approved", "approved", "shipped", "delivered", "canceled", "deleted", None]
-PAYMENT_TYPES = ["credit_card", "debit_card", "VOUCHER", "line\nbreak", "\N{PARTY POPPER}", "", None]
+PAYMENT_TYPES = ["credit_card", "debit_card", "VOUCHER", "two\nlines", "\N{PARTY POPPER}", "", None]
 AMOUNTS = [0.0, 0.01, 0.07, 0.29, 2.0, 10.0, 10.0, 10.0, 50.0, 1999.99, -3.33, 98765432.19, None]
 COMMENTS = [
     'Broken, "really" broken\r\nand LATE\\',
@@ -144,7 +144,7 @@ def messy_tables(seed: int) -> dict[Source, list[tuple]]:
                 for account in ids("c", 25)
             ]
         ),
-        SELLERS: [(seller, maybe(pick(ZIPS)), pick(CITIES), pick(STATES)) for seller in ids("s", 5)],
+        SELLERS: [(name, maybe(pick(ZIPS)), pick(CITIES), pick(STATES)) for name in ids("s", 5)],
         GEOLOCATION: with_copies(
             [
                 (pick(ZIPS[:-1]), maybe(pick([0.0, -23.5, -22.25, 8.0])))

@@ -3,17 +3,21 @@
 import datetime
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from martsmith.sources.schemas import ALL_SOURCES, TIME, Source
+from martsmith.functions.orders import DELIVERED, ESTIMATED, PURCHASED
+from martsmith.sources.csv_files import write_csv
+from martsmith.sources.schemas import ALL_SOURCES, MART_SOURCES, TIME, Source
+from martsmith.sources.tables import read_table
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -32,10 +36,14 @@ def local_session(shared_dir: str) -> SparkSession:
     """The zone is far from UTC and changes its clocks, so that any shifted time shows."""
     spark = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", shared_dir)
         .config("spark.sql.warehouse.dir", f"{shared_dir}/warehouse")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -69,6 +77,29 @@ def day(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
 
 
+def order(
+    order_id: str,
+    customer_id: str | None = "c1",
+    bought: str | None = None,
+    delivered: str | None = None,
+    estimated: str | None = None,
+    status: str | None = None,
+) -> dict:
+    times = {PURCHASED: bought, DELIVERED: delivered, ESTIMATED: estimated}
+    return {"order_id": order_id, "customer_id": customer_id, "order_status": status, **times}
+
+
+def change(
+    update_id: int, changed: str, row: Mapping, kind: str = "upsert", received: str | None = None
+) -> dict:
+    times = {"changed_at": changed, "received_at": received or changed}
+    return {"update_id": update_id, "change_kind": kind, **times, **row}
+
+
+def landed(file_id: int, source_name: str, content: str) -> tuple:
+    return (file_id, source_name, "export.csv", "2025-01-05", content)
+
+
 def arrow_table(source: Source, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows are dicts or leading values; the rest is null, and times may be given as text."""
     times = {column.name for column in source.schema if column.dataType == TIME}
@@ -88,7 +119,15 @@ def write_tables(folder: Path, tables: Mapping[Source, Iterable]) -> str:
     """A data folder with these rows; the other sources are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for source in ALL_SOURCES:
-        pq.write_table(arrow_table(source, tables.get(source, [])), folder / f"{source.name}.parquet")
+        table = arrow_table(source, tables.get(source, []))
+        pq.write_table(table, folder / f"{source.name}.parquet")
+    return str(folder)
+
+
+def export_csv(spark: SparkSession, tables: str, folder: Path) -> str:
+    """A folder of the six mart sources as CSV."""
+    for source in MART_SOURCES:
+        write_csv(read_table(spark, tables, source), f"{folder}/{source.name}.csv")
     return str(folder)
 
 
@@ -99,6 +138,17 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, statement: str) -> list[tuple]:
+    with duck(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
+def query_cases(*cases: tuple[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test for each ``query`` and the SQL ``statement`` that it must agree with."""
+    names = [query.__name__ for query, _ in cases]
+    return pytest.mark.parametrize(("query", "statement"), cases, ids=names)
+
+
 def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     rows = result.collect() if isinstance(result, DataFrame) else result
