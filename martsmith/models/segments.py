@@ -35,11 +35,14 @@ def train_segments(activity: DataFrame, model_dir: str, segments: int = 5, tries
         .agg(_features(map(F.avg, point)), F.count("*").alias("buyers"))
         .select("features", "buyers")
     )
-    if cells.count() < 2:
+    cell_count = cells.count()
+    if cell_count < 2:
         # K-means needs two points. Buyers who do not differ all lie on the first, the origin.
         corner = _features([F.col("id")] * len(MEASURES))
         cells = activity.sparkSession.range(2).select(corner, F.lit(1).alias("buyers"))
-    k_means = KMeans(k=segments, weightCol="buyers", tol=1e-2)
+    # Spark fails without k first centres, and among few cells its better start may find fewer.
+    k, start = max(2, min(segments, cell_count)), "k-means||" if cell_count > 100 else "random"
+    k_means = KMeans(k=k, initMode=start, weightCol="buyers", tol=1e-2)
     models = [k_means.setSeed(seed).fit(cells) for seed in range(tries)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     best.write().overwrite().save(f"{model_dir}/centres")

@@ -13,7 +13,7 @@ from martsmith.models.demand import category_demand_forecast
 from martsmith.models.recommendations import buyer_product_recommendations
 from martsmith.models.segments import MEASURES, assign_segments, buyer_segments
 from martsmith.models.sentiment import review_sentiment_model
-from martsmith.sources.schemas import ORDERS, PRODUCTS, REVIEWS
+from martsmith.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, REVIEWS
 from tests.messy_shop import messy_tables
 from tests.support import assert_same_rows, at, data_dir, fetch, order, write_tables
 
@@ -209,6 +209,17 @@ def test_equal_buyers_share_a_segment(spark, any_dir):
     assert {row.segment for row in buyers} <= set(range(5))
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_fewer_buyers_than_segments_get_one_each(spark, tmp_path, count):
+    ids = [str(number) for number in range(1, count + 1)]
+    tables = {
+        CUSTOMERS: zip(ids, ids),
+        ORDERS: [order(name, name, bought=f"2024-0{name}-01") for name in ids],
+    }
+    segmented = buyer_segments(spark, write_tables(tmp_path, tables))
+    assert segmented.select("segment").distinct().count() == count
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, tmp_path):
     folder = data_dir("sf0.1")
     forecast = category_demand_forecast(spark, folder, str(tmp_path)).collect()
