@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.geo import distance_km
+from martsmith.functions.money import cents
 from martsmith.operators.frames import having
 from martsmith.operators.joins import skew_join
 from martsmith.operators.medians import exact_median
 from martsmith.operators.skew import has_hot_key
 from martsmith.sources.schemas import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, SELLERS
-from martsmith.sources.tables import read_tables
+from martsmith.sources.tables import read_table, read_tables
 from martsmith.workspace import materialize
 
 
@@ -52,17 +53,55 @@ def item_routes(
     customers: DataFrame,
     sellers: DataFrame,
     geolocation: DataFrame,
+    *item_columns: str,
 ) -> DataFrame:
     """Each item of a known order with its seller's address and the distance to its customer."""
     positions = zip_positions(geolocation)
-    sold = with_origin(ITEMS.once(items, "seller_id"), sellers, positions)
+    sold = with_origin(ITEMS.once(items, "seller_id", *item_columns), sellers, positions)
     placed = with_destination(ORDERS.once(orders, "customer_id"), customers, positions)
-    return skew_join(sold, placed, "order_id").select(
-        *ITEMS.key, "seller_id", "seller_city", "seller_state", "customer_state", route_km()
+    route = ["seller_id", "seller_city", "seller_state", "customer_state", route_km()]
+    return skew_join(sold, placed, "order_id").select(*ITEMS.key, *route, *item_columns)
+
+
+def freight_bands(routes: DataFrame, band_km: int = 250) -> DataFrame:
+    """Items, price and freight per band of ``distance_km``; unknown distances form one band."""
+    price, freight = F.sum(cents("price")), F.sum(cents("freight_value"))
+    band = (F.floor(F.col("distance_km") / band_km) * band_km).cast("int")
+    return routes.groupBy(band.alias("from_km")).agg(
+        F.count("*").alias("item_count"),
+        price.alias("price_cents"),
+        freight.alias("freight_cents"),
+        F.try_divide(freight, price).alias("freight_per_price"),
     )
 
 
+def stray_points(geolocation: DataFrame, radius_km: float = 100) -> DataFrame:
+    """The different points that lie over ``radius_km`` from the position of their zip prefix."""
+    points = geolocation.select(*GEOLOCATION.columns[:3]).toDF("zip", "lat", "lng")
+    distance = distance_km(F.struct("lat", "lng"), F.col("position")).alias("distance_km")
+    return (
+        skew_join(points, zip_positions(geolocation), "zip")
+        .select(F.col("zip").alias("zip_code_prefix"), "lat", "lng", distance)
+        .where(F.col("distance_km") > radius_km)
+        .distinct()
+    )
+
+
+def _read_routes(spark: SparkSession, data_dir: str, *item_columns: str) -> DataFrame:
+    tables = read_tables(spark, data_dir, ORDERS, ITEMS, CUSTOMERS, SELLERS, GEOLOCATION)
+    return item_routes(*tables, *item_columns)
+
+
 def sales_with_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item sold with its seller's address and the distance from seller to customer."""
-    tables = read_tables(spark, data_dir, ORDERS, ITEMS, CUSTOMERS, SELLERS, GEOLOCATION)
-    return item_routes(*tables)
+    return _read_routes(spark, data_dir)
+
+
+def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buyers pay in freight for each unit of price, by how far their items travel."""
+    return freight_bands(_read_routes(spark, data_dir, "price", "freight_value"))
+
+
+def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured points far from the rest of their zip prefix, such as those with a wrong sign."""
+    return stray_points(read_table(spark, data_dir, GEOLOCATION))

@@ -97,24 +97,46 @@ SELECT *, row_number() OVER ranked AS sales_rank,
 FROM sales WINDOW ranked AS (ORDER BY price_cents DESC, product_id)
 """
 
+_ZIP_POSITIONS = """
+points AS (
+    SELECT *, geolocation_zip_code_prefix AS zip, radians(geolocation_lat) AS lat,
+        radians(geolocation_lng) AS lng
+    FROM (SELECT DISTINCT * FROM geolocation) WHERE lat IS NOT NULL AND lng IS NOT NULL
+),
+positions AS (SELECT zip, median(lat) AS lat, median(lng) AS lng FROM points GROUP BY zip)
+"""
+
+_KM_FROM_A_TO_B = """
+2 * 6371 * asin(sqrt(
+    sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lng - a.lng) / 2) ** 2
+))
+"""
+
 SALES_WITH_LOCATIONS = f"""
-WITH {DISTINCT_SOURCES},
-positions AS (
-    SELECT geolocation_zip_code_prefix AS zip, radians(median(geolocation_lat)) AS lat,
-        radians(median(geolocation_lng)) AS lng
-    FROM (SELECT DISTINCT * FROM geolocation)
-    WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL GROUP BY ALL
-)
+WITH {DISTINCT_SOURCES}, {_ZIP_POSITIONS}
 SELECT order_id, order_item_id, seller_id, seller_city, seller_state, customer_state,
-    2 * 6371 * asin(sqrt(
-        sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lng - a.lng) / 2) ** 2
-    )) AS distance_km
+    {_KM_FROM_A_TO_B} AS distance_km
 FROM sold JOIN placed USING (order_id)
 LEFT JOIN accounts USING (customer_id) LEFT JOIN sellers USING (seller_id)
 LEFT JOIN positions a ON a.zip = seller_zip_code_prefix
 LEFT JOIN positions b ON b.zip = customer_zip_code_prefix
 """
 
+FREIGHT_BY_DISTANCE = f"""
+WITH {DISTINCT_SOURCES}
+SELECT (floor(distance_km / 250) * 250)::INTEGER AS from_km, count(*) AS item_count,
+    sum(price_cents)::BIGINT AS price_cents, sum(freight_cents)::BIGINT AS freight_cents,
+    sum(freight_cents) / nullif(sum(price_cents), 0) AS freight_per_price
+FROM sold JOIN ({SALES_WITH_LOCATIONS}) USING (order_id, order_item_id) GROUP BY from_km
+"""
+
+GEOLOCATION_OUTLIERS = f"""
+WITH {_ZIP_POSITIONS}
+SELECT DISTINCT zip AS zip_code_prefix, geolocation_lat AS lat, geolocation_lng AS lng,
+    {_KM_FROM_A_TO_B} AS distance_km
+FROM points a JOIN positions b USING (zip) WHERE distance_km > 100
+"""
+
 DELIVERY_LANE_PERCENTILES = f"""
 WITH {DISTINCT_SOURCES}
 SELECT seller_state, customer_state, count(*) AS item_count, avg(days) AS mean_days,

@@ -12,7 +12,7 @@ from martsmith.incremental.feed import (
     unstamped,
 )
 from martsmith.marts.delivery import delivery_mart, order_lines
-from martsmith.operators.joins import skew_join
+from martsmith.operators.joins import matching
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import INT, ITEMS, ORDER_UPDATES, ORDERS, TEXT, schema_of
 from martsmith.sources.tables import read_tables
@@ -55,7 +55,7 @@ def update_delivery_mart(
     with scratch_scope(table.spark):
         # One pass over all items serves every batch.
         lines = items.select("order_id", "product_id", "seller_id")
-        affected = materialize(skew_join(lines, ORDERS.once(pending), "order_id", "left_semi"))
+        affected = materialize(matching(lines, pending, "order_id"))
         for batch in monthly_batches(pending):
             merge_delivery_changes(table, batch, affected)
     return table.read().select(*_MART.names)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import midnight, month_start
+from martsmith.functions.orders import is_delete
 from martsmith.operators.frames import having, stack
 from martsmith.operators.ranking import latest
 from martsmith.sinks.keyed_table import KeyedTable
@@ -35,6 +36,11 @@ def winning_changes(updates: DataFrame) -> DataFrame:
     return latest(updates, ORDERS.key, CHANGE_ORDER)
 
 
+def surviving_orders(updates: DataFrame) -> DataFrame:
+    """The changed orders as they stand after the feed, without those that end up deleted."""
+    return winning_changes(updates).where(~is_delete()).select(*ORDERS.columns)
+
+
 def unapplied_changes(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``winning_changes`` that are newer than every stamp ``stored`` for their order."""
     applied = having(stored, "update_id").select(

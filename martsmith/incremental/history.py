@@ -1,8 +1,9 @@
 """The change feed as a history table: for which period each order had which status."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martsmith.functions.dates import hours_between
 from martsmith.functions.orders import update_status
 from martsmith.incremental.feed import CHANGE_ORDER
 from martsmith.operators.running import group_sum, max_before, min_before, sum_before, with_running
@@ -50,9 +51,35 @@ def status_periods(updates: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(periods: DataFrame) -> DataFrame:
+    """Per step from one status to the next: how often it is taken, and after how many hours.
+
+    ``share`` is its part of all steps out of that status. Steps that should not exist, such as
+    from delivered back to approved, point to a faulty producer of the feed.
+    """
+    following = periods.select(
+        "order_id", (F.col("version") - 1).alias("version"), F.col("status").alias("to_status")
+    )
+    all_steps = F.sum("transition_count").over(Window.partitionBy("from_status"))
+    return (
+        periods.join(following, ["order_id", "version"])
+        .groupBy(F.col("status").alias("from_status"), "to_status")
+        .agg(
+            F.count("*").alias("transition_count"),
+            F.avg(hours_between("valid_from", "valid_to")).alias("mean_hours"),
+        )
+        .withColumn("share", F.col("transition_count") / all_steps)
+    )
+
+
 def order_status_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish each order's status periods with their valid-from and valid-to times."""
     periods = status_periods(read_table(spark, data_dir, ORDER_UPDATES))
     return store(periods, f"{output_folder(spark, out_dir)}/order_status_history")
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status follows which in the change feed, how often and how soon."""
+    return status_transitions(status_periods(read_table(spark, data_dir, ORDER_UPDATES)))

@@ -11,7 +11,7 @@ from martsmith import storage
 from martsmith.functions.dates import month_start
 from martsmith.functions.money import cents
 from martsmith.functions.orders import PURCHASED, is_delete
-from martsmith.incremental.feed import winning_changes
+from martsmith.incremental.feed import surviving_orders
 from martsmith.marts.sales import SALES_SCHEMA, SALES_SOURCES, sales_mart
 from martsmith.operators.frames import no_rows, stack
 from martsmith.operators.joins import skew_join
@@ -54,10 +54,9 @@ def refresh_sales_months(
     spark, month = orders.sparkSession, month_start(PURCHASED).alias("sales_month")
     changed_ids = ORDERS.once(updates).withColumn("changed", F.lit(True))
     originals = skew_join(orders, changed_ids, "order_id", "left")
-    changed = winning_changes(updates).where(~is_delete()).select(*ORDERS.columns)
     versions = stack(
         originals.withColumn("is_current", F.isnull("changed")),
-        changed.withColumns({"changed": F.lit(True), "is_current": F.lit(True)}),
+        surviving_orders(updates).withColumns({"changed": F.lit(True), "is_current": F.lit(True)}),
         updates.where(~is_delete()).select(PURCHASED, F.lit(True).alias("is_in_feed")),
     )
     touched, filled, named = _months_with(versions, month, "changed", "is_current", "is_in_feed")

@@ -96,3 +96,32 @@ SELECT order_id, (row_number() OVER in_time)::INTEGER AS version, status, valid_
     updates AS update_count
 FROM runs WINDOW in_time AS (PARTITION BY order_id ORDER BY start)
 """
+
+ORDER_STATUS_TRANSITIONS = f"""
+SELECT status AS from_status, to_status, count(*) AS transition_count,
+    avg(epoch(valid_to - valid_from) / 3600) AS mean_hours,
+    count(*) / sum(count(*)) OVER (PARTITION BY status) AS share
+FROM (
+    SELECT *, lead(status) OVER (PARTITION BY order_id ORDER BY version) AS to_status
+    FROM ({ORDER_STATUS_HISTORY})
+)
+WHERE NOT is_current GROUP BY status, to_status
+"""
+
+
+def _impact_on(name: str, mart: str) -> str:
+    before, after = (mart.replace("shop_orders", orders) for orders in ("old_rows", "new_rows"))
+    return f"""
+    SELECT '{name}' AS mart,
+        (SELECT count(*) FROM (({after}) EXCEPT ALL ({before}))) AS rows_added,
+        (SELECT count(*) FROM (({before}) EXCEPT ALL ({after}))) AS rows_removed,
+        (SELECT count(*) FROM (({before}) INTERSECT ALL ({after}))) AS rows_kept
+    """
+
+
+ORDER_CHANGE_IMPACT = f"""
+WITH {CURRENT_ORDERS},
+old_rows AS (SELECT * FROM shop_orders SEMI JOIN winners USING (order_id)),
+new_rows AS (SELECT * FROM current_orders WHERE last_update_id IS NOT NULL)
+{_impact_on("delivery", DELIVERY_TABLE)} UNION ALL {_impact_on("sales", SALES_TABLE)}
+"""

@@ -1,11 +1,12 @@
 """What is in the landed exports, reported before anything is loaded."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import DATE_PATTERN, TIME_PATTERN
 from martsmith.functions.orders import DELIVERED, ESTIMATED, PURCHASED
 from martsmith.functions.parsing import fits_pattern, fits_type
+from martsmith.operators.calendar import repeat_daily
 from martsmith.sources.landing import (
     has_header_width,
     header_names,
@@ -108,6 +109,43 @@ def date_pattern_coverage(files: DataFrame) -> DataFrame:
     )
 
 
+def daily_arrivals(files: DataFrame) -> DataFrame:
+    """Per source and day: the files that arrived, the resent and empty ones, and their bytes.
+
+    A source's days run without gaps from its first file to the last file of any source, so one
+    that has fallen silent shows as zeros. A file is resent if its name and content came before.
+    """
+    same_file = Window.partitionBy("source_name", "file_name", "digest")
+    is_first_day = F.col("day") == F.min("day").over(same_file)
+    copies, size = F.col("count"), F.col("size")
+    figures = {
+        "file_count": copies,
+        "resent_files": copies - F.col("originals"),
+        "empty_files": F.when(size == 0, copies),
+        "content_bytes": copies * size,
+    }
+    busy_days = (
+        files.groupBy(
+            "source_name",
+            "file_name",
+            F.sha2("content", 256).alias("digest"),
+            F.octet_length("content").alias("size"),
+            F.to_date("arrived_at").alias("day"),
+        )
+        .count()
+        .withColumn("originals", is_first_day.cast("int"))
+        .groupBy("source_name", "day")
+        .agg(*(F.sum(figure).alias(name) for name, figure in figures.items()))
+    )
+    today = files.agg(F.max(F.to_date("arrived_at"))).scalar()
+    is_busy = F.col("arrival_date") == F.col("day")
+    return repeat_daily(busy_days, ["source_name"], "day", "arrival_date", until=today).select(
+        "source_name",
+        "arrival_date",
+        *(F.zeroifnull(F.when(is_busy, F.col(name))).alias(name) for name in figures),
+    )
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files whose header no longer matches the columns that the jobs expect."""
     return header_drift(read_table(spark, data_dir, LANDING_FILES))
@@ -121,3 +159,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed order times each of the two date patterns would refuse."""
     return date_pattern_coverage(read_landed_files(spark, data_dir))
+
+
+def landing_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files per source and day, which shows silent days and files sent twice."""
+    return daily_arrivals(read_table(spark, data_dir, LANDING_FILES))

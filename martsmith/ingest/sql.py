@@ -190,3 +190,20 @@ SELECT order_id, order_item_id, customer_id, product_id, seller_id,
     (delivered - estimated)::INTEGER AS delivery_delay_days
 FROM kept_items JOIN kept_orders USING (order_id)
 """
+
+LANDING_FILE_ARRIVALS = """
+WITH numbered AS (
+    SELECT *, arrived_at::DATE AS arrival_date, max(arrived_at::DATE) OVER () AS today,
+        row_number() OVER (PARTITION BY source_name, file_name, content ORDER BY arrived_at) AS n
+    FROM landing_files
+),
+calendar AS (
+    SELECT source_name,
+        unnest(generate_series(min(arrival_date), max(today), INTERVAL 1 DAY))::DATE AS arrival_date
+    FROM numbered GROUP BY source_name
+)
+SELECT source_name, arrival_date, count(file_id) AS file_count,
+    count(*) FILTER (n > 1) AS resent_files, count(*) FILTER (content = '') AS empty_files,
+    coalesce(sum(strlen(content)), 0)::BIGINT AS content_bytes
+FROM calendar LEFT JOIN numbered USING (source_name, arrival_date) GROUP BY ALL
+"""

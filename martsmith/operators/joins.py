@@ -36,6 +36,11 @@ def skew_join(
     return left.join(right, [*keys, *helpers], how).drop(*helpers)
 
 
+def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``; it may be hot on either side."""
+    return skew_join(rows, others.select(key).distinct(), key, "left_semi")
+
+
 def fan_out(
     parents: DataFrame,
     children: DataFrame,

@@ -16,7 +16,8 @@ from martsmith.analytics import (
     sellers,
 )
 from martsmith.incremental.delivery import delivery_mart_incremental
-from martsmith.incremental.history import order_status_history
+from martsmith.incremental.history import order_status_history, order_status_transitions
+from martsmith.incremental.impact import order_change_impact
 from martsmith.incremental.orders import orders_upsert
 from martsmith.incremental.payments import payment_usage_incremental
 from martsmith.incremental.products import products_upsert_from_files
@@ -53,6 +54,7 @@ TOPICS = {
         inspection.csv_schema_inference,
         inspection.csv_header_drift,
         inspection.strict_date_parsing,
+        inspection.landing_file_arrivals,
         delivery_job_from_files,
     ),
     "Data quality": (
@@ -66,6 +68,8 @@ TOPICS = {
         reconciliation.sales_fanout_audit,
         cleanup.latest_review_per_order,
         cleanup.city_name_cleanup,
+        cleanup.category_name_cleanup,
+        locations.geolocation_outliers,
     ),
     "Incremental upkeep": (
         orders_upsert,
@@ -74,6 +78,8 @@ TOPICS = {
         sales_mart_month_refresh,
         payment_usage_incremental,
         order_status_history,
+        order_status_transitions,
+        order_change_impact,
     ),
     "Revenue and products": (
         revenue.revenue_cube,
@@ -88,6 +94,7 @@ TOPICS = {
     ),
     "Deliveries and sellers": (
         locations.sales_with_locations,
+        locations.freight_by_distance,
         deliveries.delivery_lane_percentiles,
         deliveries.fulfilment_stage_durations,
         deliveries.open_order_backlog,

@@ -1,12 +1,14 @@
 """Cleaned versions of sources, which can be joined and grouped without surprises."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.text import spelling_key
 from martsmith.operators.frames import having
 from martsmith.operators.joins import skew_join
-from martsmith.sources.schemas import CUSTOMERS, REVIEWS
+from martsmith.sources.schemas import CUSTOMERS, PRODUCTS, REVIEWS
 from martsmith.sources.tables import read_table
 from martsmith.workspace import materialize
 
@@ -29,21 +31,37 @@ def newest_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def standardise_cities(customers: DataFrame) -> DataFrame:
-    """Each customer with the spelling of their city that is most common in their state.
+def with_standard_spelling(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add the ``spelling_key`` of the column ``name``, and its ``standard`` spelling.
 
-    Spellings are of one city if they differ only in case, accents and white space.
+    Spellings are of one name if they differ only in case, accents and white space. The standard
+    is the one on most rows that agree ``within`` these columns; ties go to the least.
     """
-    spelling, city = ["customer_state", "customer_city"], ["customer_state", "city_key"]
-    accounts = CUSTOMERS.once(customers, *spelling)
+    spelling, same_name = [*within, name], [*within, "spelling_key"]
     spellings = materialize(
-        accounts.groupBy(*spelling).count().withColumn("city_key", spelling_key("customer_city"))
+        rows.groupBy(*spelling).count().withColumn("spelling_key", spelling_key(name))
+    )
+    most_common = F.min_by(name, F.struct(-F.col("count"), name)).alias("standard")
+    standards = having(spellings, "spelling_key").groupBy(*same_name).agg(most_common)
+    corrections = skew_join(spellings.drop("count"), standards, same_name, null_matches=True)
+    return skew_join(rows, corrections, spelling, "left", null_matches=True)
+
+
+def standardise_cities(customers: DataFrame) -> DataFrame:
+    """Each customer with the spelling of their city that is most common in their state."""
+    accounts = CUSTOMERS.once(customers, "customer_state", "customer_city")
+    return with_standard_spelling(accounts, "customer_city", within=["customer_state"]).select(
+        "customer_id",
+        "customer_state",
+        F.col("spelling_key").alias("city_key"),
+        F.col("standard").alias("standard_city"),
     )
-    most_common = F.min_by("customer_city", F.struct(-F.col("count"), "customer_city"))
-    standards = having(spellings, "city_key").groupBy(*city).agg(most_common.alias("standard_city"))
-    corrections = skew_join(spellings, standards, city, null_matches=True)
-    return skew_join(accounts, corrections, spelling, "left", null_matches=True).select(
-        "customer_id", *city, "standard_city"
+
+
+def standardise_categories(products: DataFrame) -> DataFrame:
+    """Each product with the most common spelling of its category."""
+    return with_standard_spelling(products, "product_category_name").select(
+        "product_id", "product_category_name", F.col("standard").alias("standard_category")
     )
 
 
@@ -55,3 +73,8 @@ def latest_review_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard spelling of every customer's city."""
     return standardise_cities(read_table(spark, data_dir, CUSTOMERS))
+
+
+def category_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard spelling of every product's category, so that marts do not split it."""
+    return standardise_categories(read_table(spark, data_dir, PRODUCTS))

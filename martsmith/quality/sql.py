@@ -162,3 +162,17 @@ SELECT customer_id, customer_state, city_key, CASE WHEN city_key IS NOT NULL THE
     END AS standard_city
 FROM keyed
 """
+
+CATEGORY_NAME_CLEANUP = r"""
+WITH keyed AS (
+    SELECT *, count(*) OVER (PARTITION BY product_category_name) AS users,
+        lower(strip_accents(product_category_name)) AS plain,
+        trim(regexp_replace(plain, '[ \t\r\n]+', ' ', 'g'), ' ') AS category_key
+    FROM products
+)
+SELECT product_id, product_category_name, CASE WHEN category_key <> '' THEN
+    first(product_category_name)
+        OVER (PARTITION BY category_key ORDER BY users DESC, product_category_name)
+    END AS standard_category
+FROM keyed
+"""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martsmith.functions.orders import delivery_delay_days, delivery_time_days, is_delete
 from martsmith.incremental.feed import CHANGE_ORDER, unapplied_changes, winning_changes
 from martsmith.operators.frames import having, stack
-from martsmith.operators.joins import skew_join
+from martsmith.operators.joins import matching, skew_join
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import INT, ITEMS, TEXT, schema_of
 from martsmith.streaming.feeds import start_job
@@ -58,10 +58,8 @@ def follow_deliveries(
         known_orders.merge(news, version=batch_id)
         known_lines.merge(new_lines.distinct(), version=batch_id)
 
-        changed_ids = new_changes.select("order_id").distinct()
-        changed_lines = skew_join(known_lines.log(), changed_ids, "order_id", "left_semi")
-        batch_ids = batch.select("order_id").distinct()
-        current = winning_changes(known_orders.log().join(batch_ids, "order_id", "left_semi"))
+        changed_lines = matching(known_lines.log(), new_changes, "order_id")
+        current = winning_changes(matching(known_orders.log(), batch, "order_id"))
         rows = skew_join(stack(changed_lines, new_lines).distinct(), current, "order_id")
         mart.merge(rows, remove_when=is_delete(), version=batch_id)
 

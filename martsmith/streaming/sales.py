@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.functions.orders import PURCHASED
 from martsmith.marts.sales import SALES_SCHEMA, sales_mart
-from martsmith.operators.joins import skew_join
+from martsmith.operators.joins import matching
 from martsmith.sinks.folders import append_batch, read_batches
 from martsmith.streaming.feeds import start_job
 from martsmith.workspace import materialize
@@ -31,8 +31,7 @@ def follow_sales(
 
         # One pass over each resting table, and without a shuffle if the batch is small.
         def of_batch(table: DataFrame, key: str, *columns: str) -> DataFrame:
-            keys = arrived.select(key).distinct()
-            return materialize(skew_join(table.select(key, *columns), keys, key, "left_semi"))
+            return materialize(matching(table.select(key, *columns), arrived, key))
 
         rows = sales_mart(
             arrived,

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.functions.orders import PURCHASED
 from martsmith.operators.frames import having, stack
+from martsmith.operators.joins import matching
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import LONG, TEXT, TIME, schema_of
 from martsmith.streaming.feeds import start_job
@@ -62,8 +63,7 @@ def follow_sessions(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, orders.sparkSession)
-        customers = arrived.select("customer_id").distinct()
-        stored = table.read(before=batch_id).join(customers, "customer_id", "left_semi")
+        stored = matching(table.read(before=batch_id), arrived, "customer_id")
         table.merge(unite_sessions(stack(stored, arrived), gap_minutes), version=batch_id)
 
     return start_job(single_orders, "append", write_batch, out_dir, interval)

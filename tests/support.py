@@ -120,7 +120,7 @@ def write_tables(folder: Path, tables: Mapping[Source, Iterable]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for source in ALL_SOURCES:
         table = arrow_table(source, tables.get(source, []))
-        pq.write_table(table, folder / f"{source.name}.parquet")
+        pq.write_table(table, folder / f"{source.name}.parquet", row_group_size=2000)
     return str(folder)
 
 

@@ -32,6 +32,8 @@ from tests.support import (
     (products.top_products_per_state_category, sql.TOP_PRODUCTS_PER_STATE_CATEGORY),
     (products.product_abc_classes, sql.PRODUCT_ABC_CLASSES),
     (locations.sales_with_locations, sql.SALES_WITH_LOCATIONS),
+    (locations.freight_by_distance, sql.FREIGHT_BY_DISTANCE),
+    (locations.geolocation_outliers, sql.GEOLOCATION_OUTLIERS),
     (deliveries.delivery_lane_percentiles, sql.DELIVERY_LANE_PERCENTILES),
     (deliveries.fulfilment_stage_durations, sql.FULFILMENT_STAGE_DURATIONS),
     (deliveries.open_order_backlog, sql.OPEN_ORDER_BACKLOG),

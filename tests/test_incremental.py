@@ -2,7 +2,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from martsmith.incremental import delivery, history, orders, payments, products, sales, sql
+from martsmith.incremental import delivery, history, impact, orders, payments, products, sales, sql
 from martsmith.marts.sales import SALES_SOURCES, sales_mart
 from martsmith.sinks.targets import FolderTarget
 from martsmith.sources.schemas import (
@@ -39,6 +39,8 @@ def shuffled_batches(updates):
     (sales.sales_mart_month_refresh, sql.SALES_MART_MONTH_REFRESH),
     (payments.payment_usage_incremental, sql.PAYMENT_USAGE_INCREMENTAL),
     (history.order_status_history, sql.ORDER_STATUS_HISTORY),
+    (history.order_status_transitions, sql.ORDER_STATUS_TRANSITIONS),
+    (impact.order_change_impact, sql.ORDER_CHANGE_IMPACT),
 )
 def test_upkeep_equals_a_full_rebuild(spark, any_dir, query, statement):
     assert_matches_sql(query(spark, any_dir), statement, any_dir)

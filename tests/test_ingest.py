@@ -22,6 +22,7 @@ PAYMENT_EXPORT = landed(2, "order_payments", 'order_id,payment_value\no1,1.5\no2
     (inspection.csv_schema_inference, sql.CSV_SCHEMA_INFERENCE),
     (inspection.csv_header_drift, sql.CSV_HEADER_DRIFT),
     (inspection.strict_date_parsing, sql.STRICT_DATE_PARSING),
+    (inspection.landing_file_arrivals, sql.LANDING_FILE_ARRIVALS),
     (delivery.delivery_job_from_files, sql.DELIVERY_JOB_FROM_FILES),
 )
 def test_load_equals_its_sql(spark, any_dir, query, statement):

@@ -15,6 +15,7 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, query_cas
     (reconciliation.sales_fanout_audit, sql.SALES_FANOUT_AUDIT),
     (cleanup.latest_review_per_order, sql.LATEST_REVIEW_PER_ORDER),
     (cleanup.city_name_cleanup, sql.CITY_NAME_CLEANUP),
+    (cleanup.category_name_cleanup, sql.CATEGORY_NAME_CLEANUP),
 )
 def test_audit_equals_its_sql(spark, any_dir, query, statement):
     assert_matches_sql(query(spark, any_dir), statement, any_dir)
