@@ -12,11 +12,12 @@ from martsmith.sources.schemas import Source
 
 LARGE_FILE_BYTES = 512 * 1024 * 1024
 
-# By default Spark escapes with the backslash, which is ordinary text in CSV, and reads a quoted
-# empty field as null. A null marker that no export uses keeps empty text apart from no value.
-_READ_OPTIONS = {"escape": '"', "nullValue": "\u0000null\u0000", "mode": "FAILFAST"}
+# In CSV only a quote escapes a quote. By default Spark also takes the backslash and NUL for that.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# A null marker that no export uses keeps quoted empty text apart from no value.
+_READ_OPTIONS = {**_QUOTING, "nullValue": "\u0000null\u0000", "mode": "FAILFAST"}
 _WRITE_OPTIONS = {
-    "escape": '"',
+    **_QUOTING,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -86,7 +87,7 @@ def _read_as_text(spark: SparkSession, path: str, large_file_bytes: int) -> Data
     """All fields as text, under the names in the header.
 
     Spark's reader either honours quoted line breaks or splits a file among tasks, not both.
-    Small files need no splitting. Large ones are searched for a line that ends inside quotes,
+    Small files need no splitting. Large ones are searched for a line break inside a record,
     and only if there is one are their records put together from lines.
     """
     reader = spark.read.options(**_READ_OPTIONS, header=True, enforceSchema=False)
@@ -101,7 +102,7 @@ def _read_as_text(spark: SparkSession, path: str, large_file_bytes: int) -> Data
         F.col("value").alias("text"),
         F.regexp_count("value", F.lit('"')).alias("quotes"),
     )
-    if lines.where(_is_odd("quotes")).isEmpty():
+    if lines.where(_is_odd("quotes") | F.col("text").rlike(r"\r(?!\z)")).isEmpty():
         return reader.csv(path, multiLine=False)
     return _split_fields(_join_lines(lines), file_by_file.columns)
 

@@ -1,5 +1,7 @@
 """The CSV text here, broken or not, is made up for the tests."""
 
+import random
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -7,7 +9,7 @@ from pyspark.errors import PySparkException
 from martsmith.sources.csv_files import LARGE_FILE_BYTES, infer_csv, read_csv, write_csv
 from martsmith.sources.schemas import CUSTOMERS, MART_SOURCES, PAYMENTS, REVIEWS
 from martsmith.sources.tables import read_table
-from tests.support import assert_same_rows, data_dir, settings
+from tests.support import assert_same_rows, data_dir, frame, settings
 
 
 @pytest.fixture(params=[LARGE_FILE_BYTES, 0], ids=["whole_files", "split_files"])
@@ -32,6 +34,19 @@ def test_long_comments_survive_a_round_trip(spark, tmp_path, read):
     assert_same_rows(read(tmp_path, REVIEWS), rows)
 
 
+def test_any_mix_of_awkward_characters_survives_a_round_trip(spark, tmp_path, read):
+    dice, awkward = random.Random(1), "\r\n\"',\\ \t#\0\ufeff\u2028\x85\x1aNé\N{PARTY POPPER}"
+    texts = ["".join(dice.choices(awkward, k=dice.randrange(6))) for _ in range(3000)]
+    rows = [(f"#{n}", *dice.choices([None] * 300 + texts, k=4)) for n in range(1000)]
+    write_csv(frame(spark, CUSTOMERS, *rows), str(tmp_path))
+    assert_same_rows(read(tmp_path, CUSTOMERS), rows)
+
+
+def test_a_lone_carriage_return_in_quotes_is_text(tmp_path, read):
+    (tmp_path / "export.csv").write_bytes(b'customer_id,customer_city\nc1,"a\rb"\n')
+    assert_same_rows(read(tmp_path, CUSTOMERS), [("c1", "a\rb")])
+
+
 def test_columns_go_by_name_whatever_their_order_and_case(tmp_path, read):
     text = '\ufeffCustomer_Zip_Code_Prefix,note,CUSTOMER_ID\r\n01234,"two\r\nlines",c1\r\n\r\n,,c2'
     (tmp_path / "export.csv").write_bytes(text.encode())
