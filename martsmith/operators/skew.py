@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.frames import having
 
-_BUCKETS = 4096
 # A key with no more rows than this is never worth splitting.
 _FEW_ROWS = 1000
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether one value of ``key`` may stand on a large share of the ``rows``.
+    """Whether one value of ``key`` may add over a quarter to the load of its shuffle partition.
 
-    The rows are counted in a fixed number of hash buckets, and a bucket with over twice the
+    The rows are counted in four hash buckets per partition, and a bucket with over twice the
     mean gives a hot key away. That scans one column and shuffles nothing but the counts.
     """
-    buckets = having(rows, key).groupBy(F.pmod(F.hash(key), F.lit(_BUCKETS))).count()
-    loads = [load for _, load in buckets.collect()]
-    return max(loads, default=0) > 2 * sum(loads) / _BUCKETS + _FEW_ROWS
+    buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = having(rows, key).groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
+    loads = [load for _, load in counts.collect()]
+    return max(loads, default=0) > 2 * sum(loads) / buckets + _FEW_ROWS

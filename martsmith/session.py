@@ -10,14 +10,17 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
+STARTUP_SETTINGS = {
+    # Beyond 2000 partitions a shuffle reports only mean block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Scheduled jobs serve no web page; turn on Spark's event log to look into a run.
+    "spark.ui.enabled": "false",
+}
 
 
 def build_session(app_name: str) -> SparkSession:
-    """Get or create a session. Settings passed to ``spark-submit`` win over ``SQL_DEFAULTS``.
-
-    Scheduled jobs serve no web page; turn on Spark's event log to look into a run.
-    """
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
+    """Get or create a session. Settings passed to ``spark-submit`` win over ``SQL_DEFAULTS``."""
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for name, value in SQL_DEFAULTS.items():
         if not submitted.contains(name):
