@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.dates import each_day, hours_between
 from martsmith.functions.orders import DELIVERED, PURCHASED, purchase_date, purchase_month
 from martsmith.marts.business import with_category
-from martsmith.marts.orders import buyer_orders
+from martsmith.marts.orders import buyer_orders, with_customer
 from martsmith.operators.frames import having, stack
 from martsmith.operators.joins import skew_join
 from martsmith.sinks.folders import store
@@ -35,8 +35,13 @@ def _estimated_buyers() -> Column:
 
 def summarise_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One HyperLogLog ``summary`` of the buyers per state and month."""
-    placed = buyer_orders(orders, customers)
-    return placed.groupBy("customer_state", purchase_month()).agg(_buyer_summary())
+    active = having(orders, PURCHASED).select("customer_id", purchase_month()).distinct()
+    accounts = having(customers, "customer_unique_id")
+    return (
+        with_customer(active, accounts, "customer_unique_id", "customer_state", how="inner")
+        .groupBy("customer_state", "purchase_month")
+        .agg(_buyer_summary())
+    )
 
 
 def roll_up_buyers(summaries: DataFrame) -> DataFrame:

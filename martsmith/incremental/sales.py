@@ -104,9 +104,10 @@ def _is_among(month: Column, months: set[Month]) -> Column:
 def sales_mart_month_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the sales mart by month, then replace only the months that the change feed touches."""
+    """Store the sales mart by month once, then replace only the months that the feed touches."""
     path = f"{output_folder(spark, out_dir)}/sales"
     updates, *sources = read_tables(spark, data_dir, ORDER_UPDATES, *SALES_SOURCES)
-    write_sales_months(sales_mart(*sources), path)
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        write_sales_months(sales_mart(*sources), path)
     rewritten = refresh_sales_months(path, updates, *sources)
     return month_totals(read_sales_months(spark, path), rewritten)

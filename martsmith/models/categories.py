@@ -43,11 +43,13 @@ def suggest_categories(products: DataFrame, folds: int = 5) -> DataFrame:
     best = F.col("best_fit")
     odds = F.aggregate("fits", F.lit(0.0), lambda total, fit: total + F.exp(fit - best))
     winner = F.element_at("categories", F.array_position("fits", best).cast("int"))
+    # In a tiny catalogue the other folds may hold nothing to learn from.
+    any_category = products.agg(F.min(_CATEGORY)).scalar()
     return judged.withColumn("best_fit", F.array_max("fits")).select(
         "product_id",
         _CATEGORY,
-        winner[_CATEGORY].alias("predicted_category"),
-        (1 / odds).alias("confidence"),
+        F.coalesce(winner[_CATEGORY], any_category).alias("predicted_category"),
+        F.zeroifnull(1 / odds).alias("confidence"),
     )
 
 

@@ -28,7 +28,11 @@ _STATE_DEFAULTS = {
 def read_inbox(
     spark: SparkSession, folder: str, source: Source, max_batch_bytes: int = 8 * 1024**3
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere under ``folder``, as a stream."""
+    """The rows of the Parquet files that arrive anywhere under ``folder``, as a stream.
+
+    A backlog is worked off in batches of ``max_batch_bytes``. That also bounds how many copies
+    of one row the task that drops them can be sent at a time.
+    """
     return (
         spark.readStream.schema(source.schema)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)

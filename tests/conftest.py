@@ -1,7 +1,9 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.messy_shop import messy_tables
-from tests.support import data_dir, local_session, write_tables
+from tests.support import assert_matches_sql, data_dir, local_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,13 +17,30 @@ def messy_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def shops(tmp_path_factory, messy_dir):
+    """Realistic tables, small ones that are nearly all special cases, and empty ones."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return {"realistic": data_dir("sf0.01"), "messy": messy_dir, "empty": empty_dir}
+
+
+@pytest.fixture(params=["realistic", "messy", "empty"])
+def any_dir(request, shops):
+    return shops[request.param]
+
+
+@pytest.fixture(scope="session")
+def check_everywhere(spark, shops):
+    """Compare a query with its SQL on all ``shops``, side by side: each leaves most cores idle."""
+
+    def check(query, statement):
+        def check_on(shop):
+            try:
+                assert_matches_sql(query(spark, shops[shop]), statement, shops[shop])
+            except Exception as error:
+                error.add_note(f"on the {shop} tables")
+                raise
 
+        list(pool.map(check_on, shops))
 
-@pytest.fixture(params=["sf0.01", "messy", "empty"])
-def any_dir(request):
-    """In turn: realistic tables, small ones that are nearly all special cases, and empty ones."""
-    if request.param == "sf0.01":
-        return data_dir(request.param)
-    return request.getfixturevalue(f"{request.param}_dir")
+    with ThreadPoolExecutor(len(shops)) as pool:
+        yield check

@@ -12,16 +12,7 @@ from martsmith.analytics import (
     sql,
 )
 from martsmith.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    at,
-    day,
-    fetch,
-    frame,
-    order,
-    query_cases,
-)
+from tests.support import assert_same_rows, at, day, fetch, frame, order, query_cases
 
 
 @query_cases(
@@ -48,8 +39,8 @@ from tests.support import (
     (buyers.buyer_cohort_retention, sql.BUYER_COHORT_RETENTION),
     (buyers.repeat_purchase_after_delay, sql.REPEAT_PURCHASE_AFTER_DELAY),
 )
-def test_report_equals_its_sql(spark, any_dir, query, statement):
-    assert_matches_sql(query(spark, any_dir), statement, any_dir)
+def test_report_equals_its_sql(check_everywhere, query, statement):
+    check_everywhere(query, statement)
 
 
 def test_adjusted_delivery_days_equal_a_dense_ridge_regression(spark, any_dir):

@@ -62,8 +62,8 @@ def assert_is_page_rank(result, folder):
 
 
 @query_cases(*SQL_CASES)
-def test_result_equals_its_sql(spark, any_dir, query, statement):
-    assert_matches_sql(query(spark, any_dir), statement, any_dir)
+def test_result_equals_its_sql(check_everywhere, query, statement):
+    check_everywhere(query, statement)
 
 
 @query_cases(*SQL_CASES)

@@ -42,8 +42,8 @@ def shuffled_batches(updates):
     (history.order_status_transitions, sql.ORDER_STATUS_TRANSITIONS),
     (impact.order_change_impact, sql.ORDER_CHANGE_IMPACT),
 )
-def test_upkeep_equals_a_full_rebuild(spark, any_dir, query, statement):
-    assert_matches_sql(query(spark, any_dir), statement, any_dir)
+def test_upkeep_equals_a_full_rebuild(check_everywhere, query, statement):
+    check_everywhere(query, statement)
 
 
 def test_only_a_newer_change_revives_a_deleted_order(spark, tmp_path):

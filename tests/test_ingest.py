@@ -9,7 +9,7 @@ from martsmith.ingest import delivery, inspection, loads, sql
 from martsmith.sources.landing import split_records
 from martsmith.sources.schemas import LANDING_FILES, MART_SOURCES, REVIEWS
 from martsmith.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, landed, query_cases
+from tests.support import assert_same_rows, frame, landed, query_cases
 
 CUSTOMER_EXPORT = landed(1, "shop_customers", "CUSTOMER_ID,customer_zip_code_prefix\nc1,01234\n")
 PAYMENT_EXPORT = landed(2, "order_payments", 'order_id,payment_value\no1,1.5\no2\n,x\no3,"1,5"')
@@ -25,8 +25,8 @@ PAYMENT_EXPORT = landed(2, "order_payments", 'order_id,payment_value\no1,1.5\no2
     (inspection.landing_file_arrivals, sql.LANDING_FILE_ARRIVALS),
     (delivery.delivery_job_from_files, sql.DELIVERY_JOB_FROM_FILES),
 )
-def test_load_equals_its_sql(spark, any_dir, query, statement):
-    assert_matches_sql(query(spark, any_dir), statement, any_dir)
+def test_load_equals_its_sql(check_everywhere, query, statement):
+    check_everywhere(query, statement)
 
 
 def test_records_are_those_of_the_standard_csv_reader(spark, any_dir):

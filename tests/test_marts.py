@@ -3,7 +3,7 @@ from pyspark.errors import DateTimeException
 
 from martsmith.marts import business, delivery, orders, sales, sql
 from martsmith.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
-from tests.support import assert_matches_sql, assert_same_rows, day, frame, order, query_cases
+from tests.support import assert_same_rows, day, frame, order, query_cases
 
 
 @query_cases(
@@ -23,8 +23,8 @@ from tests.support import assert_matches_sql, assert_same_rows, day, frame, orde
     (orders.order_summary, sql.ORDER_SUMMARY),
     (orders.sales_allocated_revenue, sql.SALES_ALLOCATED_REVENUE),
 )
-def test_mart_equals_its_sql(spark, any_dir, query, statement):
-    assert_matches_sql(query(spark, any_dir), statement, any_dir)
+def test_mart_equals_its_sql(check_everywhere, query, statement):
+    check_everywhere(query, statement)
 
 
 def test_states_are_sorted_with_the_unknown_state_first(spark):

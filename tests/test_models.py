@@ -162,6 +162,11 @@ def test_a_product_never_teaches_the_model_that_judges_it(spark, tmp_path):
     assert suggested.where("predicted_category != product_category_name").count() == 8
 
 
+def test_the_only_categorised_product_gets_a_guess_without_confidence(spark, tmp_path):
+    folder = write_tables(tmp_path, {PRODUCTS: [("p1", "toys")]})
+    assert_same_rows(product_category_prediction(spark, folder), [("p1", "toys", "toys", 0.0)])
+
+
 def test_recommendations_beat_the_most_bought_products(spark, tmp_path):
     folder = data_dir("sf0.1")
     history, later = purchases(folder)

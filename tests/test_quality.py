@@ -1,7 +1,7 @@
 from martsmith.quality import audits, cleanup, reconciliation, sql, validation
 from martsmith.sources.schemas import CUSTOMERS, ITEMS
 from martsmith.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, query_cases
+from tests.support import assert_same_rows, frame, query_cases
 
 
 @query_cases(
@@ -17,8 +17,8 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, query_cas
     (cleanup.city_name_cleanup, sql.CITY_NAME_CLEANUP),
     (cleanup.category_name_cleanup, sql.CATEGORY_NAME_CLEANUP),
 )
-def test_audit_equals_its_sql(spark, any_dir, query, statement):
-    assert_matches_sql(query(spark, any_dir), statement, any_dir)
+def test_audit_equals_its_sql(check_everywhere, query, statement):
+    check_everywhere(query, statement)
 
 
 def test_every_item_lands_once_in_the_clean_table_or_the_quarantine(spark, messy_dir, tmp_path):
@@ -34,6 +34,7 @@ def test_every_item_lands_once_in_the_clean_table_or_the_quarantine(spark, messy
 
 
 def test_the_most_common_spelling_of_a_city_wins_within_its_state(spark):
+    # The misspellings are made up for the test.
     addresses = [
         ("São Luís", "MA"),
         ("São Luís", "MA"),

@@ -136,6 +136,13 @@ def test_a_late_change_corrects_its_own_hour(spark, start):
     assert_same_rows(table.read(), [(at("2024-03-10 02:00"), None, 2, 1, at("2024-09-01"))])
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, start):
+    job, settings_before = start("checkout_sessions"), spark.conf.getAll
+    job.deliver({ORDERS: [order("o1", bought="2024-01-01")]})
+    assert "RocksDB" in Path(job.out_dir, "checkpoint", "offsets", "0").read_text()
+    assert spark.conf.getAll == settings_before
+
+
 def test_alerts_are_raised_resolved_and_withdrawn(spark, start):
     job = start("unshipped_alerts")
     table = order_changes.alerts_table(spark, job.out_dir)
