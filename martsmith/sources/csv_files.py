@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from martsmith import storage
 from martsmith.operators.running import sum_before, with_running
 from martsmith.sources.schemas import Source
 
@@ -92,8 +93,7 @@ def _read_as_text(spark: SparkSession, path: str, large_file_bytes: int) -> Data
     """
     reader = spark.read.options(**_READ_OPTIONS, header=True, enforceSchema=False)
     file_by_file = reader.csv(path, multiLine=True)
-    files = spark.read.format("binaryFile").load(path)
-    if files.where(F.col("length") > large_file_bytes).isEmpty():
+    if not _has_file_over(spark, path, large_file_bytes):
         return file_by_file
 
     lines = spark.read.text(path, lineSep="\n").select(
@@ -107,6 +107,12 @@ def _read_as_text(spark: SparkSession, path: str, large_file_bytes: int) -> Data
     return _split_fields(_join_lines(lines), file_by_file.columns)
 
 
+def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    if storage.total_bytes(spark, path) <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Records from lines: a line starts one if an even number of quotes stand before it."""
     counted = with_running(

@@ -23,6 +23,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the paths that match ``pattern``."""
+    file_system, location = locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is there already."""
     file_system, location = locate(spark, path)
