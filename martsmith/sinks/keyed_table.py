@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from martsmith import storage
 from martsmith.operators.frames import no_rows, stack
+from martsmith.workspace import materialize, scratch_scope
 
 _VERSION = "_version"
 _REMOVED = "_removed"
@@ -78,10 +79,13 @@ class KeyedTable:
             F.lit(version).cast("long").alias(_VERSION),
         )
         kind = "changes" if earlier else "full"
-        if len(earlier) > self.compact_after:
-            kept = self._not_replaced(self._newest(earlier), by=changes)
-            changes, kind = kept.unionByName(changes), "full"
-        changes.write.mode("overwrite").parquet(f"{self.path}/{version:08d}-{kind}")
+        with scratch_scope(self.spark):
+            if len(earlier) > self.compact_after:
+                # They are read twice here, and a stream's batch must be computed only once.
+                changes = materialize(changes, self.spark)
+                kept = self._not_replaced(self._newest(earlier), by=changes)
+                changes, kind = kept.unionByName(changes), "full"
+            changes.write.mode("overwrite").parquet(f"{self.path}/{version:08d}-{kind}")
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Add the figures in ``rows`` to those stored for their keys, as the merge ``version``."""

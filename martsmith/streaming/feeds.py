@@ -56,16 +56,20 @@ def start_job(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with _state_on_disk(spark):
+    with _state_settings(spark):
         return writer.start(checkpointLocation=f"{out_dir}/checkpoint")
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings it lacks; a query copies them as it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition of the state writes files in every batch; 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
