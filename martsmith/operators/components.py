@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import skew_join
-from martsmith.workspace import materialize
+from martsmith.workspace import Steps
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(
         F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
     )
-    edges = materialize(edges.where("node != parent").distinct())
+    steps = Steps()
+    edges = steps.store(edges.where("node != parent").distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = steps.store(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("parent", "root")
 
 

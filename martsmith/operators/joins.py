@@ -27,15 +27,24 @@ def skew_join(
     Where both sides have few rows per key, a plain join is cheaper: it reuses partitionings.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    helpers = {"_join_hash": F.hash(F.col(keys[0]).cast("string"))}
+    compared = [_as_compared(left, right, key) for key in keys]
+    helpers = {"_join_hash": F.hash(compared[0])}
     if null_matches:
-        helpers["_join_key"] = F.struct(*keys)
+        helpers["_join_key"] = F.struct(*compared)
     left, right = left.withColumns(helpers), right.withColumns(helpers)
     if null_matches:
         right, keys = right.drop(*keys), []
     return left.join(right, [*keys, *helpers], how).drop(*helpers)
 
 
+def _as_compared(left: DataFrame, right: DataFrame, key: str) -> Column:
+    """``key`` in a type that holds the values of both sides, so that equal ones hash alike."""
+    if left.schema[key].dataType == right.schema[key].dataType:
+        return F.col(key)
+    common = left.select(key).union(right.select(key)).schema[key].dataType
+    return F.col(key).cast(common).alias(key)
+
+
 def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``others``; it may be hot on either side."""
     return skew_join(rows, others.select(key).distinct(), key, "left_semi")

@@ -3,6 +3,8 @@
 They go through Hadoop, so a path may name local disk, HDFS or object storage.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -34,3 +42,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is there already."""
     file_system, location = locate(spark, path)
     file_system.createNewFile(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; it must not exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)

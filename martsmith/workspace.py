@@ -1,16 +1,19 @@
 """Intermediate results, kept where they outlive any one executor."""
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Concatenate, ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith import storage
 
-_scope: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+_Options = ParamSpec("_Options")
+_scope: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -19,10 +22,14 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martsmith-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@functools.cache
+def _single_machine_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='martsmith-')}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -42,16 +49,27 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     Spark their true size, and lets later steps read only the columns they need.
     """
     spark = session or rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(path)
-    if (made := _scope.get()) is not None:
-        made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, spark, new_folder(spark, "scratch"), _scope.get([]))
+
+
+class Steps:
+    """The state of an iteration. Storing one step removes the table of the step before."""
+
+    def __init__(self) -> None:
+        self._newest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        outdated, self._newest = self._newest, new_folder(spark, "scratch")
+        stored = _store(rows, spark, self._newest, _scope.get([]))
+        if outdated:
+            _remove(spark, outdated)
+        return stored
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the scratch tables that ``materialize`` made inside it."""
+    """On leaving the block, remove the scratch tables that were made inside it."""
     made: list[str] = []
     token = _scope.set(made)
     try:
@@ -59,8 +77,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         for own_table in made:
-            file_system, location = storage.locate(spark, own_table)
-            file_system.delete(location, True)
+            _remove(spark, own_table)
+
+
+def frees_scratch(
+    operator: Callable[Concatenate[DataFrame, _Options], DataFrame],
+) -> Callable[Concatenate[DataFrame, _Options], DataFrame]:
+    """Make ``operator`` store its result, and remove the scratch tables that led to it."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args: _Options.args, **kwargs: _Options.kwargs) -> DataFrame:
+        spark, outer_scope = rows.sparkSession, _scope.get([])
+        with scratch_scope(spark):
+            result = operator(rows, *args, **kwargs)
+            return _store(result, spark, new_folder(spark, "scratch"), outer_scope)
+
+    return run
+
+
+def _store(rows: DataFrame, spark: SparkSession, path: str, scope: list[str]) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(path)
+    scope.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_table: str) -> None:
+    file_system, location = storage.locate(spark, own_table)
+    file_system.delete(location, True)
 
 
 @contextmanager
