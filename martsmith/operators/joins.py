@@ -27,7 +27,7 @@ def skew_join(
     Where both sides have few rows per key, a plain join is cheaper: it reuses partitionings.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    compared = [_as_compared(left, right, key) for key in keys]
+    compared = [as_compared(left, right, key) for key in keys]
     helpers = {"_join_hash": F.hash(compared[0])}
     if null_matches:
         helpers["_join_key"] = F.struct(*compared)
@@ -37,12 +37,12 @@ def skew_join(
     return left.join(right, [*keys, *helpers], how).drop(*helpers)
 
 
-def _as_compared(left: DataFrame, right: DataFrame, key: str) -> Column:
+def as_compared(left: DataFrame, right: DataFrame, key: str) -> Column:
     """``key`` in a type that holds the values of both sides, so that equal ones hash alike."""
-    if left.schema[key].dataType == right.schema[key].dataType:
+    ours, theirs = left.select(key), right.select(key)
+    if ours.dtypes[0][1] == theirs.dtypes[0][1]:
         return F.col(key)
-    common = left.select(key).union(right.select(key)).schema[key].dataType
-    return F.col(key).cast(common).alias(key)
+    return F.col(key).cast(ours.union(theirs).schema[0].dataType).alias(key)
 
 
 def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Sparse linear systems whose unknowns are the rows of a DataFrame.
 
 The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
-(1989), which needs one pass over the matrix and one aggregate per step. Only three numbers per
-step leave the cluster.
+(1989), which needs one pass over the matrix per step. Only three numbers per step leave the
+cluster, and they are taken while the step's state is written.
 """
 
 import logging
@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.workspace import materialize
+from martsmith.workspace import Steps, observing
 
 log = logging.getLogger(__name__)
 
@@ -34,17 +34,19 @@ def solve(
     state = equations.withColumns(
         {"solution": zero, "_residual": F.col("target"), "_direction": zero, "_image": zero}
     )
-    last_norm = last_length = None
+    steps, last_norm, last_length = Steps(), None, None
     for step in range(max_steps):
         state = state.withColumn("_guess", residual / F.col("diagonal"))
         spread = off_diagonal(state.select(*equations.columns, guess.alias("value")))
         image = residual + F.zeroifnull("value")
-        state = materialize(
-            state.join(spread, "id", "left").withColumn("_guess_image", image).drop("value")
+        state, seen = observing(
+            state.join(spread, "id", "left").withColumn("_guess_image", image).drop("value"),
+            worst=F.max(F.abs(residual)),
+            norm=F.sum(residual * guess),
+            curvature=F.sum(guess_image * guess),
         )
-        worst, norm, curvature = state.agg(
-            F.max(F.abs(residual)), F.sum(residual * guess), F.sum(guess_image * guess)
-        ).first()
+        state = steps.store(state)
+        worst, norm, curvature = map(seen.get.get, ("worst", "norm", "curvature"))
         log.debug("step %d leaves a residual of %s", step, worst)
         if worst is None or worst <= tolerance:
             return state.select(*equations.columns, "solution")

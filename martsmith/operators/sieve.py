@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.frames import stack
-from martsmith.operators.joins import skew_join
+from martsmith.operators.joins import as_compared, skew_join
 
 WORDS = 1 << 21
 
 
 def sieve(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those whose ``key`` may occur in ``others``, and those whose can't."""
-    digest = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    digest = F.xxhash64(as_compared(rows, others, key))
     word, bits = F.pmod(digest, F.lit(WORDS)), _three_bits(digest)
     words = others.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bits).alias("_sieve_bits"))
     probed = rows.join(F.broadcast(words), word == words["_sieve_word"], "left")

@@ -4,7 +4,9 @@ They go through Hadoop, so a path may name local disk, HDFS or object storage.
 """
 
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,15 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_without_jvm(path: str) -> tuple[fs.FileSystem, str]:
+    """Like ``locate``, for a ``qualified`` path in a Python worker, which has no Hadoop client."""
+    scheme, _, rest = path.partition(":/")
+    if not rest:
+        return fs.LocalFileSystem(), path
+    # Hadoop leaves paths unescaped, and has a scheme name of its own for S3.
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, '/:@')}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from its root, so that it means the same on every machine."""
     file_system, location = locate(spark, path)

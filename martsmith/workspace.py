@@ -4,11 +4,13 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Concatenate, ParamSpec
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.util import inheritable_thread_target
 
 from martsmith import storage
 
@@ -52,6 +54,18 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return _store(rows, spark, new_folder(spark, "scratch"), _scope.get([]))
 
 
+def observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on ``rows`` compute these aggregates in passing."""
+    seen = Observation()
+    return rows.observe(seen, *(value.alias(name) for name, value in figures.items())), seen
+
+
+def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates over the rows, without a second pass."""
+    observed, seen = observing(rows, **figures)
+    return materialize(observed), seen.get
+
+
 class Steps:
     """The state of an iteration. Storing one step removes the table of the step before."""
 
@@ -80,6 +94,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, own_table)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Lend a function that starts a call in a thread, with the caller's scope and job settings.
+
+    Independent steps then fill the cluster together. The block ends when all of them have.
+    """
+    with ThreadPoolExecutor() as pool:
+
+        def start(function: Callable, *args) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(function), *args)
+
+        yield start
+
+
 def frees_scratch(
     operator: Callable[Concatenate[DataFrame, _Options], DataFrame],
 ) -> Callable[Concatenate[DataFrame, _Options], DataFrame]:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martsmith.operators import sieve
 from martsmith.operators.calendar import repeat_daily
 from martsmith.operators.components import component_roots
 from martsmith.operators.joins import fan_out, skew_join, tiled_join
@@ -13,6 +14,7 @@ from martsmith.operators.linear import solve
 from martsmith.operators.medians import exact_median
 from martsmith.operators.ranking import latest
 from martsmith.operators.running import group_sum, max_before, min_before, sum_before, with_running
+from martsmith.operators.sieve import sparse_join
 from martsmith.operators.skew import has_hot_key
 from tests.support import assert_same_rows, day, settings
 
@@ -49,9 +51,28 @@ def test_skew_join_gives_the_rows_of_a_plain_join(spark, how):
     assert_same_rows(skew_join(left, right, "key", how, null_matches=True), plain)
 
 
-def test_skew_join_matches_keys_of_different_widths(spark):
+@pytest.mark.parametrize("other_type", ["bigint", "double", "decimal(9,2)", "string"])
+def test_joins_match_keys_of_different_types_as_a_plain_join_does(spark, other_type):
     narrow = spark.range(5).select(F.col("id").cast("int"))
-    assert skew_join(narrow, spark.range(3), "id").count() == 3
+    other = spark.range(3).select(F.col("id").cast(other_type))
+    assert skew_join(narrow, other, "id").count() == narrow.join(other, "id").count() == 3
+    assert skew_join(other, narrow, "id", null_matches=True).count() == 3
+    assert sparse_join(narrow, other, "id").count() == 3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("words", [sieve.WORDS, 1], ids=["roomy", "full"])
+def test_sparse_join_gives_the_rows_of_a_plain_join(spark, monkeypatch, how, words):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    rows = keyed_frame(spark, keyed_rows(90, seed=1))
+    few = keyed_frame(spark, keyed_rows(25, seed=2)).toDF("name", "m", "value")
+    plain = rows.join(few, "value", how)
+    assert_same_rows(sparse_join(rows, few, "value", how).select(plain.columns), plain)
+
+
+def test_the_sieve_holds_back_nearly_all_rows_without_a_partner(spark):
+    possible, unmatched = sieve.sieve(spark.range(200_000), spark.range(0, 200_000, 100), "id")
+    assert 2000 <= possible.count() == 200_000 - unmatched.count() < 2020
 
 
 @pytest.mark.parametrize("child_count", [5, 3000])
