@@ -25,6 +25,14 @@ from martsmith.sources.schemas import (
 from martsmith.sources.tables import read_tables
 
 SALES_SOURCES = (ORDERS, ITEMS, PRODUCTS, PAYMENTS, CUSTOMERS)
+# The same sources, with only the columns that ``sales_mart`` reads.
+SALES_INPUTS = (
+    ORDERS.only("order_id", "customer_id", PURCHASED),
+    ITEMS.only("order_id", "product_id", "seller_id"),
+    PRODUCTS.only("product_id", "product_category_name"),
+    PAYMENTS.only("order_id", "payment_value"),
+    CUSTOMERS.only("customer_id", "customer_city", "customer_state"),
+)
 SALES_SCHEMA = schema_of(
     customer_id=TEXT,
     sales_id=TEXT,
@@ -45,28 +53,18 @@ def sales_mart(
     payments: DataFrame,
     customers: DataFrame,
 ) -> DataFrame:
-    """The published table.
+    """The published table: the rows that the four stages below give when run in turn.
 
-    Addresses and categories are looked up while each side still has its own grain, and the
-    items come last, so the multiplied rows are written without ever being shuffled.
+    It runs them in a cheaper order. Revenue, addresses and categories are looked up while each
+    side still has its own grain, and the items come last, so the multiplied rows are written
+    without ever being shuffled.
     """
-    placed = orders.select("order_id", "customer_id", _sale_date(orders))
-    addresses = customers.select("customer_id", "customer_city", "customer_state")
-    amounts = payments.select("order_id", "payment_value")
-    goods = _with_product(items.select("order_id", "product_id", "seller_id"), products)
-
-    addressed = fan_out(placed, addresses, "customer_id")
-    paid = fan_out(addressed, amounts, "order_id", keys_from=(orders, payments))
-    return fan_out(paid, goods, "order_id", keys_from=(orders, items)).select(
-        "customer_id",
-        F.col("order_id").alias("sales_id"),
-        "seller_id",
-        "product_category",
-        "date",
-        F.col("payment_value").alias("revenue"),
-        F.col("customer_city").alias("city"),
-        F.col("customer_state").alias("state"),
-    )
+    placed = orders.select(F.col("order_id").alias("sales_id"), "customer_id", PURCHASED)
+    paid = revenue_lines(dated_lines(placed), payments, customers)
+    sold = items.select("order_id", "product_id", "seller_id")
+    goods = categorised_lines(sold, products.select("product_id", "product_category_name"))
+    keys_from = placed, sold.withColumnRenamed("order_id", "sales_id")
+    return fan_out(paid, goods, "sales_id", keys_from).select(*SALES_SCHEMA.names)
 
 
 def priced_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -80,7 +78,12 @@ def priced_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def categorised_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """``priced_lines`` with the product's category and ``unit_sold`` in place of its id."""
-    return _with_product(lines, products).withColumnRenamed("order_id", "sales_id")
+    # Despite its published name, unit_sold is the product's number of photos.
+    names = {"product_category_name": "product_category", "product_photos_qty": "unit_sold"}
+    given = (name for name in names if name in products.columns)
+    described = products.select("product_id", *given).withColumnsRenamed(names)
+    joined = skew_join(lines, described, "product_id", "left")
+    return joined.drop("product_id").withColumnRenamed("order_id", "sales_id")
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
@@ -89,14 +92,20 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*others, _sale_date(lines))
 
 
-def _with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
-    # Despite its published name, unit_sold is the product's number of photos.
-    described = products.select(
-        "product_id",
-        F.col("product_category_name").alias("product_category"),
-        F.col("product_photos_qty").alias("unit_sold"),
+def revenue_lines(lines: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each of ``lines`` once per payment of its ``sales_id`` and row of its ``customer_id``.
+
+    The payment's ``revenue`` and the customer's ``city`` and ``state`` take the place of ``price``
+    and ``unit_sold``, if the lines have those. A line without either stays, with nulls.
+    """
+    addresses = customers.select(
+        "customer_id", F.col("customer_city").alias("city"), F.col("customer_state").alias("state")
     )
-    return skew_join(rows, described, "product_id", "left").drop("product_id")
+    amounts = payments.select("order_id", "payment_value").toDF("sales_id", "revenue")
+    bare = lines.drop("price", "unit_sold", "revenue", "city", "state")
+    paid = fan_out(fan_out(bare, addresses, "customer_id"), amounts, "sales_id", (bare, amounts))
+    others = bare.drop("customer_id").columns
+    return paid.select("customer_id", *others, "revenue", "city", "state")
 
 
 def _sale_date(orders: DataFrame) -> Column:
@@ -119,6 +128,12 @@ def sales_item_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_lines(sales_category(spark, data_dir))
 
 
+def sales_revenue_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales mart, made by adding revenue and addresses to the item-level sales."""
+    lines = sales_item_detail(spark, data_dir)
+    return revenue_lines(lines, *read_tables(spark, data_dir, PAYMENTS, CUSTOMERS))
+
+
 def sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales mart."""
     return sales_mart(*read_tables(spark, data_dir, *SALES_SOURCES))

@@ -2,20 +2,30 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith import storage
+from martsmith.functions.orders import DELIVERED, ESTIMATED, PURCHASED
 from martsmith.marts.business import customers_per_state, reviews_per_category, top_payment_types
 from martsmith.marts.delivery import delivery_mart
-from martsmith.marts.sales import SALES_SOURCES, sales_mart
+from martsmith.marts.sales import SALES_INPUTS, sales_mart
 from martsmith.sinks.targets import Target
 from martsmith.sources.csv_files import CsvFolder
-from martsmith.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, Source
-from martsmith.workspace import scratch_scope
+from martsmith.sources.schemas import (
+    CUSTOMERS,
+    ITEMS,
+    MART_SOURCES,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REVIEWS,
+    Source,
+)
+from martsmith.workspace import scratch_scope, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +39,32 @@ class Mart:
     sources: tuple[Source, ...]
 
 
+_ORDER = ("order_id", "customer_id")
+_MILESTONES = ORDERS.only(*_ORDER, PURCHASED, DELIVERED, ESTIMATED)
+_STATES = CUSTOMERS.only("customer_id", "customer_state")
+_CATEGORIES = PRODUCTS.only("product_id", "product_category_name")
+_LINES = ITEMS.only("order_id", "product_id", "seller_id")
+
 JOBS = {
     "business": (
-        Mart("statewisecustomer", customers_per_state, (CUSTOMERS,)),
-        Mart("statewisepayment", top_payment_types, (CUSTOMERS, ORDERS, PAYMENTS)),
-        Mart("categorywisereviewscore", reviews_per_category, (ITEMS, PRODUCTS, REVIEWS)),
+        Mart("statewisecustomer", customers_per_state, (_STATES,)),
+        Mart(
+            "statewisepayment",
+            top_payment_types,
+            (_STATES, ORDERS.only(*_ORDER), PAYMENTS.only("order_id", "payment_type")),
+        ),
+        Mart(
+            "categorywisereviewscore",
+            reviews_per_category,
+            (
+                ITEMS.only("order_id", "product_id"),
+                _CATEGORIES,
+                REVIEWS.only("order_id", "review_score"),
+            ),
+        ),
     ),
-    "delivery": (Mart("delivery", delivery_mart, (ORDERS, ITEMS)),),
-    "sales": (Mart("sales", sales_mart, SALES_SOURCES),),
+    "delivery": (Mart("delivery", delivery_mart, (_MILESTONES, _LINES)),),
+    "sales": (Mart("sales", sales_mart, SALES_INPUTS),),
 }
 
 
@@ -56,29 +84,27 @@ def publish_marts(
 ) -> list[str]:
     """Run any or all of the jobs, and return the names of the tables that were replaced.
 
+    Every source is parsed once, and checked before a table that depends on it is touched.
     Each table is replaced on its own, so a failure, which is logged and raised, can leave new
     tables beside stale ones. Running again always mends that. With a ``journal``, a folder that
     belongs to this one refresh, the second run skips the tables that the first one finished.
     """
     folder = CsvFolder(sources) if isinstance(sources, str) else sources
+    marts = marts_of(jobs)
+    if journal:
+        marts = [mart for mart in marts if not storage.exists(spark, _marker(journal, mart))]
 
-    @cache
     def read(source: Source) -> DataFrame:
         log.info("reading %s", source.name)
         return folder.read(spark, source)
 
-    replaced = []
-    with scratch_scope(spark):
-        for mart in marts_of(jobs):
-            marker = f"{journal}/{mart.table}.done"
-            if journal and storage.exists(spark, marker):
-                log.info("%s is already refreshed", mart.table)
-                continue
-            _publish(mart, read, target)
+    with scratch_scope(spark), side_by_side(spark) as start:
+        tables = {source.name: start(read, source) for source in _needed_by(marts)}
+        for mart in marts:
+            _publish(mart, tables, target)
             if journal:
-                storage.touch(spark, marker)
-            replaced.append(mart.table)
-    return replaced
+                storage.touch(spark, _marker(journal, mart))
+    return [mart.table for mart in marts]
 
 
 def run_business_job(spark: SparkSession, sources: CsvFolder | str, target: Target) -> None:
@@ -96,11 +122,23 @@ def run_sales_job(spark: SparkSession, sources: CsvFolder | str, target: Target)
     publish_marts(spark, sources, target, ["sales"])
 
 
-def _publish(mart: Mart, read: Callable[[Source], DataFrame], target: Target) -> None:
+def _marker(journal: str, mart: Mart) -> str:
+    return f"{journal}/{mart.table}.done"
+
+
+def _needed_by(marts: Iterable[Mart]) -> list[Source]:
+    """Each source once, with all the columns that any of the ``marts`` reads."""
+    columns: dict[str, dict] = {}
+    for source in (source for mart in marts for source in mart.sources):
+        columns.setdefault(source.name, {}).update(dict.fromkeys(source.columns))
+    return [source.only(*columns[source.name]) for source in MART_SOURCES if source.name in columns]
+
+
+def _publish(mart: Mart, tables: Mapping[str, Future[DataFrame]], target: Target) -> None:
     started = time.monotonic()
     try:
         log.info("building %s", mart.table)
-        rows = mart.build(*map(read, mart.sources))
+        rows = mart.build(*(tables[source.name].result() for source in mart.sources))
         log.info("replacing %s in %s", mart.table, target)
         target.replace(mart.table, rows)
     except Exception:

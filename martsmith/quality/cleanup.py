@@ -16,9 +16,9 @@ from martsmith.workspace import materialize
 def newest_reviews(reviews: DataFrame) -> DataFrame:
     """Each order's last answered review, and how many different reviews the order has."""
     newest = F.max(F.struct("review_answer_timestamp", "review_id", "review_score"))
+    placed = having(reviews, "order_id")
     return (
-        having(reviews, "order_id")
-        .distinct()
+        REVIEWS.once(placed, "order_id", "review_score", "review_answer_timestamp")
         .groupBy("order_id")
         .agg(newest.alias("newest"), F.count("*").alias("review_count"))
         .select(

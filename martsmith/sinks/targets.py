@@ -1,4 +1,8 @@
-"""Targets that marts are published to. Publishing replaces a table whole."""
+"""Targets that marts are published to.
+
+Publishing replaces a table whole. An overwrite removes the old rows before it computes the new
+ones, so those are first finished in a scratch table: rows that fail to compute cost no table.
+"""
 
 import os
 from collections.abc import Mapping
@@ -7,6 +11,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.workspace import materialize, scratch_scope
+
 PATH_VARIABLE = "MARTSMITH_TARGET_PATH"
 FORMAT_VARIABLE = "MARTSMITH_TARGET_FORMAT"
 SCHEMA_VARIABLE = "MARTSMITH_TARGET_SCHEMA"
@@ -30,8 +36,7 @@ class FolderTarget:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        writer = rows.write.format(self.format).options(**self.options)
-        writer.save(f"{self.path}/{table}", mode="overwrite")
+        _overwrite(rows, self.format, {**self.options, "path": f"{self.path}/{table}"})
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.format(self.format).options(**self.options).load(f"{self.path}/{table}")
@@ -49,7 +54,7 @@ class WarehouseTarget:
     schema: str | None = None
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.format(self.format).options(**self._options_for(table)).save(mode="overwrite")
+        _overwrite(rows, self.format, self._options_for(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.format(self.format).options(**self._options_for(table)).load()
@@ -58,6 +63,11 @@ class WarehouseTarget:
         return {**self.options, "dbtable": f"{self.schema}.{table}" if self.schema else table}
 
 
+def _overwrite(rows: DataFrame, data_format: str, options: Mapping[str, str]) -> None:
+    with scratch_scope(rows.sparkSession):
+        materialize(rows).write.format(data_format).options(**options).save(mode="overwrite")
+
+
 def target_from_environment(environ: Mapping[str, str] = os.environ) -> Target:
     """A folder if the environment names a path, else the warehouse whose format it names.
 

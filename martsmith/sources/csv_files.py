@@ -1,28 +1,39 @@
-"""Well-formed CSV sources (RFC 4180, with a header) as ``<folder>/<table>.csv``."""
+"""Well-formed CSV sources (RFC 4180, with a header) as ``<folder>/<table>.csv``.
+
+A source is parsed once, by as many tasks as its size calls for, into a typed scratch table of the
+columns asked for. It is checked in full before any job sees a row of it.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from martsmith import storage
-from martsmith.operators.running import sum_before, with_running
-from martsmith.sources.schemas import Source
-
-LARGE_FILE_BYTES = 512 * 1024 * 1024
+from pyspark.sql.types import StructField, StructType
+
+from martsmith.functions.parsing import fits_type
+from martsmith.sources.csv_records import (
+    MalformedCsv,
+    file_lines,
+    join_records,
+    numbered,
+    without_line_ends,
+)
+from martsmith.sources.csv_syntax import ends_in_quotes, split_fields, unquoted, written_fields
+from martsmith.sources.schemas import TEXT, Source
+from martsmith.workspace import materialize_observing
 
-# In CSV only a quote escapes a quote. By default Spark also takes the backslash and NUL for that.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-# A null marker that no export uses keeps quoted empty text apart from no value.
-_READ_OPTIONS = {**_QUOTING, "nullValue": "\u0000null\u0000", "mode": "FAILFAST"}
 _WRITE_OPTIONS = {
-    **_QUOTING,
+    # In CSV only a quote escapes a quote. By default Spark also takes the backslash for that.
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_SHOWN_CHARACTERS = 200
+_BAD_HEADER = "the header differs or is repeated"
+_OPEN_QUOTE = "a quote is not closed"
 
 
 @dataclass(frozen=True)
@@ -41,36 +52,58 @@ class CsvFolder:
         return self.locations.get(source.name, f"{self.path}/{source.name}.csv")
 
     def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        path, has_free_text = self.location(source), bool(source.free_text)
         if self.infer_types:
-            return infer_csv(spark, self.location(source))
-        return read_csv(spark, self.location(source), source.schema)
+            return infer_csv(spark, path, has_free_text)
+        return read_csv(spark, path, source.schema, has_free_text)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, large_file_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession, path: str, schema: StructType | None, expect_line_breaks: bool = False
 ) -> DataFrame:
-    """Read CSV files that share one header into the types of ``schema``.
+    """Read CSV files that share one header into the types of ``schema``, or all as text.
 
-    Columns go by name, in any order and case. Those the schema does not know are dropped, and
-    a job that needs one the files lack fails on it. So does a value that does not fit its
-    type, rather than turning into null; dirty exports belong in ``martsmith.ingest``.
-    """
-    text = _read_as_text(spark, path, large_file_bytes)
-    written = {name.lower(): name for name in text.columns}
-    return text.select(
-        *(_typed(text[written[f.name.lower()]], f) for f in schema if f.name.lower() in written)
-    )
+    Columns go by name, in any order and case. Those the schema does not know are dropped, and a
+    job that needs one the files lack fails on it. An empty field is null unless it is quoted.
+    A record of another width than the header, a value that does not fit its type, or a missing or
+    repeated header raises ``MalformedCsv``; dirty exports belong in ``martsmith.ingest``.
 
+    Each line is first taken for a record, and the work is redone if one turns out to end inside
+    quotes. ``expect_line_breaks`` saves that attempt, and changes nothing else.
+    """
+    lines = file_lines(spark, path)
+    header = _header(lines, path)
+    schema = schema or StructType([StructField(name, TEXT) for name in header])
+    if not expect_line_breaks:
+        parsed, expect_line_breaks = _parse(lines, header, schema)
+    if expect_line_breaks:
+        records = join_records(numbered(lines)).withColumn("block", F.lit(0))
+        parsed, _ = _parse(records, header, schema)
+    _raise_first_fault(parsed)
+    return parsed.where("NOT _is_header").drop("_file", "_block", "_line", "_is_header", "_fault")
+
+
+def infer_csv(spark: SparkSession, path: str, expect_line_breaks: bool = False) -> DataFrame:
+    """Read CSV files of unknown types, giving each column the first type that all values fit.
+
+    This takes a further pass, and strips the leading zeros from zip prefixes. Prefer ``read_csv``.
+    """
+    texts = read_csv(spark, path, None, expect_line_breaks)
 
-def infer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of unknown types.
+    def first_fitting(text: Column) -> Column:
+        is_time = fits_type(F.left(text, F.lit(10)), "date")
+        fits = {name: text.try_cast(name).isNotNull() for name in ("int", "bigint", "double")} | {
+            "date": fits_type(text, "date"),
+            "timestamp_ntz": is_time & text.try_cast("timestamp_ntz").isNotNull(),
+            "boolean": F.lower(text).isin("true", "false"),
+        }
+        all_fit = {name: F.bool_and(F.when(text != "", fit)) for name, fit in fits.items()}
+        return F.coalesce(*(F.when(fit, name) for name, fit in all_fit.items()), F.lit("string"))
 
-    This takes a further pass over the data, reads each file in one task, and strips the
-    leading zeros from zip prefixes. Prefer ``read_csv``.
-    """
-    return spark.read.options(**_READ_OPTIONS).csv(
-        path, header=True, enforceSchema=False, multiLine=True, inferSchema=True, nullValue=""
-    )
+    plain = texts.toDF(*(f"c{place}" for place in range(len(texts.columns))))
+    types = plain.agg(*(first_fitting(plain[name]) for name in plain.columns)).first()
+    typed = (plain[name].try_cast(type_name) for name, type_name in zip(plain.columns, types))
+    return plain.select(*typed).toDF(*texts.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -78,75 +111,60 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_WRITE_OPTIONS).csv(path, header=True, mode="overwrite")
 
 
-def _typed(text: Column, column: StructField) -> Column:
-    if column.dataType != StringType():
-        text = F.nullif(text, F.lit("")).cast(column.dataType)
-    return text.alias(column.name)
+def _header(lines: DataFrame, path: str) -> list[str]:
+    """The names in the first line of some file, which nearly always lies in its first block."""
+    named = without_line_ends(lines).withColumn("names", split_fields(F.col("text")))
+    first = named.where("block = 0").first() or named.orderBy("block", "line").first()
+    if not first:
+        raise MalformedCsv(f"{path} has no header")
+    if len({name.lower() for name in first.names}) < len(first.names):
+        raise MalformedCsv(f"{path} names a column twice: {first.names}")
+    return first.names
 
 
-def _read_as_text(spark: SparkSession, path: str, large_file_bytes: int) -> DataFrame:
-    """All fields as text, under the names in the header.
-
-    Spark's reader either honours quoted line breaks or splits a file among tasks, not both.
-    Small files need no splitting. Large ones are searched for a line break inside a record,
-    and only if there is one are their records put together from lines.
-    """
-    reader = spark.read.options(**_READ_OPTIONS, header=True, enforceSchema=False)
-    file_by_file = reader.csv(path, multiLine=True)
-    if not _has_file_over(spark, path, large_file_bytes):
-        return file_by_file
-
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("text"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
+def _parse(records: DataFrame, header: list[str], schema: StructType) -> tuple[DataFrame, bool]:
+    """The stored values and faults of all records, and whether any ends inside quotes."""
+    # The fields come out of a generator, so that a record is cut up only once.
+    cut = without_line_ends(records).select(
+        "*", F.explode(F.array(written_fields(F.col("text")))).alias("fields")
     )
-    if lines.where(_is_odd("quotes") | F.col("text").rlike(r"\r(?!\z)")).isEmpty():
-        return reader.csv(path, multiLine=False)
-    return _split_fields(_join_lines(lines), file_by_file.columns)
-
-
-def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    if storage.total_bytes(spark, path) <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+    written = {name.lower(): F.get("fields", place) for place, name in enumerate(header)}
+    faults, values = [F.when(F.size("fields") != len(header), f"not {len(header)} fields")], []
+    for column in (column for column in schema if column.name.lower() in written):
+        text = F.when(written[column.name.lower()] != "", unquoted(written[column.name.lower()]))
+        value = text.try_cast(column.dataType)
+        values.append(value.alias(column.name))
+        if column.dataType != TEXT:
+            misfit = f"{column.name} is no {column.dataType.simpleString()}"
+            faults.append(F.when(value.isNull() & (text != ""), misfit))
+
+    names = F.lit(list(written))
+    starts_as_header = F.lower(unquoted(F.get("fields", 0))) == names[0]
+    shown = F.left("text", F.lit(_SHOWN_CHARACTERS))
+    parsed = cut.select(
+        *values,
+        *(F.col(name).alias(f"_{name}") for name in ("file", "block", "line")),
+        (starts_as_header & (split_fields(F.lower("text")) == names)).alias("_is_header"),
+        F.when(ends_in_quotes(F.col("text")), _OPEN_QUOTE)
+        .otherwise(F.concat(F.coalesce(*faults), F.lit(" in: "), shown))
+        .alias("_fault"),
+    )
+    stored, seen = materialize_observing(parsed, open=F.count_if(F.col("_fault") == _OPEN_QUOTE))
+    return stored, seen["open"] > 0
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines: a line starts one if an even number of quotes stand before it."""
-    counted = with_running(
-        lines,
-        ["file"],
-        ["place"],
-        quotes_before=sum_before(F.col("quotes")),
-        line=sum_before(F.lit(1)),
-    )
-    is_part = _is_odd("quotes_before") | _is_odd("quotes")
-    ends_record = (_is_odd("quotes_before") & _is_odd("quotes")).cast("int")
-    parts = with_running(counted.where(is_part), ["file"], ["line"], record=sum_before(ends_record))
-    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
-    joined = parts.groupBy("file", "record").agg(
-        F.min("line").alias("line"), F.array_join(in_order, "\n").alias("text")
+def _raise_first_fault(parsed: DataFrame) -> None:
+    """Every file must have its header first and once, and no record with a ``_fault``."""
+    kinds = parsed.groupBy("_file", "_block", "_is_header").agg(
+        F.min("_line").alias("line"), F.count("*").alias("rows"), F.count("_fault").alias("faults")
     )
-    records = counted.where(~is_part).select("line", "text").union(joined.select("line", "text"))
-    return records.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
-
-
-def _split_fields(records: DataFrame, names: list[str]) -> DataFrame:
-    """One column per name, from all records but the headers, which must hold these names."""
-    by_position = ", ".join(f"c{i} string" for i in range(len(names)))
-    unmarked = F.ltrim("text", F.lit("\N{BYTE ORDER MARK}"))
-    header = F.from_csv(F.lower(unmarked), by_position, _READ_OPTIONS)
-    expected = F.struct(*(F.lit(name.lower()).alias(f"c{i}") for i, name in enumerate(names)))
-    is_data = (
-        F.when(F.col("line") > 0, True)
-        .when(header == expected, False)
-        .otherwise(F.raise_error("the files of a source have different headers"))
+    is_header = F.col("_is_header")
+    comes_first = F.min_by(is_header, F.struct("_block", "line"))
+    files = kinds.groupBy("_file").agg(
+        (comes_first & (F.sum(F.when(is_header, F.col("rows"))) == 1)).alias("has_header"),
+        F.bool_or(~is_header & (F.col("faults") > 0)).alias("has_faults"),
     )
-    fields = F.from_csv("text", by_position, _READ_OPTIONS)
-    return records.where(is_data).select(F.inline(F.array(fields))).toDF(*names)
-
-
-def _is_odd(count: str) -> Column:
-    return F.col(count).bitwiseAND(1) == 1
+    if faulty := files.where("has_faults OR NOT has_header").orderBy("_file").first():
+        records = parsed.where((F.col("_file") == faulty["_file"]) & ~is_header)
+        fault = records.agg(F.min("_fault")).first()[0] if faulty.has_header else _BAD_HEADER
+        raise MalformedCsv(f"{faulty['_file']}: {fault}")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.parsing import fits_type
+from martsmith.sources.csv_syntax import BYTE_ORDER_MARK, RECORD, split_fields
 from martsmith.sources.schemas import LANDING_FILES, TEXT, Source
 from martsmith.sources.tables import read_table
 
@@ -23,14 +24,6 @@ REASONS = (WRONG_WIDTH, MISSING_ID, BAD_VALUE)
 # Of two versions of a record, the one that is greater in these columns is the newer.
 ARRIVAL_ORDER = ("arrived_at", "file_id", "position")
 
-# The repetitions are possessive, so that a field of any length is matched without recursion.
-# A quote that does not enclose a whole field is plain text and cannot swallow later records.
-_QUOTED = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\z)'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The table of exports, spread over tasks if it is stored in too few files to use all cores.
@@ -50,8 +43,8 @@ def per_source(sources: Sequence[Source], value: Callable[[Source], object]) ->
 
 def header_names() -> Column:
     """The lower-cased names in a file's first record; none for an empty file."""
-    first = F.regexp_extract(_unmarked_content(), _RECORD, 0)
-    return F.flatten(F.transform(F.array_remove(F.array(F.lower(first)), ""), _split_fields))
+    first = F.regexp_extract(_unmarked_content(), RECORD, 0)
+    return F.flatten(F.transform(F.array_remove(F.array(F.lower(first)), ""), split_fields))
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -62,9 +55,9 @@ def split_records(files: DataFrame) -> DataFrame:
     cannot make Spark cut a record up more than once.
     """
     records = F.transform(
-        F.regexp_extract_all(_unmarked_content(), F.lit(_RECORD), 0),
+        F.regexp_extract_all(_unmarked_content(), F.lit(RECORD), 0),
         lambda text, i: F.struct(
-            i.alias("position"), text.alias("record"), _split_fields(text).alias("fields")
+            i.alias("position"), text.alias("record"), split_fields(text).alias("fields")
         ),
     )
     return files.withColumn("header", header_names()).select("*", F.inline(records)).drop("content")
@@ -80,7 +73,13 @@ def text_under(name: Column) -> Column:
 
 
 def check_records(files: DataFrame, sources: Sequence[Source], id_columns: int = 1) -> DataFrame:
-    """The records after the header of all exports of ``sources``, held to their schemas.
+    """The records after the header of all exports of ``sources``, as ``check_fields`` gives them."""
+    exports = files.where(F.col("source_name").isin([source.name for source in sources]))
+    return check_fields(split_records(exports).where("position > 0"), sources, id_columns)
+
+
+def check_fields(records: DataFrame, sources: Sequence[Source], id_columns: int = 1) -> DataFrame:
+    """Hold the ``fields`` of each record to the schema that its ``source_name`` names.
 
     ``values`` lists the ``text_under`` each column of the record's source, of which the first
     ``id_columns`` must be there. ``reason`` is the first of ``REASONS`` that applies, or null,
@@ -102,10 +101,9 @@ def check_records(files: DataFrame, sources: Sequence[Source], id_columns: int =
         .when(F.exists(F.slice("values", 1, id_columns), lambda text: text.isNull()), MISSING_ID)
         .when(F.array_contains(F.zip_with("values", types, is_misfit), True), BAD_VALUE)
     )
+    values = F.transform(per_source(sources, lambda source: source.columns), text_under)
     return (
-        split_records(files.where(F.col("source_name").isin([s.name for s in sources])))
-        .where("position > 0")
-        .withColumn("values", F.transform(per_source(sources, lambda s: s.columns), text_under))
+        records.withColumn("values", values)
         .withColumn("reason", reason)
         .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
         .drop("fields")
@@ -121,15 +119,4 @@ def typed_values(source: Source) -> list[Column]:
 
 
 def _unmarked_content() -> Column:
-    return F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
-
-
-def _split_fields(record: Column) -> Column:
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    with_quotes = F.transform(as_written, _unquote)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _unquote(text: Column) -> Column:
-    inside = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.like('"%"'), inside).otherwise(text)
+    return F.ltrim("content", F.lit(BYTE_ORDER_MARK))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -28,13 +29,15 @@ class Source:
     """A raw table.
 
     ``key`` is what should identify a row. Exports repeat rows, so it may stand on several;
-    ``key_is_reliable`` says that those are then plain copies of each other.
+    ``key_is_reliable`` says that those are then plain copies of each other. The columns of
+    ``free_text`` may be of any length and hold line breaks.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     key_is_reliable: bool = True
+    free_text: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -53,7 +56,11 @@ class Source:
         wanted = [*self.key, *columns]
         if self.key_is_reliable:
             return rows.select(wanted).distinct()
-        return rows.distinct().select(wanted)
+        # Free text tells rows apart just as well by its digest, which is far cheaper to shuffle.
+        chosen = rows.select(wanted).columns
+        others = (name for name in rows.columns if name not in chosen)
+        rest = F.struct(*(F.sha2(name, 256) if name in self.free_text else name for name in others))
+        return rows.select(*wanted, rest.alias("_rest")).distinct().drop("_rest")
 
 
 def schema_of(**types: DataType) -> StructType:
@@ -114,6 +121,7 @@ REVIEWS = Source(
     ),
     key=("review_id",),
     key_is_reliable=False,
+    free_text=("review_comment_title", "review_comment_message"),
 )
 
 # The catalogue export spells two of its columns "lenght".
@@ -179,5 +187,8 @@ LANDING_FILES = Source(
     key=("file_id",),
 )
 
+# One large CSV file of reviews, a block of its text per row.
+REVIEW_EXPORT = Source("review_export", schema_of(block_id=LONG, content=TEXT), key=("block_id",))
+
 MART_SOURCES = (ORDERS, ITEMS, PAYMENTS, REVIEWS, PRODUCTS, CUSTOMERS)
-ALL_SOURCES = (*MART_SOURCES, SELLERS, GEOLOCATION, ORDER_UPDATES, LANDING_FILES)
+ALL_SOURCES = (*MART_SOURCES, SELLERS, GEOLOCATION, ORDER_UPDATES, LANDING_FILES, REVIEW_EXPORT)

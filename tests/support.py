@@ -54,7 +54,9 @@ def local_session(shared_dir: str) -> SparkSession:
 
 
 def data_dir(scale: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return f"{root}/{scale}"
 
 
 @contextmanager

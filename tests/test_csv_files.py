@@ -3,20 +3,23 @@
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
-from martsmith.sources.csv_files import LARGE_FILE_BYTES, infer_csv, read_csv, write_csv
+from martsmith.sources.csv_files import infer_csv, read_csv, write_csv
+from martsmith.sources.csv_records import MalformedCsv
 from martsmith.sources.schemas import CUSTOMERS, MART_SOURCES, PAYMENTS, REVIEWS
 from martsmith.sources.tables import read_table
 from tests.support import assert_same_rows, data_dir, frame, settings
 
+BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
+# Empty lines that fill more than one small block.
+GAP = "\n" * 20_000
 
-@pytest.fixture(params=[LARGE_FILE_BYTES, 0], ids=["whole_files", "split_files"])
+
+@pytest.fixture(params=["128m", "16k"])
 def read(request, spark):
-    """Both ways of reading; the blocks are small enough to cut through records."""
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16384"}):
-        yield lambda path, source: read_csv(spark, str(path), source.schema, request.param)
+    """Read files whole, or in blocks that are small enough to cut through records."""
+    with settings(spark, {BLOCK_BYTES: request.param}):
+        yield lambda path, source: read_csv(spark, str(path), source.schema, bool(source.free_text))
 
 
 @pytest.mark.parametrize("source", MART_SOURCES, ids=lambda source: source.name)
@@ -59,6 +62,9 @@ def test_columns_go_by_name_whatever_their_order_and_case(tmp_path, read):
     "files",
     [
         ["order_id,payment_value\no1,much\n"],
+        ["order_id,payment_type\no1,voucher\norder_id,payment_type\n"],
+        ["order_id,ORDER_ID\no1,o2\n"],
+        ["\n"],
         ["order_id,payment_type\no1,voucher\n", "payment_type,order_id\nvoucher,o2\n"],
         ['order_id,payment_type\no1,"a\nb"\n', "payment_type,order_id\nvoucher,o2\n"],
     ],
@@ -66,10 +72,41 @@ def test_columns_go_by_name_whatever_their_order_and_case(tmp_path, read):
 def test_bad_values_and_mixed_headers_fail_instead_of_passing_as_data(tmp_path, read, files):
     for number, text in enumerate(files):
         (tmp_path / f"{number}.csv").write_text(text)
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises(MalformedCsv):
         read(tmp_path, PAYMENTS).collect()
 
 
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        ("c2,Rio, Centro,RJ", "not 3 fields in: c2,Rio"),
+        ("c2,Rio", "not 3 fields in: c2,Rio"),
+        ('c2,"Rio,RJ', "opened in line 20003 is never closed"),
+    ],
+)
+def test_a_broken_record_fails_even_in_a_column_that_is_not_read(tmp_path, read, record, fault):
+    text = f"customer_id,customer_city,customer_state\nc1,Natal,RN\n{GAP}{record}\n{GAP}c3,Belem,PA\n"
+    (tmp_path / "export.csv").write_text(text)
+    with pytest.raises(MalformedCsv, match=fault):
+        read(tmp_path, CUSTOMERS.only("customer_id", "customer_state"))
+
+
+def test_empty_lines_before_the_header_and_quotes_within_plain_text(tmp_path, read):
+    text = f'review_id,review_comment_title\nr1,5" nails\nr2,"a{GAP}r9,b{GAP}c"\nr3,6" nails'
+    (tmp_path / "export.csv").write_text(GAP + text)
+    expected = [("r1", '5" nails'), ("r2", f"a{GAP}r9,b{GAP}c"), ("r3", '6" nails')]
+    assert_same_rows(read(tmp_path, REVIEWS), expected)
+
+
+def test_one_file_is_parsed_by_many_tasks_and_never_read_again(spark, tmp_path):
+    file = tmp_path / "export.csv"
+    file.write_text("customer_id\n" + "".join(f"c{number}\n" for number in range(5000)))
+    with settings(spark, {BLOCK_BYTES: "4k"}):
+        rows = read_csv(spark, str(file), CUSTOMERS.schema)
+    file.unlink()
+    assert len(rows.inputFiles()) > 5 and rows.distinct().count() == 5000
+
+
 def test_inference_finds_types_but_loses_leading_zeros(spark, tmp_path):
     (tmp_path / "export.csv").write_text('zip,price,day,note\n01234,1.5,2024-02-29,"a\nb"\n')
     rows = infer_csv(spark, str(tmp_path))

@@ -19,6 +19,7 @@ from tests.support import assert_same_rows, day, frame, order, query_cases
     (sales.sales_join, sql.SALES_JOIN),
     (sales.sales_category, sql.SALES_CATEGORY),
     (sales.sales_item_detail, sql.SALES_ITEM_DETAIL),
+    (sales.sales_revenue_stage, sql.SALES_TABLE),
     (sales.sales_table, sql.SALES_TABLE),
     (orders.order_summary, sql.ORDER_SUMMARY),
     (orders.sales_allocated_revenue, sql.SALES_ALLOCATED_REVENUE),
@@ -53,6 +54,30 @@ def test_top_payment_type_counts_every_part_and_breaks_ties_by_name(spark, types
     assert_same_rows(top, [("CA", winner)])
 
 
+def test_top_payment_types_are_sorted_by_state_with_the_unknown_state_first(spark):
+    states = ["NY", None, "ca", "CA"]
+    top = business.top_payment_types(
+        frame(spark, CUSTOMERS, *({"customer_id": f"c{s}", "customer_state": s} for s in states)),
+        frame(spark, ORDERS, *((f"o{state}", f"c{state}") for state in states)),
+        frame(spark, PAYMENTS, *((f"o{state}", 1, "voucher") for state in states)),
+    )
+    assert [row.customer_state for row in top.collect()] == [None, "CA", "NY", "ca"]
+
+
+@pytest.mark.parametrize("dropped", [[], ["price", "unit_sold"]])
+def test_the_revenue_stage_takes_any_lines_with_a_sale_and_a_customer(spark, dropped):
+    schema = "sales_id string, customer_id string, note string, price double, unit_sold int"
+    lines = spark.createDataFrame([("o1", "c1", "a", 9.0, 1), (None, None, "b", 9.0, 1)], schema)
+    staged = sales.revenue_lines(
+        lines.drop(*dropped),
+        frame(spark, PAYMENTS, ("o1", 1, "voucher", 1, 4.0), ("o1", 2, "wallet", 1, 5.5), (None,)),
+        frame(spark, CUSTOMERS, ("c1", "b1", "01000", " Natal", "RN"), (None, "b2", None, "Rio")),
+    )
+    assert staged.columns == ["customer_id", "sales_id", "note", "revenue", "city", "state"]
+    paid = [("c1", "o1", "a", revenue, " Natal", "RN") for revenue in (4.0, 5.5)]
+    assert_same_rows(staged, [*paid, (None, None, "b", None, None, None)])
+
+
 def test_reviews_count_once_per_item_and_sort_most_reviewed_first(spark):
     lines = [("o1", 1, "toy"), ("o1", 2, "toy"), ("o2", 1, "hoe"), ("o1", 3, "unlisted")]
     counted = business.reviews_per_category(

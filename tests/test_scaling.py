@@ -3,6 +3,7 @@
 import contextlib
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from martsmith.marts.business import category_reviews
 from martsmith.marts.delivery import delivery_table
 from martsmith.marts.orders import sales_allocated_revenue
 from martsmith.marts.sales import sales_table
-from martsmith.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from martsmith.plans.reports import REPORTS
+from martsmith.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, Source
 from tests.support import assert_matches_sql, data_dir, order, query_cases, settings, write_tables
 
 # Scaled down so that Spark plans for these small tables as it would for huge ones.
@@ -72,6 +74,33 @@ def test_counting_reviews_does_not_read_their_comments(spark):
     assert "review_comment" not in plan_of(category_reviews(spark, data_dir("sf0.001")))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "order_summary",
+        "seller_scorecard",
+        "delay_vs_review_score",
+        "category_review_average",
+        "product_rating_at_purchase",
+        "latest_review_per_order",
+        "complaint_terms_by_category",
+    ],
+)
+def test_telling_reviews_apart_does_not_shuffle_their_comments(spark, monkeypatch, name):
+    plans, once = [], Source.once
+
+    def recording(source, *arguments):
+        rows = once(source, *arguments)
+        if source is REVIEWS:
+            plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(Source, "once", recording)
+    REPORTS[name](spark, data_dir("sf0.001"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and "review_comment" not in "".join(shuffled)
+
+
 def test_filters_reach_the_scans(spark):
     plan = plan_of(installment_schedule(spark, data_dir("sf0.001")))
     assert "IsNotNull(payment_value)" in plan and "IsNotNull(order_purchase_timestamp)" in plan
