@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martsmith.functions.orders import delivery_delay_days, delivery_time_days, is_delete
-from martsmith.incremental.feed import (
-    STAMP,
-    monthly_batches,
-    pending_changes,
-    unapplied_changes,
-    unstamped,
-)
+from martsmith.incremental.feed import STAMP, monthly_batches, unapplied_changes, unstamped
 from martsmith.marts.delivery import delivery_mart, order_lines
 from martsmith.operators.joins import matching
 from martsmith.sinks.keyed_table import KeyedTable
@@ -35,7 +29,7 @@ def stored_delivery_mart(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def merge_delivery_changes(table: KeyedTable, updates: DataFrame, items: DataFrame) -> None:
     """Replace or remove the mart rows of the orders that one batch of the feed changes."""
-    lines = order_lines(unapplied_changes(updates, table.log()), items)
+    lines = order_lines(unapplied_changes(updates, table.log(keys_of=updates)), items)
     table.merge(
         lines.select("*", delivery_time_days(), delivery_delay_days()), remove_when=is_delete()
     )
@@ -51,12 +45,11 @@ def update_delivery_mart(
     table = stored_delivery_mart(orders.sparkSession, out_dir)
     if not table.exists():
         table.merge(unstamped(delivery_mart(orders, items)))
-    pending = pending_changes(updates, table)
     with scratch_scope(table.spark):
         # One pass over all items serves every batch.
         lines = items.select("order_id", "product_id", "seller_id")
-        affected = materialize(matching(lines, pending, "order_id"))
-        for batch in monthly_batches(pending):
+        affected = materialize(matching(lines, updates, "order_id"))
+        for batch in monthly_batches(updates):
             merge_delivery_changes(table, batch, affected)
     return table.read().select(*_MART.names)
 

@@ -16,7 +16,6 @@ from martsmith.functions.dates import midnight, month_start
 from martsmith.functions.orders import is_delete
 from martsmith.operators.frames import having, stack
 from martsmith.operators.ranking import latest
-from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import ORDER_UPDATES, ORDERS
 
 log = logging.getLogger(__name__)
@@ -50,14 +49,8 @@ def unapplied_changes(updates: DataFrame, stored: DataFrame) -> DataFrame:
     return winners.where(F.isnull("is_applied")).drop("is_applied")
 
 
-def pending_changes(updates: DataFrame, table: KeyedTable) -> DataFrame:
-    """The feed from the last month of arrival in ``table`` on; that month may have grown since."""
-    (reached,) = having(table.log(), "received_at").agg(F.max(month_start("received_at"))).first()
-    return updates.where(F.col("received_at") >= midnight(reached)) if reached else updates
-
-
 def monthly_batches(updates: DataFrame) -> Iterator[DataFrame]:
-    """The feed in one batch per month of arrival, the oldest first."""
+    """All of ``updates`` in one batch per month of arrival, the oldest first."""
     received = F.col("received_at")
     for (month,) in sorted(updates.select(month_start(received)).distinct().collect()):
         log.info("merging the changes received in %s", f"{month:%Y-%m}")

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martsmith.functions.orders import is_delete
-from martsmith.incremental.feed import (
-    STAMP,
-    monthly_batches,
-    pending_changes,
-    unapplied_changes,
-    unstamped,
-)
+from martsmith.incremental.feed import STAMP, monthly_batches, unapplied_changes, unstamped
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import ORDER_UPDATES, ORDERS
 from martsmith.sources.tables import read_tables
@@ -25,7 +19,7 @@ def orders_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def merge_order_changes(table: KeyedTable, updates: DataFrame) -> None:
     """Insert, replace and delete stored orders by one batch of the feed."""
-    table.merge(unapplied_changes(updates, table.log()), remove_when=is_delete())
+    table.merge(unapplied_changes(updates, table.log(keys_of=updates)), remove_when=is_delete())
 
 
 def upsert_orders(orders: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
@@ -33,7 +27,7 @@ def upsert_orders(orders: DataFrame, updates: DataFrame, out_dir: str) -> DataFr
     table = orders_table(orders.sparkSession, out_dir)
     if not table.exists():
         table.merge(unstamped(orders.distinct()))
-    for batch in monthly_batches(pending_changes(updates, table)):
+    for batch in monthly_batches(updates):
         merge_order_changes(table, batch)
     return table.read().select(*ORDERS.columns, F.col("update_id").alias("last_update_id"))
 

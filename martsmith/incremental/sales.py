@@ -15,9 +15,10 @@ from martsmith.incremental.feed import surviving_orders
 from martsmith.marts.sales import SALES_SCHEMA, SALES_SOURCES, sales_mart
 from martsmith.operators.frames import no_rows, stack
 from martsmith.operators.joins import skew_join
+from martsmith.operators.sieve import sieve
 from martsmith.sources.schemas import DATE, ORDER_UPDATES, ORDERS, schema_of
 from martsmith.sources.tables import read_tables
-from martsmith.workspace import output_folder
+from martsmith.workspace import materialize, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,8 @@ def refresh_sales_months(
     log.info("replacing %d months of %s", len(touched), path)
 
     current = versions.where(F.col("is_current") & _is_among(month, touched))
-    write_sales_months(sales_mart(current, *other_sources), path, keep_other_months=True)
+    with scratch_scope(spark):
+        write_sales_months(_sales_of(current, *other_sources), path, keep_other_months=True)
     # That leaves alone a month for which it has no rows, so such a month is emptied on its own.
     for emptied in touched - filled:
         folder = f"{path}/sales_month={emptied or _NULL_PARTITION}"
@@ -78,6 +80,21 @@ def refresh_sales_months(
     return touched
 
 
+def _sales_of(
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    payments: DataFrame,
+    customers: DataFrame,
+) -> DataFrame:
+    """The mart rows of some ``orders``, without shuffling what belongs to all the others."""
+    orders = materialize(orders.select("order_id", "customer_id", PURCHASED))
+    items, _ = sieve(items, orders, "order_id")
+    payments, _ = sieve(payments, orders, "order_id")
+    customers, _ = sieve(customers, orders, "customer_id")
+    return sales_mart(orders, items, products, payments, customers)
+
+
 def _months_with(rows: DataFrame, month: Column, *flags: str) -> list[set[Month]]:
     """For each flag, the months in which some row has it set."""
     months = rows.groupBy(month).agg(*(F.bool_or(flag).alias(flag) for flag in flags)).collect()

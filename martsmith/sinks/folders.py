@@ -13,13 +13,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_once(rows: DataFrame, path: str) -> DataFrame:
-    """Like ``store``, but a table that an earlier run finished is kept."""
-    if storage.exists(rows.sparkSession, f"{path}/_SUCCESS"):
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return store(rows, path)
-
-
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:
     """Add ``rows`` as the table's partition ``batch``. A repeated batch replaces itself."""
     rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")

@@ -7,11 +7,13 @@ reading lets a key's newest folder win::
     orders/00000000-full/   orders/00000001-changes/   orders/00000002-changes/
 
 A folder counts once Spark has marked it ``_SUCCESS``, so a write that stops half-way changes
-nothing. There must be one writer at a time.
+nothing. There must be one writer at a time. A large folder is divided by the hash of the first
+key column, so that looking up a batch reads only the buckets that its keys fall into.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from martsmith import storage
 from martsmith.operators.frames import no_rows, stack
+from martsmith.operators.joins import matching
+from martsmith.sinks.buckets import BUCKET_BYTES, buckets_holding, write_bucketed
 from martsmith.workspace import materialize, scratch_scope
 
 _VERSION = "_version"
@@ -45,6 +49,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     compact_after: int = 64
+    bucket_bytes: int = BUCKET_BYTES
 
     def exists(self) -> bool:
         return bool(self._folders())
@@ -52,14 +57,19 @@ class KeyedTable:
     def next_version(self) -> int:
         return max((folder.version for folder in self._folders()), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those of the time before version ``before`` was written."""
-        newest = self._newest(self._live_folders(before))
-        return newest.where(~F.col(_REMOVED)).drop(_REMOVED, _VERSION)
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of the time before version ``before`` was written.
 
-    def log(self, before: int | None = None) -> DataFrame:
-        """A plain scan: the newest rows of every key, removed keys too, and some older ones."""
-        return self._scan(self._live_folders(before)).drop(_REMOVED, _VERSION)
+        With ``keys_of``, only the rows whose first key column has a value, not null, that occurs
+        there. That frame is read more than once.
+        """
+        newest = self._newest(self._live_folders(before), keys_of)
+        return newest.where(~F.col(_REMOVED)).select(*self.schema.names)
+
+    def log(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """Like ``read`` but cheaper: the newest rows, removed keys too, and some older ones."""
+        rows = self._scan(self._paths(self._live_folders(before), keys_of))
+        return self._narrowed(rows, keys_of).select(*self.schema.names)
 
     def merge(
         self, rows: DataFrame, remove_when: Column | None = None, version: int | None = None
@@ -85,7 +95,8 @@ class KeyedTable:
                 changes = materialize(changes, self.spark)
                 kept = self._not_replaced(self._newest(earlier), by=changes)
                 changes, kind = kept.unionByName(changes), "full"
-            changes.write.mode("overwrite").parquet(f"{self.path}/{version:08d}-{kind}")
+            folder = f"{self.path}/{version:08d}-{kind}"
+            write_bucketed(changes, folder, self.keys[0], self.bucket_bytes, self.spark)
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Add the figures in ``rows`` to those stored for their keys, as the merge ``version``."""
@@ -117,18 +128,38 @@ class KeyedTable:
         start = max((i for i, folder in enumerate(folders) if folder.is_full), default=0)
         return folders[start:]
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _paths(self, folders: list[_Folder], keys_of: DataFrame | None) -> list[list[str]]:
+        """For each folder, the parts of it that have to be read."""
+        if keys_of is None:
+            return [[folder.path] for folder in folders]
+        key = self.schema[self.keys[0]]
+        wanted = keys_of.select(F.col(key.name).cast(key.dataType))
+        return buckets_holding([folder.path for folder in folders], wanted)
+
+    def _narrowed(self, rows: DataFrame, keys_of: DataFrame | None) -> DataFrame:
+        return rows if keys_of is None else matching(rows, keys_of, self.keys[0])
+
+    def _scan(self, paths: list[list[str]]) -> DataFrame:
         stored = StructType(self.schema.fields + _BOOKKEEPING)
-        if not folders:
+        if not any(paths):
             return no_rows(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(*(folder.path for folder in folders))
+        return self.spark.read.schema(stored).parquet(*chain(*paths), recursiveFileLookup=True)
 
-    def _newest(self, folders: list[_Folder]) -> DataFrame:
-        rows = self._scan(folders)
-        return self._not_replaced(rows, by=self._scan(folders[1:])) if folders[1:] else rows
+    def _newest(self, folders: list[_Folder], keys_of: DataFrame | None = None) -> DataFrame:
+        paths = self._paths(folders, keys_of)
+        rows, changes = (self._narrowed(self._scan(part), keys_of) for part in (paths, paths[1:]))
+        return self._not_replaced(rows, by=changes) if any(paths[1:]) else rows
 
     def _not_replaced(self, rows: DataFrame, by: DataFrame) -> DataFrame:
         heads = by.groupBy(*self.keys).agg(F.max(_VERSION).alias("_head"))
         heads = heads.select(F.struct(*self.keys).alias("_key"), "_head")
         is_replaced = (F.struct(*self.keys) == F.col("_key")) & (F.col(_VERSION) < F.col("_head"))
         return rows.join(heads, is_replaced, "left_anti")
+
+
+def lookup_table(rows: DataFrame, path: str, key: str) -> KeyedTable:
+    """A table at rest, stored once so that batches can look up their ``key`` in it."""
+    table = KeyedTable(rows.sparkSession, path, rows.schema, [key])
+    if not table.exists():
+        table.merge(rows)
+    return table

@@ -1,6 +1,8 @@
 """Two business marts, kept current as payments and reviews arrive.
 
-The other tables are at rest. What a job needs of them is stored once, beside its checkpoint.
+The other tables are at rest. What a job needs of them is stored once, beside its checkpoint,
+and a batch reads only the buckets of its own orders there.
+
 Spark does not split a hot key inside a stateful stream, so each batch is counted per order
 before it is joined, and the counts are then added to the stored ones.
 """
@@ -12,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from martsmith.marts.business import most_used_types, with_category
 from martsmith.marts.orders import with_customer
 from martsmith.operators.frames import having
-from martsmith.sinks.folders import store_once
-from martsmith.sinks.keyed_table import KeyedTable
+from martsmith.sinks.keyed_table import KeyedTable, lookup_table
 from martsmith.sources.schemas import LONG, ORDERS, PAYMENTS, TEXT, schema_of
-from martsmith.streaming.feeds import start_job
+from martsmith.streaming.feeds import first_arrivals, start_job
 from martsmith.workspace import materialize
 
 _USAGE = schema_of(customer_state=TEXT, payment_type=TEXT, uses=LONG)
@@ -39,16 +40,17 @@ def follow_payments(
     top_types = top_payments_table(spark, out_dir)
     placed = ORDERS.once(orders, "customer_id")
     addressed = with_customer(placed, customers, "customer_state", how="inner")
-    order_states = store_once(addressed.drop("customer_id"), f"{out_dir}/order_states")
+    states = lookup_table(addressed.drop("customer_id"), f"{out_dir}/order_states", "order_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         uses = batch.groupBy("order_id", "payment_type").agg(F.count("*").alias("uses"))
-        usage.add(materialize(uses, spark).join(order_states, "order_id"), batch_id)
+        uses = materialize(uses, spark)
+        usage.add(uses.join(states.read(keys_of=uses), "order_id"), batch_id)
         total = F.sum("uses").over(Window.partitionBy("customer_state"))
         with_totals = usage.read().withColumn("total_uses", total)
         top_types.merge(most_used_types(with_totals), version=batch_id)
 
-    new_payments = payments.select(*PAYMENTS.key, "payment_type").dropDuplicates(list(PAYMENTS.key))
+    new_payments = first_arrivals(payments.select(*PAYMENTS.key, "payment_type"), *PAYMENTS.key)
     return start_job(new_payments, "append", write_batch, out_dir, interval)
 
 
@@ -65,15 +67,16 @@ def follow_reviews(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the reviews-per-category mart current; it always equals the batch mart."""
-    table = category_reviews_table(reviews.sparkSession, out_dir)
-    sold = with_category(items, products).groupBy("order_id", "product_category_name").count()
-    sold = store_once(sold, f"{out_dir}/order_categories")
+    spark = reviews.sparkSession
+    table = category_reviews_table(spark, out_dir)
+    counted = with_category(items, products).groupBy("order_id", "product_category_name").count()
+    sold = lookup_table(counted, f"{out_dir}/order_categories", "order_id")
     if not table.exists():
-        table.merge(sold.select("product_category_name", F.lit(0).alias("score")).distinct())
+        table.merge(sold.read().select("product_category_name", F.lit(0).alias("score")).distinct())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy("order_id").agg(F.count("*").alias("reviews"))
-        pairs = sold.join(arrived, "order_id")
+        arrived = materialize(batch.groupBy("order_id").agg(F.count("*").alias("reviews")), spark)
+        pairs = sold.read(keys_of=arrived).join(arrived, "order_id")
         table.add(pairs.withColumn("score", F.col("count") * F.col("reviews")), batch_id + 1)
 
     scored = having(reviews, "review_score").select("order_id")

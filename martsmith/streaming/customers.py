@@ -9,7 +9,7 @@ from martsmith.ingest.loads import accepted, rejected
 from martsmith.sinks.folders import append_batch, read_batches
 from martsmith.sources.landing import check_records
 from martsmith.sources.schemas import CUSTOMERS, LANDING_FILES
-from martsmith.streaming.feeds import start_job
+from martsmith.streaming.feeds import first_arrivals, start_job
 from martsmith.workspace import cached
 
 _SCHEMA = StructType(LANDING_FILES.part("file_name").fields + CUSTOMERS.schema.fields)
@@ -27,12 +27,9 @@ def follow_customer_files(
     A file that is sent again under the same name is loaded once. The state holds a digest of
     each file's content, not the content.
     """
-    new_files = (
-        files.where(F.col("source_name") == CUSTOMERS.name)
-        .withColumn("digest", F.sha2("content", 256))
-        .dropDuplicates(["file_name", "digest"])
-        .drop("digest")
-    )
+    exports = files.where(F.col("source_name") == CUSTOMERS.name)
+    digested = exports.withColumn("digest", F.sha2("content", 256))
+    new_files = first_arrivals(digested, "file_name", "digest").drop("digest")
     checked = check_records(new_files, [CUSTOMERS])
 
     def write_batch(records: DataFrame, batch_id: int) -> None:

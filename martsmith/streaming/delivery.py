@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from martsmith.functions.orders import delivery_delay_days, delivery_time_days, is_delete
 from martsmith.incremental.feed import CHANGE_ORDER, unapplied_changes, winning_changes
 from martsmith.operators.frames import having, stack
-from martsmith.operators.joins import matching, skew_join
+from martsmith.operators.joins import skew_join
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import INT, ITEMS, TEXT, schema_of
 from martsmith.streaming.feeds import start_job
+from martsmith.workspace import materialize
 
 _MART = schema_of(
     order_id=TEXT,
@@ -52,14 +53,15 @@ def follow_deliveries(
     mart = live_delivery_table(spark, out_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch, spark)
         new_changes = having(batch, "update_id").select(*changes.columns)
         new_lines = having(batch, "order_item_id").select(*lines.columns)
-        news = unapplied_changes(new_changes, known_orders.log(before=batch_id))
+        news = unapplied_changes(new_changes, known_orders.log(batch_id, keys_of=new_changes))
         known_orders.merge(news, version=batch_id)
         known_lines.merge(new_lines.distinct(), version=batch_id)
 
-        changed_lines = matching(known_lines.log(), new_changes, "order_id")
-        current = winning_changes(matching(known_orders.log(), batch, "order_id"))
+        changed_lines = known_lines.log(keys_of=new_changes)
+        current = winning_changes(known_orders.log(keys_of=batch))
         rows = skew_join(stack(changed_lines, new_lines).distinct(), current, "order_id")
         mart.merge(rows, remove_when=is_delete(), version=batch_id)
 

@@ -12,11 +12,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.sources.schemas import Source
 from martsmith.workspace import scratch_scope
 
+_FOREVER = "3650000d"
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,16 +32,23 @@ def read_inbox(
 ) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere under ``folder``, as a stream.
 
-    A backlog is worked off in batches of ``max_batch_bytes``. That also bounds how many copies
-    of one row the task that drops them can be sent at a time.
+    A backlog is worked off in batches of ``max_batch_bytes``. A file counts however old it is, as
+    after a backfill that keeps modification times; the names of all files seen are kept for that.
     """
     return (
         spark.readStream.schema(source.schema)
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge=_FOREVER)
         .parquet(folder)
     )
 
 
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each key. Copies are dropped per input task before they meet in one, so
+    that a row which makes up much of a batch does not land on a single task."""
+    per_task = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([*keys, "_task"])
+    return per_task.drop("_task").dropDuplicates(list(keys))
+
+
 def start_job(
     stream: DataFrame,
     output_mode: str,
@@ -63,13 +72,9 @@ def start_job(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings it lacks; a query copies them as it starts."""
-    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
-    if context.master.startswith("local"):
-        # Each partition of the state writes files in every batch; 200 would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, defaults[name])
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:

@@ -1,18 +1,24 @@
 """Watching the order change feed: hourly activity, and orders that fail to ship."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.functions.dates import hour_start
 from martsmith.functions.orders import ABANDONED_STATUSES, is_delete, update_status
+from martsmith.operators.frames import having, stack
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import LONG, TEXT, TIME, schema_of
-from martsmith.streaming.feeds import start_job
+from martsmith.streaming.feeds import first_arrivals, start_job
+from martsmith.workspace import materialize
 
 # An order in one of these statuses no longer waits to be shipped.
 RESOLVED_STATUSES = ("shipped", "delivered", *ABANDONED_STATUSES)
 
+_CLOCK = schema_of(name=TEXT, last_change=TIME)
+# The orders that still have time, filed under the hour of their deadline.
+_TIMERS = schema_of(hour=LONG, order_id=TEXT)
+
 
 def hourly_changes_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     schema = schema_of(
@@ -28,7 +34,7 @@ def follow_hourly_changes(
     table = hourly_changes_table(updates.sparkSession, out_dir)
     came_late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR")
     hours = (
-        updates.dropDuplicates(["update_id"])
+        first_arrivals(updates, "update_id")
         .groupBy(hour_start("changed_at").alias("hour_start"), update_status())
         .agg(
             F.count("*").alias("update_count"),
@@ -66,19 +72,42 @@ def follow_unshipped_orders(
         resolved_at.alias("resolved_at"),
         F.max(changed_at).alias("last_change"),
     )
-    schema = progress.withColumn("batch", F.lit(0).cast(LONG)).schema
-    watched = KeyedTable(spark, f"{out_dir}/watched", schema, ["order_id"])
+    watched = KeyedTable(spark, f"{out_dir}/watched", progress.schema, ["order_id"])
+    clock = KeyedTable(spark, f"{out_dir}/clock", _CLOCK, ["name"])
+    timers = KeyedTable(spark, f"{out_dir}/timers", _TIMERS, ["hour", "order_id"])
     alerts = alerts_table(spark, out_dir)
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        watched.merge(changed.withColumn("batch", F.lit(batch_id)), version=batch_id)
-        then = watched.log(before=batch_id).agg(F.max("last_change")).scalar()
-        now = watched.log().agg(F.max("last_change")).scalar()
-        deadline, resolved_at = F.col("deadline"), F.col("resolved_at")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch, spark)
+        approved = having(changed, "deadline")
+        watched.merge(approved, version=batch_id)
+        passed_hours = _advance(clock, changed, batch_id)
+        is_over = F.col("deadline") < clock.log().agg(F.max("last_change")).scalar()
+        waiting = approved.where(~is_over & F.isnull("resolved_at"))
+        timers.merge(waiting.withColumn("hour", _hour_number("deadline")), version=batch_id)
+
         # Deadlines only move back and the clock only forward, so no other alert can change.
-        due = watched.read().where(
-            (deadline < now) & ((F.col("batch") == batch_id) | (deadline >= then))
-        )
-        alerts.merge(due, remove_when=resolved_at <= deadline, version=batch_id)
+        rung = materialize(timers.log(keys_of=passed_hours))
+        due = materialize(watched.read(keys_of=stack(approved, rung)).where(is_over))
+        is_timely = (F.col("resolved_at") <= F.col("deadline")).eqNullSafe(True)
+        withdrawn = alerts.read(before=batch_id, keys_of=due.where(is_timely))
+        news = stack(due.where(~is_timely), withdrawn.select("order_id"))
+        alerts.merge(news, remove_when=F.isnull("deadline"), version=batch_id)
 
     return start_job(progress, "update", write_batch, out_dir, interval)
+
+
+def _advance(clock: KeyedTable, changed: DataFrame, batch_id: int) -> DataFrame:
+    """Move the one-row ``clock`` on to the newest change, and list each ``hour`` that it touched."""
+    times = stack(clock.log(before=batch_id), changed.select("last_change"))
+    newest = times.agg(F.lit("feed").alias("name"), F.max("last_change").alias("last_change"))
+    clock.merge(newest, version=batch_id)
+    then, now = (
+        clock.log(before).agg(F.max(_hour_number("last_change"))).first()[0]
+        for before in (batch_id, None)
+    )
+    return clock.spark.range(*((0, 0) if then is None else (then, now + 1))).toDF("hour")
+
+
+def _hour_number(time: str) -> Column:
+    return F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martsmith.functions.orders import PURCHASED
-from martsmith.marts.sales import SALES_SCHEMA, sales_mart
-from martsmith.operators.joins import matching
+from martsmith.marts.sales import SALES_INPUTS, SALES_SCHEMA, sales_mart
 from martsmith.sinks.folders import append_batch, read_batches
-from martsmith.streaming.feeds import start_job
+from martsmith.sinks.keyed_table import lookup_table
+from martsmith.streaming.feeds import first_arrivals, start_job
 from martsmith.workspace import materialize
 
 
@@ -24,23 +23,23 @@ def follow_sales(
     out_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add each order's mart rows when it first arrives; the other tables are at rest."""
+    """Add each order's mart rows when it first arrives.
+
+    The other tables are at rest. They are stored once by the key that the mart joins them on, and
+    a batch reads only the buckets of its own keys.
+    """
+    lines, catalogue, amounts, accounts = (
+        lookup_table(rows.select(source.columns), f"{out_dir}/{source.name}", source.columns[0])
+        for rows, source in zip((items, products, payments, customers), SALES_INPUTS[1:])
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, orders.sparkSession)
-
-        # One pass over each resting table, and without a shuffle if the batch is small.
-        def of_batch(table: DataFrame, key: str, *columns: str) -> DataFrame:
-            return materialize(matching(table.select(key, *columns), arrived, key))
-
-        rows = sales_mart(
-            arrived,
-            of_batch(items, "order_id", "product_id", "seller_id"),
-            products,
-            of_batch(payments, "order_id", "payment_value"),
-            of_batch(customers, "customer_id", "customer_city", "customer_state"),
+        sold, paid, buyers = (
+            materialize(table.read(keys_of=arrived)) for table in (lines, amounts, accounts)
         )
+        rows = sales_mart(arrived, sold, catalogue.read(keys_of=sold), paid, buyers)
         append_batch(rows, f"{out_dir}/sales", batch_id)
 
-    new_orders = orders.select("order_id", "customer_id", PURCHASED).dropDuplicates(["order_id"])
+    new_orders = first_arrivals(orders.select(SALES_INPUTS[0].columns), "order_id")
     return start_job(new_orders, "append", write_batch, out_dir, interval)

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.functions.orders import PURCHASED
 from martsmith.operators.frames import having, stack
-from martsmith.operators.joins import matching
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import LONG, TEXT, TIME, schema_of
-from martsmith.streaming.feeds import start_job
+from martsmith.streaming.feeds import first_arrivals, start_job
 from martsmith.workspace import materialize
 
 _SCHEMA = schema_of(customer_id=TEXT, first_order_at=TIME, last_order_at=TIME, order_count=LONG)
@@ -54,16 +53,16 @@ def follow_sessions(
 ) -> StreamingQuery:
     """Keep the sessions table current. A late order may extend a session or unite two."""
     table = sessions_table(orders.sparkSession, out_dir)
+    placed = having(orders.select("order_id", "customer_id", PURCHASED), "customer_id", PURCHASED)
     single_orders = (
-        having(orders, "customer_id", PURCHASED)
-        .dropDuplicates(["order_id"])
+        first_arrivals(placed, "order_id")
         .select("customer_id", PURCHASED, PURCHASED, F.lit(1).cast(LONG))
         .toDF(*_SCHEMA.names)
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, orders.sparkSession)
-        stored = matching(table.read(before=batch_id), arrived, "customer_id")
+        stored = table.read(before=batch_id, keys_of=arrived)
         table.merge(unite_sessions(stack(stored, arrived), gap_minutes), version=batch_id)
 
     return start_job(single_orders, "append", write_batch, out_dir, interval)

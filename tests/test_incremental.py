@@ -1,8 +1,10 @@
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from martsmith.incremental import delivery, history, impact, orders, payments, products, sales, sql
+from martsmith.incremental.feed import monthly_batches
 from martsmith.marts.sales import SALES_SOURCES, sales_mart
 from martsmith.sinks.targets import FolderTarget
 from martsmith.sources.schemas import (
@@ -71,13 +73,23 @@ def test_orders_resume_from_where_an_earlier_run_stopped(spark, messy_dir, tmp_p
     assert_matches_sql(resumed, sql.ORDERS_UPSERT, messy_dir)
 
 
-def test_the_delivery_mart_does_not_depend_on_the_batches(spark, messy_dir, tmp_path):
+def test_orders_do_not_depend_on_the_order_of_the_months(spark, messy_dir, tmp_path):
+    stored, feed = read_tables(spark, messy_dir, ORDERS, ORDER_UPDATES)
+    months = list(monthly_batches(feed))
+    assert len(months) > 2
+    for month in reversed(months):
+        current = orders.upsert_orders(stored, month, str(tmp_path))
+    assert_matches_sql(current, sql.ORDERS_UPSERT, messy_dir)
+
+
+@pytest.mark.parametrize("batches_of", [shuffled_batches, monthly_batches])
+def test_the_delivery_mart_does_not_depend_on_the_batches(spark, messy_dir, tmp_path, batches_of):
     placed, items, feed = read_tables(spark, messy_dir, ORDERS, ITEMS, ORDER_UPDATES)
-    columns = delivery.update_delivery_mart(placed, items, feed.limit(0), str(tmp_path)).columns
-    table = delivery.stored_delivery_mart(spark, str(tmp_path))
-    for batch in shuffled_batches(feed):
-        delivery.merge_delivery_changes(table, batch, items)
-    assert_matches_sql(table.read().select(*columns), sql.DELIVERY_MART_INCREMENTAL, messy_dir)
+    if batches_of is shuffled_batches:
+        feed = feed.withColumn("received_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    for batch in reversed(list(batches_of(feed))):
+        mart = delivery.update_delivery_mart(placed, items, batch, str(tmp_path))
+    assert_matches_sql(mart, sql.DELIVERY_MART_INCREMENTAL, messy_dir)
 
 
 def test_payment_counts_survive_repeated_batches_and_a_stop(spark, messy_dir, tmp_path):

@@ -7,7 +7,7 @@ from martsmith.sinks.folders import append_batch, read_batches
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sinks.targets import FolderTarget, WarehouseTarget, target_from_environment
 from martsmith.sources.schemas import LONG, TEXT, schema_of
-from martsmith.workspace import materialize, scratch_scope
+from martsmith.workspace import Steps, frees_scratch, materialize, scratch_scope
 from tests.support import assert_same_rows, settings
 
 SCHEMA = schema_of(key=TEXT, amount=LONG)
@@ -57,6 +57,34 @@ def test_compaction_keeps_the_rows_and_lets_old_folders_expire(table, rows):
     assert expired == ["00000000-full", "00000001-changes", "00000002-changes"]
 
 
+def test_looking_up_one_key_reads_a_small_part_of_a_large_table(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_bytes=10_000)
+    numbers = spark.range(0, 30_000, 1, 1).selectExpr("string(id) AS key", "id AS amount")
+    table.merge(numbers)
+    changes = numbers.where("amount % 5 = 0").withColumn("amount", -F.col("amount"))
+    table.merge(changes, remove_when=F.col("key") == "10")
+    table.merge(rows(("15", 0)))
+
+    def bytes_read(result):
+        return sum(Path(file.removeprefix("file:")).stat().st_size for file in result.inputFiles())
+
+    one = table.read(keys_of=rows(("5", 0)))
+    assert_same_rows(one, [("5", -5)])
+    assert bytes_read(one) < bytes_read(table.read()) / 10
+    some = rows(*((key, 0) for key in ("4", "5", "5", "10", "15", "unknown", None)))
+    assert_same_rows(table.read(keys_of=some), [("4", 4), ("5", -5), ("15", 0)])
+    assert table.read(keys_of=numbers).count() == table.read().count() == 29_999
+    assert table.read(keys_of=rows()).isEmpty()
+
+
+def test_rows_that_fail_to_compute_do_not_cost_the_published_table(spark, rows, tmp_path):
+    target = FolderTarget(str(tmp_path))
+    target.replace("amounts", rows(("a", 1)))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        target.replace("amounts", rows(("a", 0)).withColumn("amount", 1 / F.col("amount")))
+    assert_same_rows(target.read(spark, "amounts"), [("a", 1)])
+
+
 def test_an_appended_batch_replaces_only_itself(spark, rows, tmp_path):
     for batch, amount in [(0, 1), (1, 2), (1, 3)]:
         append_batch(rows(("a", amount)), str(tmp_path), batch)
@@ -74,6 +102,21 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark,
     assert_same_rows(kept, [("a", 1)])
 
 
+def test_iterations_and_operators_keep_only_their_last_table(spark, rows, tmp_path):
+    @frees_scratch
+    def counted_up(amounts):
+        steps = Steps()
+        for _ in range(3):
+            amounts = steps.store(amounts.withColumn("amount", F.col("amount") + 1))
+            assert len(list(tmp_path.iterdir())) == 1
+        return amounts
+
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert_same_rows(counted_up(rows(("a", 1))), [("a", 4)])
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_the_environment_names_a_folder_or_a_warehouse():
     assert target_from_environment({"MARTSMITH_TARGET_PATH": "/marts"}) == FolderTarget("/marts")
     # The password is made up for the test.

@@ -1,5 +1,7 @@
 """Each job gets its rows in several deliveries, and is stopped in the middle of a batch."""
 
+import os
+import time
 import uuid
 from collections.abc import Mapping
 from pathlib import Path
@@ -36,13 +38,14 @@ class Job:
         self.inbox, self.out_dir = folder / "inbox", f"{folder}/out"
         self.data_dir = write_tables(folder / "data", AT_REST)
 
-    def deliver(self, rows: Mapping) -> None:
+    def deliver(self, rows: Mapping, age_days: int = 0) -> None:
         """Let files arrive, and run the job until it has caught up."""
         for source in self.job.arriving:
             (self.inbox / source.name).mkdir(parents=True, exist_ok=True)
             if source in rows:
                 file = self.inbox / source.name / f"{uuid.uuid4().hex}.parquet"
                 pq.write_table(arrow_table(source, rows[source]), file)
+                os.utime(file, (time.time() - age_days * 86_400,) * 2)
         self.job.start(self.spark, str(self.inbox), self.out_dir, self.data_dir).awaitTermination()
 
     def deliver_and_crash(self, rows: Mapping) -> None:
@@ -126,6 +129,14 @@ def test_every_review_row_counts_for_every_item(spark, start):
     assert_same_rows(table.read(), [("toys", 4), ("garden", 0), (None, 1)])
 
 
+def test_a_file_with_an_old_modification_time_is_not_skipped(spark, start):
+    job = start("category_reviews")
+    for age_days in (0, 30, 4000):
+        job.deliver({REVIEWS: [(f"r{age_days}", "o2", 5)]}, age_days)
+    table = business.category_reviews_table(spark, job.out_dir)
+    assert_same_rows(table.read(), [("toys", 0), ("garden", 3), (None, 0)])
+
+
 def test_a_late_change_corrects_its_own_hour(spark, start):
     job = start("hourly_order_changes")
     prompt = change(1, "2024-03-10 02:30", order("o1"), received="2024-03-10 03:30")
