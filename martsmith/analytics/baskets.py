@@ -8,9 +8,10 @@ over all baskets, and none of them lists the pairs of the largest:
   is settled by a count or a look-up; only its smaller baskets are searched for partners.
 * Families are found from whichever side of the order-product graph is cheaper.
 * Centrality passes its weight from products to baskets and back.
+* Neighbours in bulk orders are summed as they are met, per set of bulk orders, and never stored.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.operators.components import component_roots
@@ -134,7 +135,7 @@ def _paths_down(members: DataFrame, corner: str, via: str, beats_middle: Column)
     """The paths ``start`` - ``via`` - ``end`` on which the start is the busiest of the three."""
     starts = members.where(beats_middle).select(via, F.col(corner).alias("start"))
     ends = members.select(via, F.col(corner).alias("end"))
-    return skew_join(starts, ends, via).where(F.col("end") < F.col("start"))
+    return tiled_join(starts, ends, via).where(F.col("end") < F.col("start"))
 
 
 def rank_products(items: DataFrame, damping: float = 0.85, accuracy: float = 1e-3) -> DataFrame:
@@ -179,40 +180,60 @@ def _numbered(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows.withColumn(column, F.monotonically_increasing_id()))
 
 
-def count_neighbours(members: DataFrame, bulk_size: int = 1000) -> DataFrame:
+def count_neighbours(members: DataFrame, bulk_size: int = 64, max_listed: int = 256) -> DataFrame:
     """For each of the ``basket_members``, the other products that it shares a basket with.
 
-    They are the rest of its anchor, then those it meets only in its other bulk baskets, then
-    those it meets only in small ones. Products with the same anchor and bulk baskets have the
-    same profile, and the bulk baskets are searched once for all of them.
+    Products that are in the same baskets of over ``bulk_size`` products have one *profile*, and
+    those baskets are worked through by profile. Only smaller baskets have their pairs listed.
+    Neither ``bulk_size`` nor ``max_listed`` affects the result.
     """
-    partners = members.select("order_id", F.col("product_id").alias("partner"))
-
-    def met_outside_anchor(visits: DataFrame, visitor: list[str]) -> DataFrame:
-        met = tiled_join(visits.select(*visitor, "order_id").distinct(), partners, "order_id")
-        in_anchor = partners.withColumnRenamed("order_id", "anchor_id")
-        return skew_join(met.drop("order_id").distinct(), in_anchor, in_anchor.columns, "left_anti")
-
-    is_bulk, profile = F.col("basket_size") > bulk_size, ["anchor_id", "bulk_digest"]
-    products = materialize(
-        members.groupBy("product_id", F.col("anchor.order_id").alias("anchor_id")).agg(
-            F.zeroifnull(F.bit_xor(F.when(is_bulk, F.xxhash64("order_id")))).alias("bulk_digest"),
-            (F.max("basket_size") - 1).alias("in_anchor"),
-        )
-    )
-    visits = skew_join(members.where(~_in_anchor()), products, "product_id")
-    in_bulk = materialize(met_outside_anchor(visits.where(is_bulk), profile))
-    in_small = met_outside_anchor(visits.where(~is_bulk), ["product_id", *profile])
-    in_small = skew_join(in_small, in_bulk, ["partner", *profile], "left_anti")
-
-    bulk_counts = in_bulk.groupBy(profile).agg(F.count("*").alias("in_bulk"))
-    small_counts = in_small.groupBy("product_id").agg(F.count("*").alias("in_small"))
-    neighbours = F.col("in_anchor") + F.zeroifnull("in_bulk") + F.zeroifnull("in_small")
-    return (
-        skew_join(products, bulk_counts, profile, "left")
-        .join(small_counts, "product_id", "left")
-        .select("product_id", neighbours.alias("neighbours"))
-    )
+    is_bulk = F.col("basket_size") > bulk_size
+    in_bulk = members.where(is_bulk).select("product_id", F.xxhash64("order_id").alias("basket"))
+    profile = F.struct(F.count("*").alias("baskets"), F.bit_xor("basket").alias("digest"))
+    profiles = materialize(in_bulk.groupBy("product_id").agg(profile.alias("profile")))
+    visits = skew_join(in_bulk, profiles, "product_id").groupBy("profile", "basket")
+    visits = materialize(visits.agg(F.count("*").alias("products")))
+    met_in_bulk = skew_join(profiles, _reach_of_profiles(visits, max_listed), "profile")
+
+    small = members.where(~is_bulk).select("order_id", "product_id")
+    small = materialize(skew_join(small, profiles, "product_id", "left"))
+    pairs = small.join(small.toDF("order_id", "partner", "other"), "order_id").drop("order_id")
+    pairs = pairs.distinct().withColumn("ends", F.sort_array(F.array("profile", "other")))
+    # Two profiles share a basket if one of the lesser's baskets is also the greater's.
+    ends = having(pairs, "profile", "other").select("ends").distinct()
+    tried = skew_join(ends.withColumn("profile", F.col("ends")[0]), visits, "profile")
+    tried = tried.select("ends", "basket", F.col("ends")[1].alias("profile"))
+    counted = skew_join(tried, visits, ["basket", "profile"], "left_semi").select("ends").distinct()
+    met_elsewhere = skew_join(pairs, counted, "ends", "left_anti").withColumn("reach", F.lit(1))
+
+    # Every product has met itself once.
+    met = stack(met_in_bulk, met_elsewhere).groupBy("product_id")
+    return met.agg((F.sum("reach") - 1).alias("neighbours"))
+
+
+def _reach_of_profiles(visits: DataFrame, max_listed: int) -> DataFrame:
+    """Per profile, how many products all its baskets hold together.
+
+    Two profiles meet in every basket that they share, but count only in the first. Each visit
+    carries its profile's earlier baskets to tell which that is, so meetings are summed where they
+    are made. A profile of over ``max_listed`` baskets carries none, and has its meetings listed.
+    """
+    is_listed = F.col("profile.baskets") <= max_listed
+    before = Window.partitionBy("profile").orderBy("basket")
+    earlier = F.collect_list("basket").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    listed = materialize(visits.where(is_listed).withColumn("earlier", earlier))
+    unlisted = visits.where(~is_listed)
+
+    def meetings(own: DataFrame, others: DataFrame) -> DataFrame:
+        return tiled_join(own, others.select("basket", F.struct("*").alias("other")), "basket")
+
+    columns = ["profile", F.col("other.profile").alias("other_profile"), "other.products"]
+    met = meetings(listed, listed).where(~F.arrays_overlap("earlier", "other.earlier"))
+    met = met.select(columns)
+    if not unlisted.isEmpty():
+        for own, others in ((unlisted, visits), (listed, unlisted)):
+            met = met.union(meetings(own, others).select(columns).distinct())
+    return met.groupBy("profile").agg(F.sum("products").alias("reach"))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

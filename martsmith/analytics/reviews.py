@@ -13,7 +13,7 @@ from martsmith.functions.text import words
 from martsmith.marts.business import with_category
 from martsmith.marts.orders import scores_per_order
 from martsmith.operators.frames import having
-from martsmith.operators.joins import skew_join
+from martsmith.operators.joins import skew_join, tiled_join
 from martsmith.operators.ranking import top_ranked
 from martsmith.operators.running import max_before, sum_before, with_earlier_events
 from martsmith.sources.schemas import ITEMS, ORDERS, PRODUCTS, REVIEWS
@@ -70,7 +70,7 @@ def ratings_at_purchase(orders: DataFrame, items: DataFrame, reviews: DataFrame)
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("scores"))
     )
     sold = ITEMS.once(having(items, "product_id"), "product_id")
-    events = skew_join(sold.select("order_id", "product_id").distinct(), answers, "order_id")
+    events = tiled_join(sold.select("order_id", "product_id").distinct(), answers, "order_id")
     placed = ORDERS.once(having(orders, PURCHASED), F.col(PURCHASED).alias("at"))
     rated = with_earlier_events(
         skew_join(sold, placed, "order_id"),

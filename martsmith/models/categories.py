@@ -6,24 +6,28 @@ Products are dealt into folds, and each fold is predicted from the others. The m
 counts and sums, so one aggregation trains all folds.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.models.evaluation import report
 from martsmith.operators.frames import having
+from martsmith.operators.joins import skew_join
 from martsmith.sinks.folders import store
 from martsmith.sources.schemas import PRODUCTS
 from martsmith.sources.tables import read_table
 from martsmith.workspace import materialize, output_folder
 
 MEASURES = PRODUCTS.columns[2:]
-# Every task holds the models, at about 100 bytes per category and fold.
-MAX_CATEGORIES = 50_000
 _CATEGORY = "product_category_name"
 
 
-def suggest_categories(products: DataFrame, folds: int = 5) -> DataFrame:
-    """Each product's likeliest category and its probability, by a model that never saw it."""
+def suggest_categories(products: DataFrame, folds: int = 5, block_size: int = 1000) -> DataFrame:
+    """Each product's likeliest category and its probability, by a model that never saw it.
+
+    A model is kept in rows of about ``block_size`` categories, so there may be any number of them.
+    Ties go to the least name. If the other folds hold nothing to learn from, the suggestion is the
+    category of some other product, or failing that the product's own, with a confidence of 0.
+    """
     described = products.select(
         "product_id",
         _CATEGORY,
@@ -36,25 +40,39 @@ def suggest_categories(products: DataFrame, folds: int = 5) -> DataFrame:
         misfits = (F.zeroifnull(offsets[m] ** 2 / F.col(f"{m}_variance")) for m in MEASURES)
         return F.log(category["products"]) - sum(misfits) / 2
 
-    models = F.broadcast(_fit_folds(having(described, _CATEGORY), folds))
-    judged = described.join(models, "fold", "left").withColumn(
-        "fits", F.transform("categories", log_likelihood)
-    )
+    examples = having(described, _CATEGORY)
+    blocks = skew_join(described, _fit_folds(examples, folds, block_size), "fold", "left")
     best = F.col("best_fit")
     odds = F.aggregate("fits", F.lit(0.0), lambda total, fit: total + F.exp(fit - best))
     winner = F.element_at("categories", F.array_position("fits", best).cast("int"))
-    # In a tiny catalogue the other folds may hold nothing to learn from.
-    any_category = products.agg(F.min(_CATEGORY)).scalar()
-    return judged.withColumn("best_fit", F.array_max("fits")).select(
+    by_block = (
+        blocks.withColumn("fits", F.transform("categories", log_likelihood))
+        .withColumn("best_fit", F.array_max("fits"))
+        .select("product_id", _CATEGORY, best, odds.alias("odds"), winner[_CATEGORY].alias("name"))
+    )
+    lead = F.max(best).over(Window.partitionBy("product_id")) - best
+    judged = (
+        by_block.withColumn("lead", lead)
+        .groupBy("product_id", _CATEGORY)
+        .agg(
+            F.min_by("name", F.struct("lead", "name")).alias("name"),
+            F.sum(F.col("odds") * F.exp(-F.col("lead"))).alias("odds"),
+        )
+    )
+
+    example = F.struct("product_id", _CATEGORY)
+    first, last = (examples.agg(pick(example)).scalar() for pick in (F.min, F.max))
+    another = F.when(first["product_id"] != F.col("product_id"), first).otherwise(last)
+    return judged.select(
         "product_id",
         _CATEGORY,
-        F.coalesce(winner[_CATEGORY], any_category).alias("predicted_category"),
-        F.zeroifnull(1 / odds).alias("confidence"),
+        F.coalesce("name", another[_CATEGORY]).alias("predicted_category"),
+        F.zeroifnull(1 / F.col("odds")).alias("confidence"),
     )
 
 
-def _fit_folds(examples: DataFrame, folds: int) -> DataFrame:
-    """One row per fold: the other folds' ``categories``, and each measure's mean and variance."""
+def _fit_folds(examples: DataFrame, folds: int, block_size: int) -> DataFrame:
+    """Per fold, blocks of the other folds' ``categories``, and each measure's mean and variance."""
     other_folds = F.array_remove(F.sequence(F.lit(0).cast("long"), F.lit(folds - 1)), F.col("fold"))
     categories = materialize(
         examples.withColumn("fold", F.explode(other_folds))
@@ -65,8 +83,6 @@ def _fit_folds(examples: DataFrame, folds: int) -> DataFrame:
             *(F.var_samp(m).alias(f"{m}_variance") for m in MEASURES),
         )
     )
-    if categories.count() > folds * MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories: is the column free text?")
 
     def pooled_variance(measure: str) -> Column:
         variance = F.col(f"{measure}_variance")
@@ -74,12 +90,16 @@ def _fit_folds(examples: DataFrame, folds: int) -> DataFrame:
         # One imagined deviation of 1 keeps a measure that never varies from deciding alone.
         return (F.zeroifnull(F.sum(variance * weight)) + 1) / (F.zeroifnull(F.sum(weight)) + 1)
 
-    category = F.struct(_CATEGORY, "products", *MEASURES)
-    return categories.groupBy("fold").agg(
-        F.sort_array(F.collect_list(category)).alias("categories"),
+    shared = categories.groupBy("fold").agg(
+        F.ceil(F.count("*") / block_size).alias("blocks"),
         *(F.avg(m).alias(f"{m}_mean") for m in MEASURES),
         *(pooled_variance(m).alias(f"{m}_variance") for m in MEASURES),
     )
+    own = categories.select("fold", F.struct(_CATEGORY, "products", *MEASURES).alias("category"))
+    block = F.pmod(F.xxhash64(F.col("category")[_CATEGORY]), "blocks").alias("block")
+    # One row per fold.
+    blocks = own.join(F.broadcast(shared), "fold").groupBy(*shared.columns, block)
+    return materialize(blocks.agg(F.sort_array(F.collect_list("category")).alias("categories")))
 
 
 def product_category_prediction(

@@ -8,12 +8,17 @@ import pytest
 from martsmith.analytics import baskets, sql
 from martsmith.sources.schemas import ITEMS
 from martsmith.sources.tables import read_table
+from martsmith.workspace import materialize
 from tests.support import assert_matches_sql, assert_same_rows, fetch, query_cases, write_tables
 
 SQL_CASES = [
     (baskets.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
     (baskets.copurchase_groups, sql.COPURCHASE_GROUPS),
 ]
+NEIGHBOURS = """
+SELECT a.product_id, count(DISTINCT b.product_id) - 1 AS neighbours
+FROM order_items a JOIN order_items b USING (order_id) GROUP BY ALL
+"""
 
 
 def shop_with(folder, contents) -> str:
@@ -79,14 +84,24 @@ def test_centrality_with_overlapping_bulk_orders(spark, bulk_dir):
     assert_is_page_rank(baskets.product_centrality(spark, bulk_dir), bulk_dir)
 
 
-@pytest.mark.parametrize("bulk_size", [2, 100])
-def test_neighbours_do_not_depend_on_what_counts_as_bulk(spark, bulk_dir, bulk_size):
+@pytest.mark.parametrize("limits", [(2, 256), (2, 2), (100, 1), (1000, 256)])
+def test_neighbours_do_not_depend_on_what_counts_as_bulk(spark, bulk_dir, limits):
     members = baskets.basket_members(read_table(spark, bulk_dir, ITEMS))
-    all_pairs = """
-        SELECT a.product_id, count(DISTINCT b.product_id) - 1 AS neighbours
-        FROM order_items a JOIN order_items b USING (order_id) GROUP BY ALL
-    """
-    assert_matches_sql(baskets.count_neighbours(members, bulk_size), all_pairs, bulk_dir)
+    assert_matches_sql(baskets.count_neighbours(members, *limits), NEIGHBOURS, bulk_dir)
+
+
+def test_randomly_overlapping_bulk_orders_store_no_pairs(spark, tmp_path, monkeypatch):
+    dice, stored = random.Random(5), []
+    folder = shop_with(tmp_path, [dice.sample(range(800), 400) for _ in range(16)])
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(baskets, "materialize", recording)
+    members = baskets.basket_members(read_table(spark, folder, ITEMS))
+    assert_matches_sql(baskets.count_neighbours(members), NEIGHBOURS, folder)
+    assert max(table.count() for table in stored) <= 16 * 400
 
 
 def test_two_huge_orders_are_handled_without_listing_their_billion_pairs(spark, tmp_path):

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from martsmith.models.categories import product_category_prediction
+from martsmith.models.categories import product_category_prediction, suggest_categories
 from martsmith.models.delivery import delivery_days_prediction, late_delivery_prediction
 from martsmith.models.demand import category_demand_forecast
 from martsmith.models.recommendations import buyer_product_recommendations
@@ -162,6 +162,17 @@ def test_a_product_never_teaches_the_model_that_judges_it(spark, tmp_path):
     assert suggested.where("predicted_category != product_category_name").count() == 8
 
 
+def test_suggestions_do_not_depend_on_how_the_categories_are_cut_into_blocks(spark):
+    products = spark.read.parquet(f"{data_dir('sf0.01')}/products.parquet")
+    assert_same_rows(suggest_categories(products, block_size=4), suggest_categories(products))
+
+
+def test_without_other_folds_a_product_gets_the_category_of_another(spark, tmp_path):
+    folder = write_tables(tmp_path, {PRODUCTS: [("p1", "toys"), ("p2", "garden")]})
+    suggested = suggest_categories(spark.read.parquet(f"{folder}/products.parquet"), folds=1)
+    assert_same_rows(suggested, [("p1", "toys", "garden", 0.0), ("p2", "garden", "toys", 0.0)])
+
+
 def test_the_only_categorised_product_gets_a_guess_without_confidence(spark, tmp_path):
     folder = write_tables(tmp_path, {PRODUCTS: [("p1", "toys")]})
     assert_same_rows(product_category_prediction(spark, folder), [("p1", "toys", "toys", 0.0)])
