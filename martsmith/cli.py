@@ -1,4 +1,4 @@
-"""The command line: ``python -m martsmith publish | report | stream | list``."""
+"""The command line: ``python -m martsmith publish | audit | report | stream | list``."""
 
 import argparse
 import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from martsmith.plans.jobs import JOBS, publish_marts
 from martsmith.plans.reports import REPORTS, TOPICS
 from martsmith.plans.streams import STREAMS
-from martsmith.plans.warehouse import SOURCE_VARIABLE
+from martsmith.plans.warehouse import SOURCE_VARIABLE, publish_and_audit
 from martsmith.session import build_session
 from martsmith.sinks.targets import FolderTarget, Target, target_from_environment
 from martsmith.sources.csv_files import CsvFolder
@@ -74,10 +74,15 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     report.add_argument("--data", required=True, help="folder of <table>.parquet tables")
     report.add_argument("--target", help=target_help)
     report.add_argument("--out-dir", help="folder for the job's own tables, state or model")
+    report.add_argument("--file", help="the export that csv_large_file_load reads")
     report.add_argument(
         "--cutoff", type=datetime.date.fromisoformat, help="a model learns from before this day"
     )
 
+    audit = commands.add_parser("audit", help="publish the marts, read them back and compare")
+    audit.set_defaults(run=_audit)
+    audit.add_argument("--data", required=True, help="folder of <table>.parquet tables")
+
     stream = commands.add_parser("stream", help="start or resume a streaming job")
     stream.set_defaults(run=_stream)
     stream.add_argument("name", choices=STREAMS, metavar="NAME")
@@ -118,7 +123,7 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report, target = REPORTS[arguments.name], _target(arguments)
-    options = {"out_dir": arguments.out_dir, "cutoff": arguments.cutoff}
+    options = {"out_dir": arguments.out_dir, "cutoff": arguments.cutoff, "file": arguments.file}
     given = {name: value for name, value in options.items() if value}
     if surplus := given.keys() - inspect.signature(report).parameters.keys():
         raise ValueError(f"{arguments.name} takes no {' or '.join(sorted(surplus))}")
@@ -127,6 +132,10 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     log.info("replaced %s in %s", arguments.name, target)
 
 
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    publish_and_audit(spark, arguments.data).show(100, truncate=False)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = STREAMS[arguments.name]
     query = job.start(spark, arguments.inbox, arguments.out_dir, arguments.data, arguments.interval)

@@ -146,3 +146,54 @@ SELECT order_id, order_item_id, product_id, seller_id,
     )::INTEGER)::BIGINT AS revenue_cents
 FROM divided
 """
+
+SALES_FACTS = """
+WITH customer_keys AS (
+    SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS key
+    FROM (SELECT DISTINCT customer_id FROM shop_customers)
+),
+product_keys AS (SELECT product_id, row_number() OVER (ORDER BY product_id) AS key FROM products),
+seller_keys AS (SELECT seller_id, row_number() OVER (ORDER BY seller_id) AS key FROM sellers)
+SELECT DISTINCT order_id, order_item_id,
+    coalesce(strftime(order_purchase_timestamp, '%Y%m%d')::INTEGER, 0) AS date_key,
+    coalesce(c.key, 0) AS customer_key, coalesce(p.key, 0) AS product_key,
+    coalesce(s.key, 0) AS seller_key, price, freight_value
+FROM order_items JOIN shop_orders USING (order_id)
+LEFT JOIN customer_keys c USING (customer_id)
+LEFT JOIN product_keys p USING (product_id)
+LEFT JOIN seller_keys s USING (seller_id)
+"""
+
+_MART_COLUMNS = {
+    "statewisecustomer": (STATEWISE_TOTAL, "customer_state total_customers"),
+    "statewisepayment": (STATEWISE_PAYMENTS, "customer_state payment_type"),
+    "categorywisereviewscore": (CATEGORY_REVIEWS, "product_category_name score"),
+    "delivery": (
+        DELIVERY_TABLE,
+        "order_id customer_id product_id seller_id delivery_time_days delivery_delay_days",
+    ),
+    "sales": (
+        SALES_TABLE,
+        "customer_id sales_id seller_id product_category date revenue city state",
+    ),
+}
+_CONTROL_VALUES = {
+    "total_customers": "total_customers",
+    "score": "score",
+    "delivery_time_days": "delivery_time_days",
+    "delivery_delay_days": "delivery_delay_days",
+    "date": "date - DATE '1970-01-01'",
+    "revenue": "round(revenue * 100)::BIGINT",
+}
+
+MART_CONTROL_TOTALS = " UNION ALL ".join(
+    f"""
+    SELECT '{mart}' AS mart, '{column}' AS column_name, count(*) AS row_count,
+        count(*) - count({column}) AS null_count,
+        coalesce(sum({_CONTROL_VALUES.get(column, f"length({column})")}), 0)::BIGINT
+            AS control_total
+    FROM ({statement})
+    """
+    for mart, (statement, columns) in _MART_COLUMNS.items()
+    for column in columns.split()
+)

@@ -22,11 +22,12 @@ from martsmith.incremental.orders import orders_upsert
 from martsmith.incremental.payments import payment_usage_incremental
 from martsmith.incremental.products import products_upsert_from_files
 from martsmith.incremental.sales import sales_mart_month_refresh
-from martsmith.ingest import inspection, loads
+from martsmith.ingest import inspection, large_export, loads
 from martsmith.ingest.delivery import delivery_job_from_files
-from martsmith.marts import business, delivery, orders, sales
+from martsmith.marts import business, delivery, orders, sales, star
 from martsmith.models import categories, demand, recommendations, segments, sentiment
 from martsmith.models.delivery import delivery_days_prediction, late_delivery_prediction
+from martsmith.plans.warehouse import warehouse_readback_audit
 from martsmith.quality import audits, cleanup, reconciliation, validation
 
 TOPICS = {
@@ -43,7 +44,9 @@ TOPICS = {
         sales.sales_join,
         sales.sales_category,
         sales.sales_item_detail,
+        sales.sales_revenue_stage,
         sales.sales_table,
+        star.sales_star_schema,
         orders.order_summary,
         orders.sales_allocated_revenue,
     ),
@@ -51,6 +54,7 @@ TOPICS = {
         loads.csv_sources_load,
         loads.csv_orders_load,
         loads.csv_reviews_load,
+        large_export.csv_large_file_load,
         inspection.csv_schema_inference,
         inspection.csv_header_drift,
         inspection.strict_date_parsing,
@@ -66,6 +70,7 @@ TOPICS = {
         validation.price_outliers,
         reconciliation.payment_reconciliation,
         reconciliation.sales_fanout_audit,
+        warehouse_readback_audit,
         cleanup.latest_review_per_order,
         cleanup.city_name_cleanup,
         cleanup.category_name_cleanup,

@@ -1,4 +1,4 @@
-"""The scheduled refresh, configured by the environment alone."""
+"""The scheduled refresh, configured by the environment alone, and the proof that it arrived."""
 
 import os
 from collections.abc import Mapping
@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.frames import stack
 from martsmith.plans.jobs import JOBS, marts_of, publish_marts
+from martsmith.quality.readback import audit_copy
+from martsmith.sinks.rehearsal import rehearsal_settings
 from martsmith.sinks.targets import Target, target_from_environment
+from martsmith.sources.tables import read_tables
+from martsmith.workspace import materialize, output_folder, scratch_scope
 
 SOURCE_VARIABLE = "MARTSMITH_SOURCE_PATH"
 
@@ -31,3 +35,28 @@ def published_row_counts(spark: SparkSession, target: Target) -> DataFrame:
         )
 
     return stack(*(count(mart.table) for mart in marts_of(JOBS)))
+
+
+def publish_and_audit(
+    spark: SparkSession, data_dir: str, environ: Mapping[str, str] = os.environ
+) -> DataFrame:
+    """Replace all five marts in the configured target from the raw tables, and read them back.
+
+    Returns the control totals of every ``mart`` and column as read back. Raises ``CopyDiffers``,
+    with the mart's name, if the target returns other rows than it was given.
+    """
+    target, totals = target_from_environment(environ), []
+    for mart in marts_of(JOBS):
+        with scratch_scope(spark):
+            built = materialize(mart.build(*read_tables(spark, data_dir, *mart.sources)))
+            target.replace(mart.table, built)
+            totals.append(audit_copy(mart.table, built, target.read(spark, mart.table)))
+    return stack(*totals)
+
+
+def warehouse_readback_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the marts through the rehearsal connector, and prove that they come back whole."""
+    settings = rehearsal_settings(spark, output_folder(spark, out_dir))
+    return publish_and_audit(spark, data_dir, settings)

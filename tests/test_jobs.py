@@ -10,9 +10,12 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 
 from martsmith.marts import sql
 from martsmith.plans.jobs import publish_marts, run_business_job, run_delivery_job, run_sales_job
-from martsmith.plans.warehouse import refresh_warehouse
-from martsmith.sinks.targets import FolderTarget, WarehouseTarget
+from martsmith.plans.warehouse import refresh_warehouse, warehouse_readback_audit
+from martsmith.quality.readback import CopyDiffers, audit_copy
+from martsmith.sinks.rehearsal import rehearsal_settings
+from martsmith.sinks.targets import FolderTarget, WarehouseTarget, target_from_environment
 from martsmith.sources.csv_files import CsvFolder
+from martsmith.sources.csv_records import MalformedCsv
 from tests.support import assert_matches_sql, assert_same_rows, data_dir, export_csv, fetch
 
 MARTS = {
@@ -87,6 +90,15 @@ def test_a_missing_source_leaves_the_published_table_alone(spark, stale_target,
     assert stale_target.read(spark, "delivery").count() == 3
 
 
+def test_an_impossible_date_leaves_the_published_table_alone(spark, sources, stale_target, tmp_path):
+    # The broken export is made up for the test.
+    (tmp_path / "orders.csv").write_text("order_id,order_purchase_timestamp\no1,2024-02-30\n")
+    folder = CsvFolder(sources, {"shop_orders": f"{tmp_path}/orders.csv"})
+    with pytest.raises(MalformedCsv, match="order_purchase_timestamp is no timestamp_ntz"):
+        run_delivery_job(spark, folder, stale_target)
+    assert stale_target.read(spark, "delivery").count() == 3
+
+
 def test_an_unknown_job_is_refused(spark, sources, tmp_path):
     with pytest.raises(ValueError, match="unknown jobs"):
         publish_marts(spark, sources, FolderTarget(str(tmp_path)), ["sails"])
@@ -105,6 +117,30 @@ def test_the_scheduled_refresh_needs_only_the_environment(spark, messy_dir, sour
     assert_same_rows(refresh_warehouse(spark, environ), sizes)
 
 
+def test_the_refresh_replaces_and_reads_through_a_connector(spark, messy_dir, sources, tmp_path):
+    environ = rehearsal_settings(spark, str(tmp_path)) | {"MARTSMITH_SOURCE_PATH": sources}
+    target = target_from_environment(environ)
+    assert isinstance(target, WarehouseTarget)
+    target.replace("sales", spark.range(0, 3, 1, 1).toDF("stale"))
+    sizes = [(table, len(fetch(messy_dir, statement))) for table, statement in MARTS.items()]
+    assert_same_rows(refresh_warehouse(spark, environ), sizes)
+
+
+def test_control_totals_of_the_rows_read_back_equal_their_sql(check_everywhere):
+    check_everywhere(warehouse_readback_audit, sql.MART_CONTROL_TOTALS)
+
+
+@pytest.mark.parametrize(
+    "returned",
+    [[("ab", 1)], [("ab", 1), (None, 2), (None, 2)], [("ab", 1), ("", 2)], [("ab", 2), (None, 1)]],
+    ids=["lost", "doubled", "null_as_empty_text", "same_totals"],
+)
+def test_a_difference_fails_the_audit_and_names_the_mart(spark, returned):
+    built = spark.createDataFrame([("ab", 1), (None, 2)], "name string, total int")
+    with pytest.raises(CopyDiffers, match="some_mart came back changed"):
+        audit_copy("some_mart", built, spark.createDataFrame(returned, "NAME string, TOTAL long"))
+
+
 def test_a_connector_is_told_to_overwrite_the_table_and_no_option_is_logged(
     spark, messy_dir, sources, tmp_path, caplog
 ):
