@@ -6,10 +6,8 @@ What a lost or speculative attempt leaves behind is in no manifest and is never
 """
 
 import uuid
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +18,20 @@ from martsmith.workers import shuffle_partitions
 def new_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """An unused name in ``folder``, and the file of that name, open for writing."""
     name = f"{uuid.uuid4().hex}{suffix}"
-    file_system, location = _locate(folder)
+    file_system, location = storage.locate_without_jvm(folder)
     file_system.create_dir(location)
     return name, file_system.open_output_stream(f"{location}/{name}", None, buffer_size=1 << 20)
 
 
 def open_stream(path: str) -> pa.NativeFile:
     """Read a file from start to end, decompressed if its name says so."""
-    file_system, location = _locate(path)
+    file_system, location = storage.locate_without_jvm(path)
     return file_system.open_input_stream(location)
 
 
 def open_file(path: str) -> pa.NativeFile:
     """Read a file at any offset."""
-    file_system, location = _locate(path)
+    file_system, location = storage.locate_without_jvm(path)
     return file_system.open_input_file(location)
 
 
@@ -52,11 +50,3 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def spread(files: DataFrame) -> DataFrame:
     """Deal rows that each stand for a whole file over the tasks."""
     return files.repartitionByRange(shuffle_partitions(files.sparkSession), "path")
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop leaves paths unescaped and has scheme names of its own."""
-    scheme, _, rest = path.partition(":/")
-    if not rest:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, '/:@')}")
