@@ -197,8 +197,9 @@ def count_neighbours(members: DataFrame, bulk_size: int = 64, max_listed: int =
 
     small = members.where(~is_bulk).select("order_id", "product_id")
     small = materialize(skew_join(small, profiles, "product_id", "left"))
-    pairs = small.join(small.toDF("order_id", "partner", "other"), "order_id").drop("order_id")
-    pairs = pairs.distinct().withColumn("ends", F.sort_array(F.array("profile", "other")))
+    partners = small.withColumnsRenamed({"product_id": "partner", "profile": "other"})
+    pairs = small.join(partners, "order_id").drop("order_id").distinct()
+    pairs = pairs.withColumn("ends", F.sort_array(F.array("profile", "other")))
     # Two profiles share a basket if one of the lesser's baskets is also the greater's.
     ends = having(pairs, "profile", "other").select("ends").distinct()
     tried = skew_join(ends.withColumn("profile", F.col("ends")[0]), visits, "profile")

@@ -31,6 +31,8 @@ def rehearsal_settings(spark: SparkSession, folder: str) -> dict[str, str]:
     """Register the connector, and return the environment variables that publish through it."""
     ship_package(spark)
     spark.dataSource.register(RehearsalWarehouse)
+    # Spark looks a Python connector up in the calling thread's session, which may have none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     url = storage.qualified(spark, folder)
     return {FORMAT_VARIABLE: RehearsalWarehouse.name(), f"{OPTION_PREFIX}URL": url}
 

@@ -53,6 +53,7 @@ def map_groups(
     """
     ship_package(rows.sparkSession)
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    # Spark reads the function's signature, and would misread that of a partial.
     return dealt.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
