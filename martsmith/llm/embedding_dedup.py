@@ -2,9 +2,12 @@
 
 After Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files"
 (2008). A vector is described by its nearest pivots, in order, and is posted to the inverted lists
-of the first few. Two vectors on one list are candidates if their descriptions share enough pivots,
-and candidates are verified by their cosine. Equal vectors are indexed once, long lists are cut
-into tiles, and a tile returns counts and a spanning forest instead of its pairs.
+of the first few. Two vectors are candidates if they share two lists and enough pivots in all, and
+candidates are verified by their cosine.
+
+Equal vectors are indexed once. A long list is divided by the second pivot that its candidates must
+share, what is still long is cut into tiles, and a tile returns counts and a spanning forest
+instead of its pairs.
 """
 
 import math
@@ -25,6 +28,8 @@ from martsmith.operators.joins import skew_join
 from martsmith.workers import map_batches, map_groups
 from martsmith.workspace import frees_scratch, materialize
 
+_LIST = ["pivot", "scope"]
+_UNDIVIDED = -1
 _DESCRIBED_ROWS = 256
 _DESCRIBED = "vec_id long, scope long, copies long, embedding array<{}>, pivots array<int>"
 
@@ -34,13 +39,13 @@ class PivotIndex:
     """The pivots are a sample of ``4 * sqrt(vectors)`` vectors, and at most ``max_pivots``.
 
     A vector is described by its ``described`` nearest pivots and posted under the first
-    ``posted``. A candidate pair shares a list, and ``min_shared`` pivots of their descriptions.
+    ``posted``. A candidate pair shares two of those, and ``min_shared`` of all.
     One task compares two blocks of about ``block_rows`` vectors, which does not affect the result.
     """
 
     max_pivots: int = 8192
     described: int = 24
-    posted: int = 8
+    posted: int = 11
     min_shared: int = 5
     block_rows: int = 512
 
@@ -105,19 +110,39 @@ def _search(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFram
     plain = vectors.select("vec_id", "scope", "copies", "embedding")
     described = materialize(map_batches(plain, describe, _DESCRIBED.format(component_type)))
 
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted)))
-    lists = postings.groupBy("pivot", "scope").count().where(F.col("count") > 1)
+    postings = _postings(described, index)
+    sizes = postings.groupBy(*_LIST, "second").count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / index.block_rows)
-    dealt = skew_join(postings, lists, ["pivot", "scope"])
+    dealt = skew_join(postings, sizes, [*_LIST, "second"]).join(described.drop("scope"), "vec_id")
     tiles = into_tiles(dealt.withColumn("block", block_of("vec_id", blocks)), blocks)
     return map_groups(
         tiles.drop("count"),
-        ["scope", "pivot", "low", "high"],
+        [*_LIST, "second", "low", "high"],
         partial(_verify_tile, threshold=threshold, index=index),
         "vec_id long, other_id long, links long",
     )
 
 
+def _postings(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """Each ``vec_id`` on its lists. On a divided list it stands once for every greater pivot,
+    ``second``, that it is posted under. A list is divided where that ships fewer vectors than
+    tiling it whole; a cluster of near copies would only stand in full in every part."""
+    posted = F.slice("pivots", 1, index.posted)
+    greater = F.filter(posted, lambda other: other > F.col("pivot"))
+    postings = described.select("vec_id", "scope", "pivots", F.explode(posted).alias("pivot"))
+
+    shipped = F.col("count") * F.ceil(F.col("count") / index.block_rows)
+    long_lists = postings.groupBy(_LIST).count().where(F.col("count") > index.block_rows)
+    long_lists = materialize(long_lists.select(*_LIST, shipped.alias("whole")))
+    parts = skew_join(postings, long_lists, _LIST).withColumn("second", F.explode(greater))
+    costs = parts.groupBy(*_LIST, "whole", "second").count().groupBy(*_LIST, "whole")
+    divided = materialize(costs.agg(F.sum(shipped).alias("in_parts")).where("in_parts < whole"))
+
+    seconds = F.when(F.isnotnull("in_parts"), greater).otherwise(F.lit([_UNDIVIDED]))
+    marked = skew_join(postings, divided, _LIST, "left")
+    return marked.select("vec_id", *_LIST, F.explode(seconds).alias("second"))
+
+
 def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
     """Sampled vectors that lie at least twice the angle of a link apart.
 
@@ -164,14 +189,18 @@ def _describe(
 def _verify_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     tile = tile.sort_by("vec_id")
     ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "copies", "block"))
-    pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
+    pivot, second, low, high = (tile[key][0].as_py() for key in ("pivot", "second", "low", "high"))
     lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     described = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     posted = described[:, : index.posted]
 
-    # A pair that shares several lists is counted on that of their least pivot only.
-    candidates = _shared(described, lows, highs) >= min(index.min_shared, described.shape[1])
+    pivots = described.shape[1]
+    candidates = _shared(described, lows, highs) >= min(index.min_shared, pivots)
+    candidates &= _shared(posted, lows, highs) >= min(2, pivots)
+    # A pair meets on several lists, and counts only under the least pivots that it shares.
     candidates &= _shared(posted, lows, highs, below=pivot) == 0
+    if second != _UNDIVIDED:
+        candidates &= _shared(posted, lows, highs, below=second) == 1
     if low == high:
         candidates = np.triu(candidates, 1)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)

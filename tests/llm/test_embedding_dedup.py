@@ -56,6 +56,17 @@ def test_a_dense_cluster_copies_and_a_chain_across_many_tiles(spark):
     assert rows_of(found) == by_comparing_all(vectors, labels)
 
 
+def test_dividing_long_lists_changes_no_link(spark):
+    chance = np.random.default_rng(3)
+    bases = unit(chance.normal(size=(300, 32)))
+    rows = embeddings(spark, np.vstack([bases, turned(chance, bases, 0.94)]), np.zeros(600, int))
+    whole, divided = (
+        rows_of(embedding_groups(rows, THRESHOLD, PivotIndex(posted=3, block_rows=block_rows)))
+        for block_rows in (600, 8)
+    )
+    assert divided == whole and sum(row[1] for row in whole) > 300
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2
