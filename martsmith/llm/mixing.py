@@ -22,7 +22,7 @@ _COPIES = "decimal(18,12)"
 
 def word_count(text: str) -> Column:
     """The number of runs between ASCII white space; null has none."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
+    return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+"))).cast("long")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -12,6 +12,7 @@ all of it, and the dictionaries are trained only on the terms that the two class
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -36,8 +37,8 @@ _CODE_BYTES = 16
 _PADDING = bytes(64)
 _DICTIONARY_BYTES = 1 << 17
 _MIN_TRAINING_SAMPLES = 16
-_MIN_SURPRISE = 6.0
 _MIN_CREDIT = 0.25
+_SAMPLED_TRIPLES = 16
 _FOLDS = 5
 _GAIN_THRESHOLDS = (2, 5, 8, 16, 32)
 _RIDGE = 0.3
@@ -111,12 +112,14 @@ def fit_toxicity_model(examples: Sequence[Example]) -> ToxicityModel:
     if toxic.all() or not toxic.any():
         return ToxicityModel(_PADDING, _PADDING, _GAIN_THRESHOLDS[0], (-np.inf, 0.0, 0.0))
     texts = list(_terms([example.text for example in examples]))
+    novel = _novel(texts, toxic)
+    texts, toxic = list(compress(texts, novel)), toxic[novel]
+    weights = np.array([example.weight for example in examples])[novel]
     vocabularies = [np.unique_counts(terms).values for terms in texts]
 
     fold_of = np.arange(len(texts)) % _FOLDS
     gauges = [_Gauge(*_train_both(vocabularies, toxic, fold_of != fold)) for fold in range(_FOLDS)]
     gains = [gauges[fold].gains(terms) for fold, terms in zip(fold_of, texts)]
-    weights = np.array([example.weight for example in examples])
     _, curve, threshold = min(
         (*_fit_curve(_features(gains, least), toxic, weights), least) for least in _GAIN_THRESHOLDS
     )
@@ -131,6 +134,21 @@ def _terms(texts: Sequence[str]) -> Iterator[np.ndarray]:
         yield from np.split(terms, 2 * words.offsets[1:-1])
 
 
+def _novel(texts: list[np.ndarray], toxic: np.ndarray) -> list[bool]:
+    """Which texts are no near copy of an earlier one of their class, by a sample of word triples.
+
+    Copies would make all their words look telling, and would leak from fold to fold.
+    """
+    seen: tuple[set[int], set[int]] = set(), set()
+    novel = []
+    for terms, is_toxic in zip(texts, toxic.tolist()):
+        words = terms[1::2]
+        triples = np.sort(words[:-2] + 3 * words[1:-1] + 5 * words[2:])[:_SAMPLED_TRIPLES].tolist()
+        novel.append(2 * len(seen[is_toxic].intersection(triples)) <= len(triples))
+        seen[is_toxic].update(triples)
+    return novel
+
+
 def _spell(terms: np.ndarray) -> bytes:
     return np.column_stack([terms, ~terms]).tobytes()
 
@@ -163,9 +181,9 @@ def _telling_parts(
 ) -> list[np.ndarray]:
     """Reduce each of a class's texts to the terms that set the class apart.
 
-    A term must be too frequent in the class for chance. Each text then shares one credit among
-    such terms, so that near copies of one text don't make all its words look telling, and a term
-    must earn more credit the more often the other class uses it.
+    A term must be too frequent in the class for chance, by a likelihood ratio whose bar rises with
+    the number of terms tried. Each text then shares one credit among such terms, and a term must
+    earn more credit the more often the other class uses it.
     """
     if not len(own.uses) or not len(other.uses):
         return []
@@ -174,7 +192,7 @@ def _telling_parts(
     expected, seen = len(own.uses) / (len(own.uses) + len(other.uses)), here / (here + there)
     surprise = here * np.log(seen / expected)
     surprise += there * np.log(np.maximum(1 - seen, 1e-12) / (1 - expected))
-    frequent = (seen > expected) & (surprise >= _MIN_SURPRISE)
+    frequent = (seen > expected) & (2 * surprise >= np.log(len(terms)))
     terms, there = terms[frequent], there[frequent]
 
     places = [_places(terms, text) for text in texts]
