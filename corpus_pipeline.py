@@ -8,6 +8,8 @@ otherwise carried along once. Repeated rows leave the second stage as one. Furth
 through, but for ``shard`` and ``slot``, which the last stage sets. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.llm.corpus import read_corpus_table
@@ -15,9 +17,10 @@ from martsmith.llm.decontamination import drop_contaminated
 from martsmith.llm.mixing import apply_mix
 from martsmith.llm.near_dedup import Similarity, drop_near_duplicates
 from martsmith.llm.queries import SHARDS, mix_plan, toxicity_model
-from martsmith.llm.sharding import assign_shards, even_layout
+from martsmith.llm.sharding import assign_shards, even_layout, write_shards
 from martsmith.llm.toxicity import CUTOFF, toxicity_score
-from martsmith.workspace import Steps
+from martsmith.session import build_session
+from martsmith.workspace import Steps, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of <table>.parquet tables")
+    parser.add_argument("--out", required=True, help="new folder for the shards")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark, scratch_scope(spark):
+        write_shards(run(spark, arguments.data), arguments.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -47,7 +47,7 @@ class _Level(NamedTuple):
 
 
 class Reader:
-    """The values of a code that starts at ``offset`` of whatever ``read_at(size, offset)`` reads."""
+    """The values of a code at ``offset`` of whatever ``read_at(size, offset)`` reads."""
 
     def __init__(self, read_at: Callable[[int, int], bytes], offset: int = 0) -> None:
         self._read_at = read_at

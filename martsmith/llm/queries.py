@@ -66,7 +66,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's matches as ``kind:start:end``, with counts and a digest of the base rules'."""
+    """Each document's matches as ``kind:start:end``, and counts and a digest of the basic ones."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     rank = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind"))
     span = F.struct("start", rank, F.concat_ws(":", "kind", "start", "end").alias("text"))
@@ -75,16 +75,11 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         wanted = F.when(F.col("kind").isin([rule.kind for rule in rules]), span)
         return F.array_join(F.sort_array(F.collect_list(wanted))["text"], ",")
 
+    counts = (F.count_if(F.col("kind") == rule.kind).alias(f"n_{rule.kind}") for rule in BASE_RULES)
     ids = having(docs, "doc_id").select("doc_id").distinct()
-    return (
-        ids.join(find_secrets(docs), "doc_id", "left")
-        .groupBy("doc_id")
-        .agg(
-            *(F.count_if(F.col("kind") == rule.kind).alias(f"n_{rule.kind}") for rule in BASE_RULES),
-            F.sha2(listed(BASE_RULES), 256).alias("base_sha256"),
-            listed(RULES).alias("spans"),
-        )
-    )
+    found = ids.join(find_secrets(docs), "doc_id", "left").groupBy("doc_id")
+    digest = F.sha2(listed(BASE_RULES), 256).alias("base_sha256")
+    return found.agg(*counts, digest, listed(RULES).alias("spans"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

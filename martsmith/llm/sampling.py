@@ -33,12 +33,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> l
 
     ``labels`` has ``doc_id`` and ``label``. Texts are drawn by their own hash, so the sample
     depends on no id, order or partitioning, and a text with many copies counts once for each of
-    its labels. Empty and null texts, and null labels, teach nothing and are not drawn.
+    its labels. Empty and null texts, and null labels, teach nothing and are not drawn. Nor is a
+    text of over a tenth of the bound, which would crowd out the others.
     """
     texts = docs.select("doc_id", utf8("text").alias("text")).select(
         "*", F.xxhash64("text").alias("draw"), F.length("text").alias("size")
     )
-    texts = texts.where(F.col("size").between(1, bound.text_bytes))
+    texts = texts.where(F.col("size").between(1, bound.text_bytes // 10))
     known = having(labels.select("doc_id", "label"), "label").distinct()
     with scratch_scope(docs.sparkSession):
         labelled = skew_join(texts.drop("text"), known, "doc_id")
@@ -56,7 +57,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> l
 
 
 def _choose(labelled: DataFrame, bound: SampleBound) -> DataFrame:
-    """At most ``bound.texts`` rows. Labels that exceed their allowance are thinned by ``weight``."""
+    """At most ``bound.texts`` rows. Labels over their allowance are thinned by ``weight``."""
     totals = labelled.groupBy("label").agg(
         F.greatest(F.count("*") / bound.texts, F.sum("size") / bound.text_bytes).alias("load")
     )

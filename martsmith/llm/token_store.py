@@ -38,7 +38,7 @@ class _Run(NamedTuple):
 
 
 class TokenFile:
-    """One open file of a store. ``tokens[place]`` is any one id, without decoding its neighbours."""
+    """One open file of a store. ``tokens[place]`` reads any one id, and decodes no other."""
 
     def __init__(self, file: pa.NativeFile) -> None:
         head = file.read_at(16, 0)

@@ -16,8 +16,8 @@ _PIECE_BYTES = 1 << 14
 def build_trigram_postings(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """The distinct ``(trigram, doc_id)`` of the lower-cased texts, or those of ``only`` some.
 
-    A trigram is three bytes of UTF-8, so a word in any script can be looked up. Store a full
-    index to try new patterns without reading all texts again.
+    A trigram is stored as the hash of its three bytes. Store a full index to try new patterns
+    without running them on all texts.
     """
     texts = docs.select("doc_id", F.lower("text").cast("binary").alias("bytes"))
     pieces = texts.select("*", _places("bytes", _PIECE_BYTES)).select(

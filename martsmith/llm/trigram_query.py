@@ -18,7 +18,7 @@ _MAX_STRINGS = 64
 _MAX_UNROLLED = 3
 # What Java, which runs the pattern, reads otherwise than Python, which parses it here: nested and
 # intersected classes, vertical space, octal escapes and the flag for comments.
-_DIALECT = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\[|&&|\\[v0]|\(\?[a-zA-Z-]*x")
+_DIALECT = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\[|&&|\\(?:[v0]|\d{3})|\(\?[a-zA-Z-]*x")
 
 
 def required_trigrams(pattern: str) -> list[Choice]:

@@ -12,7 +12,8 @@ ITEMS = "item_id long, text string"
 
 
 def words(text: str | None) -> tuple[str, ...]:
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER)))
+    lowered = (text or "").translate(ASCII_LOWER)
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
 
 def by_scanning(texts: dict, items: list[tuple], width: int = 10) -> dict:
@@ -53,7 +54,7 @@ def test_dense_overlapping_and_odd_matches_equal_a_scan(spark):
     items += [(None, "x"), (14, "The end.")]
     report = contamination(untidy(documents(spark, texts)), table(spark, ITEMS, items), 4).collect()
     actual = {
-        row.doc_id: (row.n_words, {at for span in row.spans for at in range(*span)}, {*row.item_ids})
+        row.doc_id: (row.n_words, {n for span in row.spans for n in range(*span)}, {*row.item_ids})
         for row in report
     }
     assert len(report) == len(texts) and actual == by_scanning(dict(enumerate(texts)), items, 4)

@@ -9,7 +9,11 @@ from tests.llm.support import ODD_TEXTS, documents, stored_rows, table, untidy
 from tests.support import data_dir
 
 # Made-up languages; the second is written in two scripts.
-SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["zel", "bro", "dvy"], "bb2": ["жа", "бро", "ли"]}
+SYLLABLES = {
+    "aa": ["ka", "to", "mi", "ru"],
+    "bb": ["zel", "bro", "dvy"],
+    "bb2": ["жа", "бро", "ли"],
+}
 
 
 def speak(chance: random.Random, language: str, words: int) -> str:

@@ -33,7 +33,8 @@ def assert_follows(plan: list, rows: list[tuple], weights: dict, budget=1.5, max
         sizes[source] += words[doc_id]
     for source, target in reshared(sizes, weights, budget, max_epochs).items():
         own = [row for row in plan if row.source == source]
-        assert all(r.target == pytest.approx(target) and r.source_size == sizes[source] for r in own)
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in own)
         rate = target / max(sizes[source], 1)
         assert all(abs(row.copies - rate) < 1 for row in own)
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 1
@@ -51,7 +52,7 @@ def test_sample_corpus_meets_its_targets_however_it_is_partitioned(spark):
 
 
 def test_sources_take_weights_by_code_point_with_null_last(spark):
-    names = ["B", "a", "￿", "😀", None]
+    names = ["B", "a", "\uffff", "😀", None]
     docs = table(spark, DOCS, [(n, "", name) for n, name in enumerate(names * 2)])
     assert dict(cyclic_weights(docs, [5, 2, 1]).collect()) == dict(zip(names, [5, 2, 1, 5, 2]))
 

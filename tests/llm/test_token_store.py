@@ -19,7 +19,7 @@ from tests.support import data_dir, rows_of
 TEXTS = [
     *ODD_TEXTS,
     "It's ΟΔΟΣ 'S a<|endoftext|>b <|startoftext|>",
-    "e ́ é  x\x1cy\x85z",
+    "e \u0301 e\u0301\u00a0\u2003x\x1cy\x85z",
     "long words " * 30_000,
     *(f"document number {n}" for n in range(40)),
 ]
@@ -74,7 +74,7 @@ def test_sample_corpus_equals_the_tokenizer(spark):
     assert rows_of(stored_tokens(spark, data_dir("sf0.01"))) == expected
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize("name, by_word", [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_round_trip_through_many_files(spark, tmp_path, name, by_word):
     folder, ids = f"{tmp_path}/token store", encoded(TEXTS, name)
     encoding = Encoding.from_file(tokenizer_path(name), 1, by_word)

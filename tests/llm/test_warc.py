@@ -75,7 +75,8 @@ def test_links_in_any_direction_across_files_with_orphans_and_repeats(spark, tmp
     one += record("request", "b2", "b1") + record("request", "c2", "c1") * 2
     other = record("response", "a2", "a1") + record("metadata", "a4", "a1", "a2")
     other += record("response", "b1", block="body") + record("metadata", "c3", "c1")
-    other += record("revisit", "d1", more="WARC-Refers-To: <b1>\r\n") + record("revisit", "e1", "e1")
+    other += record("revisit", "d1", more="WARC-Refers-To: <b1>\r\n")
+    other += record("revisit", "e1", "e1")
     records = records_in(spark, tmp_path, {"1.warc": one, "2.warc.gz": gzip.compress(other)})
     parts = (f"{part}.record_id" for part in ("requests", "responses", "metadata"))
     captures = assemble_captures(records).select("capture_id", *parts, "responses.payload")
