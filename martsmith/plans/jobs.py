@@ -25,7 +25,7 @@ from martsmith.sources.schemas import (
     REVIEWS,
     Source,
 )
-from martsmith.workspace import scratch_scope, side_by_side
+from martsmith.workspace import materialize, scratch_scope, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,9 @@ def publish_marts(
 ) -> list[str]:
     """Run any or all of the jobs, and return the names of the tables that were replaced.
 
-    Every source is parsed once, and checked before a table that depends on it is touched.
+    Every source is parsed once and the marts are built side by side, each in full before its
+    table is touched.
+
     Each table is replaced on its own, so a failure, which is logged and raised, can leave new
     tables beside stale ones. Running again always mends that. With a ``journal``, a folder that
     belongs to this one refresh, the second run skips the tables that the first one finished.
@@ -100,8 +102,9 @@ def publish_marts(
 
     with scratch_scope(spark), side_by_side(spark) as start:
         tables = {source.name: start(read, source) for source in _needed_by(marts)}
-        for mart in marts:
-            _publish(mart, tables, target)
+        builds = [start(_build, mart, tables) for mart in marts]
+        for mart, build in zip(marts, builds):
+            _publish(mart, build, target)
             if journal:
                 storage.touch(spark, _marker(journal, mart))
     return [mart.table for mart in marts]
@@ -134,11 +137,16 @@ def _needed_by(marts: Iterable[Mart]) -> list[Source]:
     return [source.only(*columns[source.name]) for source in MART_SOURCES if source.name in columns]
 
 
-def _publish(mart: Mart, tables: Mapping[str, Future[DataFrame]], target: Target) -> None:
+def _build(mart: Mart, tables: Mapping[str, Future[DataFrame]]) -> DataFrame:
+    inputs = [tables[source.name].result() for source in mart.sources]
+    log.info("building %s", mart.table)
+    return materialize(mart.build(*inputs))
+
+
+def _publish(mart: Mart, build: Future[DataFrame], target: Target) -> None:
     started = time.monotonic()
     try:
-        log.info("building %s", mart.table)
-        rows = mart.build(*(tables[source.name].result() for source in mart.sources))
+        rows = build.result()
         log.info("replacing %s in %s", mart.table, target)
         target.replace(mart.table, rows)
     except Exception:

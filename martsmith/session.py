@@ -13,6 +13,10 @@ SQL_DEFAULTS = {
 STARTUP_SETTINGS = {
     # Beyond 2000 partitions a shuffle reports only mean block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Noting the Python call site of every column takes longer than planning the queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a stream's batch has more distinct stages than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Scheduled jobs serve no web page; turn on Spark's event log to look into a run.
     "spark.ui.enabled": "false",
 }

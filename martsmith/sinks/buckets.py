@@ -1,4 +1,4 @@
-"""Parquet folders that are divided by the hash of a key, into as many buckets as their size needs."""
+"""Parquet folders divided by the hash of a key, into as many buckets as their size needs."""
 
 import math
 from urllib.parse import unquote

@@ -11,7 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.workspace import materialize, scratch_scope
+from martsmith.workspace import materialize_once, scratch_scope
 
 PATH_VARIABLE = "MARTSMITH_TARGET_PATH"
 FORMAT_VARIABLE = "MARTSMITH_TARGET_FORMAT"
@@ -65,7 +65,7 @@ class WarehouseTarget:
 
 def _overwrite(rows: DataFrame, data_format: str, options: Mapping[str, str]) -> None:
     with scratch_scope(rows.sparkSession):
-        materialize(rows).write.format(data_format).options(**options).save(mode="overwrite")
+        materialize_once(rows).write.format(data_format).options(**options).save(mode="overwrite")
 
 
 def target_from_environment(environ: Mapping[str, str] = os.environ) -> Target:

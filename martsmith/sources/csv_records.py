@@ -42,7 +42,7 @@ def numbered(lines: DataFrame) -> DataFrame:
 
 
 def block_lines(blocks: DataFrame, name: str) -> DataFrame:
-    """The numbered lines of a file ``name`` that is all ``content`` in the order of ``block_id``."""
+    """The numbered lines of a file ``name`` that is all ``content`` by rising ``block_id``."""
     line_ends = F.regexp_count("content", F.lit(r"\n"))
     placed = with_running(
         blocks.select("block_id", "content", line_ends.alias("line_ends")),

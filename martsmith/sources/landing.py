@@ -73,7 +73,7 @@ def text_under(name: Column) -> Column:
 
 
 def check_records(files: DataFrame, sources: Sequence[Source], id_columns: int = 1) -> DataFrame:
-    """The records after the header of all exports of ``sources``, as ``check_fields`` gives them."""
+    """``check_fields`` for the records after the header of all exports of ``sources``."""
     exports = files.where(F.col("source_name").isin([source.name for source in sources]))
     return check_fields(split_records(exports).where("position > 0"), sources, id_columns)
 

@@ -98,7 +98,7 @@ def follow_unshipped_orders(
 
 
 def _advance(clock: KeyedTable, changed: DataFrame, batch_id: int) -> DataFrame:
-    """Move the one-row ``clock`` on to the newest change, and list each ``hour`` that it touched."""
+    """Move the one-row ``clock`` on to the newest change, and list each ``hour`` it touched."""
     times = stack(clock.log(before=batch_id), changed.select("last_change"))
     newest = times.agg(F.lit("feed").alias("name"), F.max("last_change").alias("last_change"))
     clock.merge(newest, version=batch_id)

@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Concatenate, ParamSpec
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.util import inheritable_thread_target
@@ -15,7 +16,8 @@ from pyspark.util import inheritable_thread_target
 from martsmith import storage
 
 _Options = ParamSpec("_Options")
-_scope: ContextVar[list[str]] = ContextVar("scratch_tables")
+_scope: ContextVar[list[str]] = ContextVar("scratch_paths")
+_scratch_tables: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,6 +56,11 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return _store(rows, spark, new_folder(spark, "scratch"), _scope.get([]))
 
 
+def materialize_once(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """``materialize``, unless ``rows`` is itself a scratch table."""
+    return rows if rows in _scratch_tables else materialize(rows, session)
+
+
 def observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on ``rows`` compute these aggregates in passing."""
     seen = Observation()
@@ -103,7 +110,8 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     with ThreadPoolExecutor() as pool:
 
         def start(function: Callable, *args) -> Future:
-            return pool.submit(copy_context().run, inheritable_thread_target(spark)(function), *args)
+            with_settings = inheritable_thread_target(spark)(function)
+            return pool.submit(copy_context().run, with_settings, *args)
 
         yield start
 
@@ -126,7 +134,9 @@ def frees_scratch(
 def _store(rows: DataFrame, spark: SparkSession, path: str, scope: list[str]) -> DataFrame:
     rows.write.mode("errorifexists").parquet(path)
     scope.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables.add(stored)
+    return stored
 
 
 def _remove(spark: SparkSession, own_table: str) -> None:

@@ -85,7 +85,7 @@ def test_bad_values_and_mixed_headers_fail_instead_of_passing_as_data(tmp_path,
     ],
 )
 def test_a_broken_record_fails_even_in_a_column_that_is_not_read(tmp_path, read, record, fault):
-    text = f"customer_id,customer_city,customer_state\nc1,Natal,RN\n{GAP}{record}\n{GAP}c3,Belem,PA\n"
+    text = f"customer_id,customer_city,customer_state\nc1,Natal,RN\n{GAP}{record}\n{GAP}c3,Rio,RJ\n"
     (tmp_path / "export.csv").write_text(text)
     with pytest.raises(MalformedCsv, match=fault):
         read(tmp_path, CUSTOMERS.only("customer_id", "customer_state"))

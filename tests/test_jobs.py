@@ -90,7 +90,7 @@ def test_a_missing_source_leaves_the_published_table_alone(spark, stale_target,
     assert stale_target.read(spark, "delivery").count() == 3
 
 
-def test_an_impossible_date_leaves_the_published_table_alone(spark, sources, stale_target, tmp_path):
+def test_a_bad_date_leaves_the_published_table_alone(spark, sources, stale_target, tmp_path):
     # The broken export is made up for the test.
     (tmp_path / "orders.csv").write_text("order_id,order_purchase_timestamp\no1,2024-02-30\n")
     folder = CsvFolder(sources, {"shop_orders": f"{tmp_path}/orders.csv"})

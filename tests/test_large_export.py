@@ -48,7 +48,7 @@ def cut(text: str, blocks: int, dice: random.Random) -> list[tuple[int, str]]:
 @pytest.mark.parametrize("from_file", [False, True])
 def test_the_sample_export_equals_the_standard_reader(spark, tmp_path, from_file):
     folder, file = data_dir("sf0.01"), tmp_path / "export.csv"
-    ((text,),) = fetch(folder, "SELECT string_agg(content, '' ORDER BY block_id) FROM review_export")
+    text = "".join(content for _, content in sorted(fetch(folder, "FROM review_export")))
     file.write_bytes(text.encode())
     sound, count = by_the_standard_reader(text)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
