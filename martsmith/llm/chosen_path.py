@@ -85,25 +85,31 @@ def candidate_links(sketched: DataFrame, forest: Forest) -> DataFrame:
     has documents, never its pairs. A node that is still large at the greatest depth is passed on
     whole, so nothing is capped.
     """
-    roots = F.explode(F.sequence(F.lit(1), F.lit(forest.trees)))
-    growing = sketched.select("doc_id", "sketch", roots.alias("node"))
-    links = []
-    for passes_left in reversed(range(_PASSES)):
+    roots = F.sequence(F.lit(1).cast("long"), F.lit(forest.trees))
+    growing = sketched.select("doc_id", "sketch", roots.alias("nodes"))
+    leaves = []
+    for _ in range(_PASSES):
         paths = _descend(growing, forest)
-        members = materialize(
-            sparse_join(paths, materialize(_shared_nodes(paths, forest)), "node")
+        shared = sparse_join(paths, materialize(_shared_nodes(paths, forest)), "node")
+        is_leaf = F.col("is_leaf")
+        reached = shared.groupBy("doc_id").agg(
+            F.collect_list(F.when(is_leaf, F.col("node"))).alias("leaves"),
+            F.collect_list(F.when(~is_leaf, F.col("node"))).alias("nodes"),
+            F.collect_set(F.when(~is_leaf, F.col("leader"))).alias("leaders"),
         )
-        with_sketches = members.join(sketched.select("doc_id", "sketch"), "doc_id")
-        links.append(_compare_leaves(with_sketches.where("is_leaf"), forest))
-        crowded = members.where("NOT is_leaf")
-        if not passes_left or crowded.isEmpty():
+        # Most documents are alone in all their nodes by now; their sketches are not shuffled.
+        placed = materialize(sparse_join(growing.drop("nodes"), materialize(reached), "doc_id"))
+        leaves.append(placed.select("doc_id", "sketch", F.explode("leaves").alias("node")))
+        growing = placed.where(F.size("nodes") > 0).select(*growing.columns)
+        if growing.isEmpty():
             break
-        growing = with_sketches.where("NOT is_leaf")
-    return stack(*links, crowded.select("doc_id", F.col("leader").alias("other_id"))).distinct()
+    crowds = placed.select("doc_id", F.explode("leaders").alias("other_id"))
+    return stack(_compare_leaves(stack(*leaves), forest), crowds)
 
 
 def _descend(rows: DataFrame, forest: Forest) -> DataFrame:
-    """``doc_id`` and ``node`` of all paths some levels further down."""
+    """``doc_id`` and ``node`` of all paths some levels below each document's ``nodes``."""
+    rows = rows.select("doc_id", "sketch", F.explode("nodes").alias("node"))
     for _ in range(_LEVELS_PER_PASS):
         forks = F.xxhash64("node") / 2.0**64 + 0.5 < forest.second_branch
         branch = F.explode(F.when(forks, F.lit([0, 1])).otherwise(F.lit([0])))
