@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.llm.arrays import least_reachable, places_within, portions
+from martsmith.llm.arrays import least_reachable, places_within, portions, scramble
 from martsmith.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE
 from martsmith.operators.frames import stack
 from martsmith.operators.sieve import sparse_join
@@ -78,12 +78,12 @@ class Forest:
 
 
 @frees_scratch
-def candidate_links(sketched: DataFrame, forest: Forest) -> DataFrame:
-    """Links ``(doc_id, other_id)`` that connect all candidate pairs, directly or through others.
+def candidate_groups(sketched: DataFrame, forest: Forest) -> DataFrame:
+    """Overlapping groups that hold all candidate pairs, as rows of ``doc_id`` and group ``leader``.
 
-    ``sketched`` is a stored table of ``doc_id`` and ``sketch``. A node gives fewer links than it
-    has documents, never its pairs. A node that is still large at the greatest depth is passed on
-    whole, so nothing is capped.
+    ``sketched`` is a stored table of ``doc_id`` and ``sketch``. The documents of a leaf that
+    similar sketches connect are one ``cluster``. A node that is still large at the greatest depth
+    is a *crowd*, whose ``cluster`` is null; it is passed on whole, so nothing is capped.
     """
     roots = F.sequence(F.lit(1).cast("long"), F.lit(forest.trees))
     growing = sketched.select("doc_id", "sketch", roots.alias("nodes"))
@@ -103,7 +103,7 @@ def candidate_links(sketched: DataFrame, forest: Forest) -> DataFrame:
         growing = placed.where(F.size("nodes") > 0).select(*growing.columns)
         if growing.isEmpty():
             break
-    crowds = placed.select("doc_id", F.explode("leaders").alias("other_id"))
+    crowds = placed.select("doc_id", F.explode("leaders").alias("leader"))
     return stack(_compare_leaves(stack(*leaves), forest), crowds)
 
 
@@ -136,9 +136,10 @@ def _shared_nodes(paths: DataFrame, forest: Forest) -> DataFrame:
 
 def _compare_leaves(members: DataFrame, forest: Forest) -> DataFrame:
     leaves = members.repartition("node").groupBy("node")
-    gathered = leaves.agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
+    by_id = F.sort_array(F.collect_list(F.struct("doc_id", "sketch")))
+    gathered = leaves.agg(by_id.alias("members"))
     compare = partial(_similar_sketches, least_agreement=forest.least_agreement)
-    return map_batches(gathered.select("members"), compare, "doc_id long, other_id long")
+    return map_batches(gathered, compare, "doc_id long, leader long, cluster long").distinct()
 
 
 def _similar_sketches(
@@ -149,14 +150,17 @@ def _similar_sketches(
         sizes = batch["members"].value_lengths().to_numpy()
         for portion in portions(sizes, _COMPARED_ROWS):
             doc_ids, packed = batch["members"][portion].flatten().flatten()
-            ids, first_rows, doc_of = np.unique(doc_ids.to_numpy(), True, True)
-            tokens = np.frombuffer(b"".join(packed.take(first_rows).to_pylist()), TOKEN_TYPE)
-            tokens = tokens.reshape(len(ids), SKETCH_TOKENS)
+            ids = doc_ids.to_numpy()
+            tokens = np.frombuffer(b"".join(packed.to_pylist()), TOKEN_TYPE).reshape(len(ids), -1)
             places, pairs = places_within(sizes[portion]), []
             for gap in range(1, places.max() + 1):
                 later = np.flatnonzero(places >= gap)
-                pair = np.array([doc_of[later - gap], doc_of[later]])
-                agreement = np.count_nonzero(tokens[pair[0]] == tokens[pair[1]], axis=1)
-                pairs.append(pair[:, agreement >= least_agreement])
-            roots = ids[least_reachable(len(ids), *np.hstack(pairs))]
-            yield pa.record_batch({"doc_id": ids[roots != ids], "other_id": roots[roots != ids]})
+                agreement = np.count_nonzero(tokens[later] == tokens[later - gap], axis=1)
+                later = later[agreement >= least_agreement]
+                pairs.append([later - gap, later])
+            roots = least_reachable(len(ids), *np.hstack(pairs))
+            # A cluster is named by its members, so that those of different trees can be united.
+            names = np.zeros(len(ids), np.int64)
+            np.bitwise_xor.at(names, roots, scramble(ids).view(np.int64))
+            found = pa.record_batch({"doc_id": ids, "leader": ids[roots], "cluster": names[roots]})
+            yield found.filter(pa.array(np.bincount(roots)[roots] > 1))

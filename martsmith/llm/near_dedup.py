@@ -18,20 +18,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from martsmith.llm.arrays import least_reachable, portions
-from martsmith.llm.chosen_path import Forest, candidate_links
+from martsmith.llm.chosen_path import Forest, candidate_groups
 from martsmith.llm.corpus import one_row_per_id, utf8
 from martsmith.llm.shingles import overlaps, shingle_sets, sketches
 from martsmith.llm.tiles import block_of, into_tiles
 from martsmith.operators.components import component_roots
 from martsmith.operators.frames import stack
-from martsmith.operators.joins import skew_join
+from martsmith.operators.joins import matching, skew_join
 from martsmith.operators.sieve import sparse_join
 from martsmith.workers import map_batches, map_groups
 from martsmith.workspace import frees_scratch, materialize
 
 _SKETCHED_BYTES = 1 << 19
 _SKETCHED = "doc_id long, n_shingles long, digest binary, sketch binary"
-_CONFIRMED = "doc_id long, other_id long, in_core boolean"
+_CONFIRMED = "family long, doc_id long, other_id long, in_core boolean"
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,15 @@ class Similarity(Forest):
     """Texts are linked if their sets of ``shingle_words``-word shingles reach ``threshold``.
 
     One task confirms two blocks at a time, each of about ``block_docs`` texts or
-    ``block_shingles`` shingles, whichever is less. The block size does not affect the result.
+    ``block_shingles`` shingles, whichever is less. A family of over ``family_blocks`` blocks is
+    confirmed group by group. No candidate is lost at any of these sizes.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     block_docs: int = 768
     block_shingles: int = 1 << 20
+    family_blocks: int = 16
 
 
 @frees_scratch
@@ -64,8 +66,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     distinct = sketched.where("n_shingles > 0").groupBy("digest", "n_shingles", "sketch")
     distinct = materialize(distinct.agg(F.min("doc_id").alias("doc_id")))
 
-    families = component_roots(candidate_links(distinct, similarity))
-    groups = component_roots(_confirmed_links(families, distinct, texts, similarity))
+    members = _families(candidate_groups(distinct, similarity), distinct, similarity)
+    members = materialize(sparse_join(texts, members, "doc_id"))
+    groups = component_roots(_confirmed_links(members, similarity))
     labelled = distinct.join(groups, distinct["doc_id"] == groups["node"], "left").select(
         "digest", F.coalesce("root", "doc_id").alias("root")
     )
@@ -100,20 +103,42 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             )
 
 
-def _confirmed_links(
-    families: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _families(candidates: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id`` and ``n_shingles`` of each member, its ``family``, and the family's ``blocks``.
+
+    Groups that overlap are one family, so that a text is fetched once. But loosely related texts
+    can chain into a huge family in which few pairs are candidates. Such a family is taken apart
+    again, into its crowds and the clusters that lie in no single crowd.
+    """
+
+    def connected(groups: DataFrame) -> DataFrame:
+        roots = component_roots(groups.select("doc_id", "leader"))
+        return roots.union(roots.select("root", "root").distinct()).toDF("doc_id", "family")
+
+    def sized(members: DataFrame) -> DataFrame:
+        members = members.join(distinct.select("doc_id", "n_shingles"), "doc_id")
+        sizes = members.groupBy("family").agg(_blocks(F.lit(True), similarity).alias("blocks"))
+        return materialize(skew_join(members, sizes, "family"))
+
+    members, is_huge = sized(connected(candidates)), F.col("blocks") > similarity.family_blocks
+    if members.where(is_huge).isEmpty():
+        return members
+    parts = matching(candidates, members.where(is_huge), "doc_id")
+    crowds = connected(parts.where(F.isnull("cluster")))
+    clusters = parts.where(F.isnotnull("cluster")).join(crowds, "doc_id", "left")
+    home = F.coalesce("family", "doc_id")
+    spans = clusters.groupBy("cluster").agg((F.min(home) < F.max(home)).alias("is_mixed"))
+    mixed = matching(clusters, spans.where("is_mixed"), "cluster").select("doc_id", "cluster")
+    return stack(members.where(~is_huge), sized(crowds.union(mixed)))
+
+
+def _confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """A spanning forest of all true links within each family.
 
     Every block of a family is first compared within itself and with block 0. That settles the
     families of one block, and ties most members of a large family into one *core*. Two members of
     the core need no further link, so only the others are then compared with all blocks.
     """
-    members = families.union(families.select("root", "root").distinct()).toDF("doc_id", "family")
-    members = members.join(distinct.select("doc_id", "n_shingles"), "doc_id")
-    sizes = members.groupBy("family").agg(_blocks(F.lit(True), similarity).alias("blocks"))
-    members = materialize(skew_join(members, sizes, "family"))
-    members = materialize(sparse_join(texts, members, "doc_id"))
 
     def compare(tiles: DataFrame) -> DataFrame:
         tiles = tiles.select("family", "low", "high", "block", "doc_id", "text")
@@ -125,14 +150,14 @@ def _confirmed_links(
     links = materialize(compare(into_tiles(dealt, partners)))
     large = members.where("blocks > 1")
     if not large.isEmpty():
-        core = links.where("in_core").select("doc_id", "in_core").distinct()
+        core = links.where("in_core").select("family", "doc_id", "in_core").distinct()
         links = stack(links, compare(_outsider_tiles(large, core, similarity)))
     return links.select("doc_id", "other_id")
 
 
 def _outsider_tiles(members: DataFrame, core: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles that pair the members outside the ``core`` with each other and with the core."""
-    marked = members.join(core, "doc_id", "left")
+    marked = members.join(core, ["doc_id", "family"], "left")
     is_outside, outer, inner = F.isnull("in_core"), F.col("outer"), F.col("inner")
     sizes = marked.groupBy("family").agg(
         _blocks(is_outside, similarity).alias("outer"),
@@ -170,4 +195,6 @@ def _confirm_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     within = in_first[left] & in_first[right]
     seed = np.bincount(least_reachable(len(ids), left[within], right[within]), in_first).argmax()
     in_core = (roots == roots[seed]) & in_first.any()
-    return pa.table({"doc_id": ids, "other_id": ids[roots], "in_core": in_core})
+    return pa.table(
+        {"family": tile["family"], "doc_id": ids, "other_id": ids[roots], "in_core": in_core}
+    )

@@ -53,7 +53,8 @@ def test_pairs_on_and_just_under_the_threshold_and_odd_rows(spark):
     assert [row[3] for row in found[:4]] == [True, False, True, True]
 
 
-def test_a_loose_swarm_a_chain_and_a_shared_passage_in_small_nodes_and_blocks(spark):
+@pytest.mark.parametrize("family_blocks", [99, 1], ids=["whole", "taken_apart"])
+def test_a_loose_swarm_a_chain_and_a_shared_passage_in_small_blocks(spark, family_blocks):
     chance = random.Random(2)
     base, passage, chain = prose(chance, 120), prose(chance, 70), [prose(chance, 120)]
     for _ in range(40):
@@ -63,7 +64,8 @@ def test_a_loose_swarm_a_chain_and_a_shared_passage_in_small_nodes_and_blocks(sp
     sharing = [passage + prose(chance, chance.randrange(5, 60)) for _ in range(80)]
     texts = list(map(" ".join, swarm + offshoots + chain + sharing + swarm[:1] * 50))
     chance.shuffle(texts)
-    found = near_duplicate_groups(documents(spark, texts), Similarity(leaf_size=6, block_docs=16))
+    similarity = Similarity(leaf_size=6, block_docs=16, family_blocks=family_blocks)
+    found = near_duplicate_groups(documents(spark, texts), similarity)
     expected = by_comparing_all(dict(enumerate(texts)), 80)
     assert rows_of(found) == expected
     assert max(Counter(row[2] for row in expected).values()) > 50
