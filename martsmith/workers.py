@@ -45,7 +45,10 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
     """``applyInArrow`` for a ``function`` that uses this package; groups must be of bounded size.
 
