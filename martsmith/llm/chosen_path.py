@@ -1,10 +1,13 @@
 """The candidates of a set similarity join, by chosen paths.
 
 After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). Each node
-of a tree selects, by its own hash, ``1 / threshold`` positions of the MinHash sketch on average,
-and its documents branch by their token at each. Two documents at the threshold therefore expect to
-share one child of every node they share, while less similar ones soon part. A node that has become
-small is compared exhaustively, and independent trees are grown until the target recall is met.
+of a tree selects a position of the MinHash sketch by its own hash, and its documents branch by
+their token there: similar documents tend to stay together, and others soon part. Every few levels
+the nodes are counted. A small one is compared exhaustively. A large one roots several subtrees, as
+many as make up for the pairs at the threshold that part in each.
+
+Enough independent trees are grown that such a pair shares three nodes at every depth. A document
+in fewer large nodes than that, as by one common passage, therefore need not follow them.
 """
 
 import math
@@ -26,7 +29,8 @@ from martsmith.workers import map_batches
 from martsmith.workspace import frees_scratch, materialize
 
 _LEVELS_PER_PASS = 4
-_PASSES = 3
+_PASSES = 2
+_MIN_SHARED_NODES = 3
 # The share of the allowed misses that the comparison of sketches may use up.
 _SKETCH_MISSES = 0.01
 _COMPARED_ROWS = 1 << 13
@@ -49,20 +53,16 @@ class Forest:
             raise ValueError("expected a threshold from 0.5 to 1 and a recall between 0 and 1")
 
     @property
-    def second_branch(self) -> float:
-        """The chance that a node selects two positions rather than one."""
-        return 1 / self.threshold - 1
+    def subtrees(self) -> int:
+        return max(2, math.ceil(self.threshold**-_LEVELS_PER_PASS))
 
     @property
     def trees(self) -> int:
-        """All trees read the same sketches, so misses are averaged over how well those agree."""
-        agreement = np.arange(SKETCH_TOKENS + 1) / SKETCH_TOKENS
-        together = np.ones_like(agreement)
-        for _ in range(_PASSES * _LEVELS_PER_PASS):
-            by_one = agreement * together
-            together = 1 - (1 - by_one) * (1 - self.second_branch * by_one)
-        odds, allowed = self._agreement_odds(), (1 - self.recall) * (1 - _SKETCH_MISSES)
-        return next(trees for trees in count(1) if odds @ (1 - together) ** trees <= allowed)
+        def misses(trees: int) -> float:
+            return sum(self._too_few([trees] + [self.subtrees] * n) for n in range(_PASSES))
+
+        allowed = (1 - self.recall) * (1 - _SKETCH_MISSES)
+        return next(trees for trees in count(_MIN_SHARED_NODES) if misses(trees) <= allowed)
 
     @property
     def least_agreement(self) -> int:
@@ -70,6 +70,19 @@ class Forest:
         allowed = (1 - self.recall) * _SKETCH_MISSES
         return int(self._agreement_odds().cumsum().searchsorted(allowed))
 
+    def _too_few(self, repeats: list[int]) -> float:
+        """The chance that a pair at the threshold shares no, one or two nodes after some passes.
+
+        All trees read the same sketches, so this is averaged over how well those happen to agree.
+        """
+        stays = (np.arange(SKETCH_TOKENS + 1) / SKETCH_TOKENS) ** _LEVELS_PER_PASS
+        none, one, two = 0, 1, 0
+        for n in reversed(repeats):
+            none, one, two = 1 - stays * (1 - none), stays * one, stays * two
+            two = n * two * none ** (n - 1) + math.comb(n, 2) * one**2 * none ** (n - 2)
+            none, one = none**n, n * one * none ** (n - 1)
+        return self._agreement_odds() @ (none + one + two)
+
     def _agreement_odds(self) -> np.ndarray:
         """The chance that a pair at the threshold has 0, 1, 2, ... equal tokens."""
         equal = np.arange(SKETCH_TOKENS + 1)
@@ -85,11 +98,10 @@ def candidate_groups(sketched: DataFrame, forest: Forest) -> DataFrame:
     similar sketches connect are one ``cluster``. A node that is still large at the greatest depth
     is a *crowd*, whose ``cluster`` is null; it is passed on whole, so nothing is capped.
     """
-    roots = F.sequence(F.lit(1).cast("long"), F.lit(forest.trees))
-    growing = sketched.select("doc_id", "sketch", roots.alias("nodes"))
+    growing = sketched.select("doc_id", "sketch", F.array(F.lit(0).cast("long")).alias("nodes"))
     leaves = []
-    for _ in range(_PASSES):
-        paths = _descend(growing, forest)
+    for depth in range(_PASSES):
+        paths = _descend(growing, forest.subtrees if depth else forest.trees)
         shared = sparse_join(paths, materialize(_shared_nodes(paths, forest)), "node")
         is_leaf = F.col("is_leaf")
         reached = shared.groupBy("doc_id").agg(
@@ -98,27 +110,26 @@ def candidate_groups(sketched: DataFrame, forest: Forest) -> DataFrame:
             F.collect_set(F.when(~is_leaf, F.col("leader"))).alias("leaders"),
         )
         # Most documents are alone in all their nodes by now; their sketches are not shuffled.
-        placed = materialize(sparse_join(growing.drop("nodes"), materialize(reached), "doc_id"))
+        sketches = growing.select("doc_id", "sketch")
+        placed = materialize(sparse_join(sketches, materialize(reached), "doc_id"))
         leaves.append(placed.select("doc_id", "sketch", F.explode("leaves").alias("node")))
-        growing = placed.where(F.size("nodes") > 0).select(*growing.columns)
+        growing = placed.where(F.size("nodes") >= _MIN_SHARED_NODES)
         if growing.isEmpty():
             break
-    crowds = placed.select("doc_id", F.explode("leaders").alias("leader"))
+    crowds = growing.select("doc_id", F.explode("leaders").alias("leader"))
     return stack(_compare_leaves(stack(*leaves), forest), crowds)
 
 
-def _descend(rows: DataFrame, forest: Forest) -> DataFrame:
-    """``doc_id`` and ``node`` of all paths some levels below each document's ``nodes``."""
-    rows = rows.select("doc_id", "sketch", F.explode("nodes").alias("node"))
+def _descend(rows: DataFrame, trees: int) -> DataFrame:
+    """``doc_id`` and the ``node`` that it reaches in one pass, in each tree under its ``nodes``."""
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree")
+    rooted = rows.select("doc_id", "sketch", F.explode("nodes").alias("node")).select("*", numbers)
+    paths = rooted.withColumn("node", F.xxhash64("node", "tree"))
+    position = F.pmod("node", F.lit(SKETCH_TOKENS)).cast("int")
+    token = F.substring("sketch", position * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
     for _ in range(_LEVELS_PER_PASS):
-        forks = F.xxhash64("node") / 2.0**64 + 0.5 < forest.second_branch
-        branch = F.explode(F.when(forks, F.lit([0, 1])).otherwise(F.lit([0])))
-        position = F.pmod(F.xxhash64("node", "branch"), F.lit(SKETCH_TOKENS)).cast("int")
-        token = F.substring("sketch", position * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
-        rows = rows.withColumn("branch", branch).select(
-            "doc_id", "sketch", F.xxhash64("node", "branch", token).alias("node")
-        )
-    return rows.drop("sketch")
+        paths = paths.withColumn("node", F.xxhash64("node", token))
+    return paths.select("doc_id", "node")
 
 
 def _shared_nodes(paths: DataFrame, forest: Forest) -> DataFrame:

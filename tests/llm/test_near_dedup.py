@@ -85,7 +85,7 @@ def test_sketches_estimate_similarity_and_overlaps_are_exact():
 
 
 def test_more_recall_or_a_lower_threshold_takes_more_trees():
-    assert Forest(1).trees == 1
+    assert Forest(1).trees == 3
     assert Forest(0.85, 0.9).trees < Forest(0.85).trees < Forest(0.7).trees
     with pytest.raises(ValueError):
         Forest(0.85, recall=1)
