@@ -99,9 +99,11 @@ def candidate_groups(sketched: DataFrame, forest: Forest) -> DataFrame:
     is a *crowd*, whose ``cluster`` is null; it is passed on whole, so nothing is capped.
     """
     growing = sketched.select("doc_id", "sketch", F.array(F.lit(0).cast("long")).alias("nodes"))
-    leaves = []
+    # The paths of all documents are cheaper to derive twice than to store; the later ones are few.
+    paths, leaves = _descend(growing, forest.trees), []
     for depth in range(_PASSES):
-        paths = _descend(growing, forest.subtrees if depth else forest.trees)
+        if depth:
+            paths = materialize(_descend(growing, forest.subtrees))
         shared = sparse_join(paths, materialize(_shared_nodes(paths, forest)), "node")
         is_leaf = F.col("is_leaf")
         reached = shared.groupBy("doc_id").agg(
