@@ -148,6 +148,7 @@ def _shared_nodes(paths: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _compare_leaves(members: DataFrame, forest: Forest) -> DataFrame:
+    # The members of a leaf hardly ever share a task, so gathering before the shuffle is wasted.
     leaves = members.repartition("node").groupBy("node")
     by_id = F.sort_array(F.collect_list(F.struct("doc_id", "sketch")))
     gathered = leaves.agg(by_id.alias("members"))

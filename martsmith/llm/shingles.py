@@ -38,7 +38,8 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> Iterator[np.ndarray]:
 def sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
     """One row per set: a token for its least member under each permutation; 0 for an empty set."""
     sizes = np.array(list(map(len, sets)))
-    members = (np.concatenate(sets) >> 32).astype(np.uint32)
+    # Odd factors permute odd numbers fairly; 0 would be the least under all of them.
+    members = (np.concatenate(sets) >> 32).astype(np.uint32) | 1
     filled = np.flatnonzero(sizes)
     firsts = (sizes.cumsum() - sizes)[filled]
     tokens = np.zeros((len(sets), SKETCH_TOKENS), TOKEN_TYPE)
