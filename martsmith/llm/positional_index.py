@@ -1,8 +1,8 @@
 """A positional inverted index, with phrase and proximity search, in plain DataFrame operations.
 
 The index is a table of postings ``(term, doc_id, position)``, where a term is the 64-bit hash of a
-word. It is partitioned by document and sorted by term within each partition, so building it needs
-no shuffle and the list of a frequent word is spread over all files.
+word with A to Z lower-cased. It is partitioned by document, so building it needs no shuffle and
+the list of a frequent word is spread over all files.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,23 +13,23 @@ from martsmith.operators.sieve import sieve, sparse_join
 from martsmith.workspace import Steps, frees_scratch, materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 _MATCH = ["doc_id", "phrase_id", "start"]
 
 
 def words_of(text: str) -> Column:
-    """Runs of ASCII letters, digits and all non-ASCII characters, with A to Z lower-cased."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _UPPER.lower()), F.lit(_WORD), 0)
+    """Runs of ASCII letters, digits and all non-ASCII characters."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def build_postings(docs: DataFrame) -> DataFrame:
     """The index of every word of ``docs``, whose ``doc_id`` must be unique; positions start at 0.
 
-    Store it, as Parquet say, before searching it.
+    Store it before searching it. An index that is to be kept takes far less room if its partitions
+    are sorted by term; for one search that costs more memory and time than it saves.
     """
     placed = docs.select("doc_id", F.posexplode(words_of("text")).alias("position", "word"))
-    postings = placed.select(F.xxhash64("word").alias("term"), "doc_id", "position")
-    return postings.sortWithinPartitions("term")
+    return placed.select(_term("word"), "doc_id", "position")
 
 
 @frees_scratch
@@ -55,10 +55,16 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     return starts.select(*_MATCH)
 
 
+def _term(word: str) -> Column:
+    # ``lower`` is several times faster than ``translate``, but would change other letters too.
+    lowered = F.when(F.octet_length(word) == F.length(word), F.lower(word))
+    return F.xxhash64(lowered.otherwise(F.translate(word, _UPPER, _UPPER.lower()))).alias("term")
+
+
 def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """Per phrase, ``probes``: its terms and their offsets by rising frequency in the index."""
     terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "word"))
-    terms = materialize(terms.select("phrase_id", "offset", F.xxhash64("word").alias("term")))
+    terms = materialize(terms.select("phrase_id", "offset", _term("word")))
     relevant, _ = sieve(postings, terms, "term")
     frequencies = relevant.groupBy("term").agg(F.count("*").alias("frequency"))
     probe = F.struct(F.zeroifnull("frequency").alias("frequency"), "offset", "term")
