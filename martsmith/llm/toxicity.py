@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martsmith.llm.arrays import portions
 from martsmith.llm.corpus import utf8
 from martsmith.llm.sampling import Example, SampleBound, labelled_sample
-from martsmith.llm.words import PORTION_BYTES, Words
+from martsmith.llm.words import PORTION_BYTES, Words, decoded
 from martsmith.workers import ship_package
 
 SAMPLE_BOUND = SampleBound(texts=8000, text_bytes=24 << 20)
@@ -93,9 +93,9 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str = "text"
     """The score from 0 to 1 of every whole text; null and empty texts score 0."""
     ship_package(spark)
 
-    @F.pandas_udf("double")
-    def score_all(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores([text.decode(errors="replace") for text in texts]))
+    @F.arrow_udf("double")
+    def score_all(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([[], *map(model.scores, decoded(texts))]))
 
     return score_all(utf8(text))
 
@@ -111,15 +111,15 @@ def fit_toxicity_model(examples: Sequence[Example]) -> ToxicityModel:
     toxic = np.array([example.label == 1 for example in examples], bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(_PADDING, _PADDING, _GAIN_THRESHOLDS[0], (-np.inf, 0.0, 0.0))
-    texts = list(_terms([example.text for example in examples]))
-    novel = _novel(texts, toxic)
+    texts = [example.text for example in examples]
+    novel = _novel(_terms(texts), toxic)
     texts, toxic = list(compress(texts, novel)), toxic[novel]
     weights = np.array([example.weight for example in examples])[novel]
-    vocabularies = [np.unique_counts(terms).values for terms in texts]
+    vocabularies = [np.unique_counts(terms).values for terms in _terms(texts)]
 
     fold_of = np.arange(len(texts)) % _FOLDS
     gauges = [_Gauge(*_train_both(vocabularies, toxic, fold_of != fold)) for fold in range(_FOLDS)]
-    gains = [gauges[fold].gains(terms) for fold, terms in zip(fold_of, texts)]
+    gains = [gauges[fold].gains(terms) for fold, terms in zip(fold_of, _terms(texts))]
     _, curve, threshold = min(
         (*_fit_curve(_features(gains, least), toxic, weights), least) for least in _GAIN_THRESHOLDS
     )
@@ -134,7 +134,7 @@ def _terms(texts: Sequence[str]) -> Iterator[np.ndarray]:
         yield from np.split(terms, 2 * words.offsets[1:-1])
 
 
-def _novel(texts: list[np.ndarray], toxic: np.ndarray) -> list[bool]:
+def _novel(texts: Iterator[np.ndarray], toxic: np.ndarray) -> list[bool]:
     """Which texts are no near copy of an earlier one of their class, by a sample of word triples.
 
     Copies would make all their words look telling, and would leak from fold to fold.
@@ -170,7 +170,11 @@ class _TermCounts:
     """In how many texts of one class each term occurs."""
 
     def __init__(self, vocabularies: list[np.ndarray]) -> None:
-        self.uses = np.sort(np.concatenate([np.empty(0, np.uint64), *vocabularies]))
+        self.uses = np.concatenate([np.empty(0, np.uint64), *vocabularies])
+        self.uses.sort()
+
+    def terms(self) -> np.ndarray:
+        return self.uses[np.concatenate([[True], self.uses[1:] != self.uses[:-1]])]
 
     def of(self, terms: np.ndarray) -> np.ndarray:
         return self.uses.searchsorted(terms, "right") - self.uses.searchsorted(terms)
@@ -187,8 +191,8 @@ def _telling_parts(
     """
     if not len(own.uses) or not len(other.uses):
         return []
-    terms, here = np.unique(own.uses, return_counts=True)
-    there = other.of(terms)
+    terms = own.terms()
+    here, there = own.of(terms), other.of(terms)
     expected, seen = len(own.uses) / (len(own.uses) + len(other.uses)), here / (here + there)
     surprise = here * np.log(seen / expected)
     surprise += there * np.log(np.maximum(1 - seen, 1e-12) / (1 - expected))

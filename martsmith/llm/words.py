@@ -2,17 +2,25 @@
 
 import functools
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from martsmith.llm.arrays import places_within, scramble
+from martsmith.llm.arrays import places_within, portions, scramble
 
 # Texts are worked on in portions of this many bytes, which keeps the arrays in the CPU's cache.
 PORTION_BYTES = 1 << 17
 
 
+def decoded(texts: pa.Array) -> Iterator[list[str]]:
+    """A batch of UTF-8 as Python text, a part at a time so that it is never held twice."""
+    for portion in portions(pc.binary_length(texts), 8 * PORTION_BYTES):
+        yield [text.decode(errors="replace") for text in texts[portion].to_pylist()]
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
