@@ -8,16 +8,18 @@ centroid than the centroid's own examples were is marked as rejected.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from martsmith.llm.corpus import utf8
 from martsmith.llm.sampling import Example, SampleBound, labelled_sample
-from martsmith.llm.words import PORTION_BYTES, character_table, code_points
+from martsmith.llm.words import PORTION_BYTES, character_table, code_points, decoded
 from martsmith.workers import ship_package
 
 SAMPLE_BOUND = SampleBound(texts=4000, text_bytes=16 << 20)
@@ -30,7 +32,7 @@ _MIN_CLUSTER_EXAMPLES = 8
 _MAX_CLUSTER_STEPS = 10
 # A centroid accepts texts down to this share of the cosine that 99% of its examples reach.
 _REJECTION_SLACK = 0.7
-_VERDICT_TYPES = {"lang_pred": "string", "score": "double", "rejected": "boolean"}
+_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 class _Vector(NamedTuple):
@@ -82,13 +84,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf(", ".join(map(" ".join, _VERDICT_TYPES.items())))
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        verdicts = [model.identify(text.decode(errors="replace")) for text in texts]
-        return pd.DataFrame(verdicts, columns=list(_VERDICT_TYPES))
+    @F.arrow_udf(from_arrow_type(_VERDICT))
+    def identify(texts: pa.Array) -> pa.Array:
+        return pa.array(map(model.identify, chain.from_iterable(decoded(texts))), _VERDICT)
 
     verdict = identify(utf8("text"))
-    return docs.withColumns({name: verdict[name] for name in _VERDICT_TYPES})
+    return docs.withColumns({name: verdict[name] for name in _VERDICT.names})
 
 
 def fit_language_model(examples: Sequence[Example], centroids_per_language: int) -> LanguageModel:
