@@ -7,8 +7,8 @@ import numpy as np
 from martsmith.llm.arrays import places_within, portions, scramble
 from martsmith.llm.words import PORTION_BYTES, Words
 
-# A sketch is this many minwise tokens.
-SKETCH_TOKENS = 128
+# A sketch is this many minwise tokens. The less its estimates scatter, the fewer trees are needed.
+SKETCH_TOKENS = 256
 TOKEN_TYPE = np.dtype("<u2")
 
 _PERMUTATIONS = (scramble(np.arange(SKETCH_TOKENS)) | 1).astype(np.uint32)
