@@ -72,7 +72,9 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``docs`` as often as ``plan`` says, and once if it says nothing about it."""
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    planned = skew_join(rows, plan.select("doc_id", "copies"), "doc_id", "left")
+    # The plan grows with the corpus, so it is not broadcast; hashing it saves sorting the texts.
+    copies = plan.select("doc_id", "copies").hint("shuffle_hash")
+    planned = skew_join(rows, copies, "doc_id", "left")
     repeats = F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)))
     return planned.select("row", F.explode(repeats)).select("row.*")
 
