@@ -6,8 +6,8 @@ of the first few. Two vectors are candidates if they share two lists and enough
 candidates are verified by their cosine.
 
 Equal vectors are indexed once. A long list is divided by the second pivot that its candidates must
-share, what is still long is cut into tiles, and a tile returns counts and a spanning forest
-instead of its pairs.
+share, and what is still long is cut into tiles. The lists hold descriptions only: a tile fetches
+the vectors of its candidates, and returns counts and a spanning forest instead of its pairs.
 """
 
 import math
@@ -29,9 +29,10 @@ from martsmith.workers import map_batches, map_groups
 from martsmith.workspace import frees_scratch, materialize
 
 _LIST = ["pivot", "scope"]
+_TILE = [*_LIST, "second", "low", "high"]
 _UNDIVIDED = -1
 _DESCRIBED_ROWS = 256
-_DESCRIBED = "vec_id long, scope long, copies long, embedding array<{}>, pivots array<int>"
+_DESCRIBED = "vec_id long, scope long, pivots array<int>"
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class PivotIndex:
     max_pivots: int = 8192
     described: int = 24
     posted: int = 11
-    min_shared: int = 5
+    min_shared: int = 7
     block_rows: int = 512
 
 
@@ -106,21 +107,19 @@ def _is_usable() -> Column:
 def _search(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Per tile and linked vector: its number of ``links`` there, and the least id they reach."""
     describe = partial(_describe, pivots=_choose_pivots(vectors, threshold, index), index=index)
-    component_type = vectors.schema["embedding"].dataType.elementType.simpleString()
-    plain = vectors.select("vec_id", "scope", "copies", "embedding")
-    described = materialize(map_batches(plain, describe, _DESCRIBED.format(component_type)))
+    plain = vectors.select("vec_id", "scope", "embedding")
+    described = materialize(map_batches(plain, describe, _DESCRIBED))
 
     postings = _postings(described, index)
     sizes = postings.groupBy(*_LIST, "second").count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / index.block_rows)
     dealt = skew_join(postings, sizes, [*_LIST, "second"]).join(described.drop("scope"), "vec_id")
     tiles = into_tiles(dealt.withColumn("block", block_of("vec_id", blocks)), blocks)
-    return map_groups(
-        tiles.drop("count"),
-        [*_LIST, "second", "low", "high"],
-        partial(_verify_tile, threshold=threshold, index=index),
-        "vec_id long, other_id long, links long",
-    )
+    tiles = tiles.select(*_TILE, "block", "vec_id", "pivots")
+    retrieved = map_groups(tiles, _TILE, partial(_retrieve, index=index), tiles.schema)
+    fetched = retrieved.join(vectors.select("vec_id", "copies", "embedding"), "vec_id")
+    verify = partial(_verify, threshold=threshold, index=index)
+    return map_groups(fetched, _TILE, verify, "vec_id long, other_id long, links long")
 
 
 def _postings(described: DataFrame, index: PivotIndex) -> DataFrame:
@@ -182,16 +181,36 @@ def _describe(
             distances = -_unit_rows(part["embedding"], pivots.shape[1]) @ pivots.T
             nearest = distances.argpartition(kept - 1)[:, :kept]
             order = np.take_along_axis(distances, nearest, 1).argsort()
-            permutations = np.take_along_axis(nearest, order, 1).astype(np.int32)
-            yield part.append_column("pivots", pa.array(list(permutations)))
+            permutations = pa.array(list(np.take_along_axis(nearest, order, 1).astype(np.int32)))
+            yield part.drop_columns("embedding").append_column("pivots", permutations)
+
+
+def _retrieve(tile: pa.Table, index: PivotIndex) -> pa.Table:
+    """The rows of a tile that are in some candidate pair."""
+    return tile.filter(np.bincount(np.concatenate(_candidates(tile, index)), None, len(tile)) > 0)
 
 
-def _verify_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+def _verify(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     tile = tile.sort_by("vec_id")
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "copies", "block"))
+    ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+    embeddings = tile["embedding"].combine_chunks()
+    units = _unit_rows(embeddings, len(embeddings[0]))
+    left, right = _candidates(tile, index)
+    linked = (units @ units.T)[left, right] >= threshold
+    left, right = left[linked], right[linked]
+
+    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+    roots = ids[least_reachable(len(ids), left, right)]
+    found = pa.table({"vec_id": ids, "other_id": roots, "links": links.astype(np.int64)})
+    return found.filter(links > 0)
+
+
+def _candidates(tile: pa.Table, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows, from the tile's low and high block, that share enough pivots."""
+    blocks = tile["block"].to_numpy()
     pivot, second, low, high = (tile[key][0].as_py() for key in ("pivot", "second", "low", "high"))
     lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    described = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    described = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     posted = described[:, : index.posted]
 
     pivots = described.shape[1]
@@ -203,17 +222,8 @@ def _verify_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Tabl
         candidates &= _shared(posted, lows, highs, below=second) == 1
     if low == high:
         candidates = np.triu(candidates, 1)
-    rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-    lows, highs, candidates = lows[rows], highs[columns], candidates[rows][:, columns]
-
-    embeddings = tile["embedding"].combine_chunks()
-    units = _unit_rows(embeddings, len(embeddings[0]))
-    left, right = np.nonzero(candidates & (units[lows] @ units[highs].T >= threshold))
-    left, right = lows[left], highs[right]
-    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    roots = ids[least_reachable(len(ids), left, right)]
-    found = pa.table({"vec_id": ids, "other_id": roots, "links": links.astype(np.int64)})
-    return found.filter(links > 0)
+    left, right = np.nonzero(candidates)
+    return lows[left], highs[right]
 
 
 def _shared(
