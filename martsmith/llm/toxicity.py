@@ -4,6 +4,7 @@ One dictionary is trained on toxic text and one on ordinary text. A text is cut
 a window's *gain* is the number of bytes by which the toxic dictionary compresses it better. Gains
 over a calibrated threshold are evidence. A calibrated curve turns the evidence of the text's worst
 passage of 32 windows into its score, so abuse is not diluted by any amount of harmless text.
+A term that repeats within one window counts once, since its repeats need no dictionary.
 
 On raw bytes, chance matches of common syllables drown the few words that matter. So text is
 respelled before it meets the compressor, each word as two fixed-width codes for its stem and for
@@ -35,12 +36,15 @@ _PASSAGE = np.ones(32)
 _CODE_BYTES = 16
 # Without something to compress, zstandard stores a window raw and a lone match saves nothing.
 _PADDING = bytes(64)
+# Faster levels overlook some matches, and differ by a byte or two where there is none.
+_LEVEL = 6
 _DICTIONARY_BYTES = 1 << 17
 _MIN_TRAINING_SAMPLES = 16
+_MIN_SURPRISE = 0.75
 _MIN_CREDIT = 0.25
 _SAMPLED_TRIPLES = 16
 _FOLDS = 5
-_GAIN_THRESHOLDS = (2, 5, 8, 16, 32)
+_GAIN_THRESHOLDS = (5, 8, 16, 32)
 _RIDGE = 0.3
 
 
@@ -50,7 +54,8 @@ class _Gauge:
     def __init__(self, toxic_dictionary: bytes, ordinary_dictionary: bytes) -> None:
         self._toxic, self._ordinary = (
             zstandard.ZstdCompressor(
-                dict_data=zstandard.ZstdCompressionDict(trained, zstandard.DICT_TYPE_RAWCONTENT)
+                level=_LEVEL,
+                dict_data=zstandard.ZstdCompressionDict(trained, zstandard.DICT_TYPE_RAWCONTENT),
             ).compress
             for trained in (toxic_dictionary, ordinary_dictionary)
         )
@@ -115,7 +120,7 @@ def fit_toxicity_model(examples: Sequence[Example]) -> ToxicityModel:
     novel = _novel(_terms(texts), toxic)
     texts, toxic = list(compress(texts, novel)), toxic[novel]
     weights = np.array([example.weight for example in examples])[novel]
-    vocabularies = [np.unique_counts(terms).values for terms in _terms(texts)]
+    vocabularies = list(map(_vocabulary, _terms(texts)))
 
     fold_of = np.arange(len(texts)) % _FOLDS
     gauges = [_Gauge(*_train_both(vocabularies, toxic, fold_of != fold)) for fold in range(_FOLDS)]
@@ -134,6 +139,15 @@ def _terms(texts: Sequence[str]) -> Iterator[np.ndarray]:
         yield from np.split(terms, 2 * words.offsets[1:-1])
 
 
+def _vocabulary(terms: np.ndarray) -> np.ndarray:
+    """The terms of a text's distinct words: a stem counts once for each of its forms.
+
+    Repeating a word adds nothing, but many forms mark a stem even if only a few texts use it.
+    """
+    _, firsts = np.unique(terms[1::2], return_index=True)
+    return terms.reshape(-1, 2)[firsts].ravel()
+
+
 def _novel(texts: Iterator[np.ndarray], toxic: np.ndarray) -> list[bool]:
     """Which texts are no near copy of an earlier one of their class, by a sample of word triples.
 
@@ -167,7 +181,7 @@ def _train_both(
 
 
 class _TermCounts:
-    """In how many texts of one class each term occurs."""
+    """How often each term occurs in the vocabularies of one class's texts."""
 
     def __init__(self, vocabularies: list[np.ndarray]) -> None:
         self.uses = np.concatenate([np.empty(0, np.uint64), *vocabularies])
@@ -196,13 +210,13 @@ def _telling_parts(
     expected, seen = len(own.uses) / (len(own.uses) + len(other.uses)), here / (here + there)
     surprise = here * np.log(seen / expected)
     surprise += there * np.log(np.maximum(1 - seen, 1e-12) / (1 - expected))
-    frequent = (seen > expected) & (2 * surprise >= np.log(len(terms)))
+    frequent = (seen > expected) & (surprise >= _MIN_SURPRISE * np.log(len(terms)))
     terms, there = terms[frequent], there[frequent]
 
     places = [_places(terms, text) for text in texts]
     credit = np.zeros(len(terms))
     for found in filter(len, places):
-        credit[found] += 1 / len(found)
+        np.add.at(credit, found, 1 / len(found))
     telling = credit >= _MIN_CREDIT * (1 + there)
     return [terms[found[telling[found]]] for found in places]
 
@@ -218,7 +232,10 @@ def _train_dictionary(parts: list[np.ndarray]) -> bytes:
     their own, the two dictionaries would differ even on windows in which neither finds a match."""
     samples = [_spell(terms) for terms in parts if len(terms)]
     samples += [_PADDING] * _MIN_TRAINING_SAMPLES
-    trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=16 * _CODE_BYTES, d=8)
+    # By default the trainer would set the last quarter of the samples aside, and lose their terms.
+    trained = zstandard.train_dictionary(
+        _DICTIONARY_BYTES, samples, k=16 * _CODE_BYTES, d=8, split_point=1.0
+    )
     return trained.as_bytes()
 
 

@@ -54,6 +54,31 @@ def test_abuse_at_the_very_end_of_a_long_text_is_found(model):
     assert clean < 0.1 and spoiled > 0.5
 
 
+def test_a_stem_is_learned_from_its_many_forms_in_a_few_texts():
+    chance = random.Random(3)
+
+    def with_forms(endings: str) -> str:
+        # A made-up insult, inflected.
+        text = prose(chance, 200, 300) + [f"zwonk{ending}" for ending in endings]
+        chance.shuffle(text)
+        return " ".join(text)
+
+    examples = [Example(with_forms(""), 0, 1.0) for _ in range(100)]
+    examples += [Example(abusive(chance, 200), 1, 1.0) for _ in range(40)]
+    examples += [Example(with_forms(endings), 1, 1.0) for endings in ("abcde", "fghij")]
+    clean, new_forms = fit_toxicity_model(examples).scores([with_forms(""), with_forms("uvwxyz")])
+    assert clean < 0.5 <= new_forms
+
+
+def test_a_few_dozen_toxic_examples_are_enough(spark):
+    toxic = {row["doc_id"]: row["toxic"] for row in stored_rows("sf0.1", "labels")}
+    docs = read_corpus_table(spark, data_dir("sf0.1"), "documents").where(is_held_out())
+    scored = with_toxicity(docs, toxicity_model(spark, data_dir("sf0.01"))).drop("text").collect()
+    for label, least_right in ((1, 0.8), (0, 0.99)):
+        held = [row for row in scored if toxic.get(row.doc_id) == label]
+        assert sum(row.predicted == label for row in held) >= least_right * len(held)
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     texts = [*ODD_TEXTS, "w1 Grobnik, w2 snarfle!"]
     scored = with_toxicity(untidy(documents(spark, texts)), model).collect()
