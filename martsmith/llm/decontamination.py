@@ -69,12 +69,22 @@ def contamination(
     )
 
 
+@frees_scratch
+def contaminated_ids(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
+    """Each ``doc_id`` for which ``contamination`` reports a hit, without its counts and spans."""
+    docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
+    phrases = benchmark_windows(benchmark, window_words).select("phrase_id", "words").distinct()
+    matches = find_phrases(materialize(build_postings(docs)), phrases, slop)
+    return matches.select("doc_id").distinct()
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, but for the documents with a hit. Rows without id stay."""
-    report = contamination(docs, benchmark, window_words, slop)
-    leaked = report.where("n_hit > 0").select("doc_id")
+    leaked = contaminated_ids(docs, benchmark, window_words, slop)
     return sparse_join(docs, leaked, "doc_id", "left_anti")
 
 

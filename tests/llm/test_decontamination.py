@@ -61,6 +61,15 @@ def test_dense_overlapping_and_odd_matches_equal_a_scan(spark):
     assert all(row.n_hit == len(actual[row.doc_id][1]) for row in report)
 
 
+def test_the_filter_drops_just_what_a_scan_finds(spark):
+    texts = [*ODD_TEXTS, "One, two: THREE", "one two four", "z " * 5_000 + "no id"]
+    items = [(1, "one two three"), (None, "no id"), (2, None)]
+    scanned = by_scanning(dict(enumerate(texts)), items)
+    kept = drop_contaminated(documents(spark, texts), table(spark, ITEMS, items))
+    clean = [(doc_id, texts[doc_id]) for doc_id, (_, hit, _) in scanned.items() if not hit]
+    assert len(clean) == len(texts) - 2 and rows_of(kept) == rows_of(clean)
+
+
 def test_proximity_admits_inserted_and_swapped_words(spark):
     texts = ["rare a b c", "rare a x b c", "x rare a c b", "rare a x x b c", "a b c a b c a b c"]
     postings = build_postings(documents(spark, texts))
