@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import skew_join
+from martsmith.operators.packing import with_packed_ids
 from martsmith.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from martsmith.sources.tables import read_table, read_tables
 
@@ -18,6 +19,7 @@ def customers_per_state(customers: DataFrame) -> DataFrame:
     return customers.groupBy("customer_state").agg(accounts).orderBy("customer_state")
 
 
+@with_packed_ids
 def count_payment_uses(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """``uses`` of each payment type in each state; an order paid in two parts is two uses."""
     order_rows = orders.groupBy("order_id", "customer_id").agg(F.count("*").alias("weight"))
@@ -75,6 +77,7 @@ def with_category(items: DataFrame, products: DataFrame, how: str = "inner") ->
     return skew_join(items, categories, "product_id", how)
 
 
+@with_packed_ids
 def reviews_per_category(items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Scored reviews per product category, most reviewed first.
 

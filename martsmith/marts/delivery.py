@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martsmith.functions.dates import DATE_PATTERN, calendar_date, days_between
 from martsmith.functions.orders import DELIVERED, ESTIMATED, PURCHASED
 from martsmith.operators.joins import skew_join
+from martsmith.operators.packing import with_packed_ids
 from martsmith.sources.schemas import ITEMS, ORDERS
 from martsmith.sources.tables import read_tables
 
@@ -48,6 +49,7 @@ def with_delivery_days(lines: DataFrame) -> DataFrame:
     )
 
 
+@with_packed_ids
 def delivery_mart(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The published table: ids and figures, without the dates behind them."""
     dated = milestone_dates(milestones(order_lines(orders, items)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.dates import TIME_PATTERN, calendar_date
 from martsmith.functions.orders import DELIVERED, ESTIMATED, PURCHASED
 from martsmith.operators.joins import fan_out, skew_join
+from martsmith.operators.packing import with_packed_ids
 from martsmith.sources.schemas import (
     CUSTOMERS,
     DATE,
@@ -46,6 +47,7 @@ SALES_SCHEMA = schema_of(
 _ORDER_TIMES = (PURCHASED, DELIVERED, ESTIMATED)
 
 
+@with_packed_ids
 def sales_mart(
     orders: DataFrame,
     items: DataFrame,

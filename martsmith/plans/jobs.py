@@ -1,8 +1,9 @@
 """The three mart jobs: read CSV sources, build the marts, replace their tables in a target."""
 
+import functools
 import logging
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -84,15 +85,17 @@ def publish_marts(
 ) -> list[str]:
     """Run any or all of the jobs, and return the names of the tables that were replaced.
 
-    Every source is parsed once and the marts are built side by side, each in full before its
-    table is touched.
+    Every source is parsed once, when it is first needed. The marts of a job are built side by
+    side, each in full before its table is touched. A job starts only when the one before it is
+    published, so a failure wastes no work on the jobs that follow.
 
     Each table is replaced on its own, so a failure, which is logged and raised, can leave new
     tables beside stale ones. Running again always mends that. With a ``journal``, a folder that
     belongs to this one refresh, the second run skips the tables that the first one finished.
     """
     folder = CsvFolder(sources) if isinstance(sources, str) else sources
-    marts = marts_of(jobs)
+    names = list(dict.fromkeys(jobs))
+    marts = marts_of(names)
     if journal:
         marts = [mart for mart in marts if not storage.exists(spark, _marker(journal, mart))]
 
@@ -101,12 +104,16 @@ def publish_marts(
         return folder.read(spark, source)
 
     with scratch_scope(spark), side_by_side(spark) as start:
-        tables = {source.name: start(read, source) for source in _needed_by(marts)}
-        builds = [start(_build, mart, tables) for mart in marts]
-        for mart, build in zip(marts, builds):
-            _publish(mart, build, target)
-            if journal:
-                storage.touch(spark, _marker(journal, mart))
+        needed = {source.name: source for source in _needed_by(marts)}
+        parsed = functools.cache(lambda name: start(read, needed[name]))
+        for job in names:
+            due = [mart for mart in JOBS[job] if mart in marts]
+            inputs = [[parsed(source.name) for source in mart.sources] for mart in due]
+            builds = [start(_build, mart, tables) for mart, tables in zip(due, inputs)]
+            for mart, build in zip(due, builds):
+                _publish(mart, build, target)
+                if journal:
+                    storage.touch(spark, _marker(journal, mart))
     return [mart.table for mart in marts]
 
 
@@ -137,10 +144,10 @@ def _needed_by(marts: Iterable[Mart]) -> list[Source]:
     return [source.only(*columns[source.name]) for source in MART_SOURCES if source.name in columns]
 
 
-def _build(mart: Mart, tables: Mapping[str, Future[DataFrame]]) -> DataFrame:
-    inputs = [tables[source.name].result() for source in mart.sources]
+def _build(mart: Mart, tables: Iterable[Future[DataFrame]]) -> DataFrame:
+    inputs = [table.result() for table in tables]
     log.info("building %s", mart.table)
-    return materialize(mart.build(*inputs))
+    return materialize(mart.build(*inputs), dense=True)
 
 
 def _publish(mart: Mart, build: Future[DataFrame], target: Target) -> None:

@@ -15,6 +15,9 @@ from pyspark.util import inheritable_thread_target
 
 from martsmith import storage
 
+# Unlike the default codec, this one halves ids that are written in hex digits.
+DENSE_CODEC = "zstd"
+
 _Options = ParamSpec("_Options")
 _scope: ContextVar[list[str]] = ContextVar("scratch_paths")
 _scratch_tables: WeakSet[DataFrame] = WeakSet()
@@ -46,14 +49,18 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or new_folder(spark, "tables")
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, session: SparkSession | None = None, dense: bool = False
+) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back, through ``session`` if given.
 
     This computes the rows once and cuts their lineage. Unlike a checkpoint it also gives
-    Spark their true size, and lets later steps read only the columns they need.
+    Spark their true size, and lets later steps read only the columns they need. ``dense``
+    compresses harder, which pays for large tables that are mostly ids.
     """
     spark = session or rows.sparkSession
-    return _store(rows, spark, new_folder(spark, "scratch"), _scope.get([]))
+    codec = DENSE_CODEC if dense else None
+    return _store(rows, spark, new_folder(spark, "scratch"), _scope.get([]), codec)
 
 
 def materialize_once(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -131,8 +138,10 @@ def frees_scratch(
     return run
 
 
-def _store(rows: DataFrame, spark: SparkSession, path: str, scope: list[str]) -> DataFrame:
-    rows.write.mode("errorifexists").parquet(path)
+def _store(
+    rows: DataFrame, spark: SparkSession, path: str, scope: list[str], codec: str | None = None
+) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(path, compression=codec)
     scope.append(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _scratch_tables.add(stored)

@@ -1,6 +1,7 @@
 """Shared by the tests: a session, small tables, and comparison with DuckDB."""
 
 import datetime
+import hashlib
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -71,6 +72,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def data_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Lend a dict that afterwards tells what the tasks inside the block shuffled and wrote."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    registry = metrics.getSourcesByName("executor").head().metricRegistry()
+    counters = {
+        "shuffled_rows": registry.getCounters()["shuffleRecordsWritten"],
+        "shuffled_bytes": registry.getCounters()["shuffleBytesWritten"],
+        "written_bytes": registry.getCounters()["bytesWritten"],
+    }
+    before, moved = {name: counter.getCount() for name, counter in counters.items()}, {}
+    yield moved
+    moved.update({name: counter.getCount() - before[name] for name, counter in counters.items()})
+
+
+def hex_id(seed: object) -> str:
+    """A made-up id of 32 hex digits."""
+    return hashlib.sha256(str(seed).encode()).hexdigest()[:32]
+
+
 def at(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text)
 

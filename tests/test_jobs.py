@@ -84,6 +84,12 @@ def test_a_stopped_refresh_fails_loudly_and_the_next_one_finishes_it(
     assert_published(spark, stale_target, messy_dir, MARTS)
 
 
+def test_a_stopped_refresh_has_not_built_the_marts_of_later_jobs(spark, sources, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "martsmith"), pytest.raises(ConnectionError):
+        publish_marts(spark, sources, FailingTarget(str(tmp_path)))
+    assert [table for table in MARTS if f"building {table}" in caplog.text] == list(MARTS)[:3]
+
+
 def test_a_missing_source_leaves_the_published_table_alone(spark, stale_target, tmp_path):
     with pytest.raises(AnalysisException):
         run_delivery_job(spark, f"{tmp_path}/nowhere", stale_target)
