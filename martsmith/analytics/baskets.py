@@ -18,9 +18,14 @@ from martsmith.operators.components import component_roots
 from martsmith.operators.frames import having, stack
 from martsmith.operators.joins import skew_join, tiled_join
 from martsmith.operators.linear import solve
+from martsmith.operators.packing import with_packed_ids
 from martsmith.sources.schemas import ITEMS
 from martsmith.sources.tables import read_table
-from martsmith.workspace import materialize
+from martsmith.workers import shuffle_partitions
+from martsmith.workspace import cached, materialize
+
+# The edges of a busy product or a large basket are dealt into parts of about this many.
+_PART_EDGES = 4096
 
 
 def basket_members(items: DataFrame) -> DataFrame:
@@ -138,6 +143,7 @@ def _paths_down(members: DataFrame, corner: str, via: str, beats_middle: Column)
     return tiled_join(starts, ends, via).where(F.col("end") < F.col("start"))
 
 
+@with_packed_ids
 def rank_products(items: DataFrame, damping: float = 0.85, accuracy: float = 1e-3) -> DataFrame:
     """Weighted PageRank, where two products weigh the number of baskets that they share.
 
@@ -148,34 +154,63 @@ def rank_products(items: DataFrame, damping: float = 0.85, accuracy: float = 1e-
     """
     members = basket_members(items)
     shared = members.where("basket_size > 1")
-    strengths = shared.groupBy("product_id").agg(
+    # All further work is on numbers, which are far shorter than the ids.
+    products = _numbered(members.where(_in_anchor()).select("product_id"), "id")
+    baskets = _numbered(shared.select("order_id").distinct(), "basket")
+    edges = skew_join(skew_join(shared, baskets, "order_id"), products, "product_id")
+    edges = materialize(edges.select("basket", "id", "basket_size", "product_orders"))
+    equations = edges.groupBy("id").agg(
         F.sum(F.col("basket_size") - 1).cast("double").alias("diagonal"),
         F.count("*").alias("baskets"),
+        F.max("product_orders").alias("product_orders"),
+        F.lit(1.0).alias("target"),
     )
-    # The steps join on numbers, which are far shorter than the ids.
-    linked = _numbered(strengths, "id")
-    baskets = _numbered(shared.select("order_id").distinct(), "basket")
-    edges = skew_join(skew_join(shared, baskets, "order_id"), linked, "product_id")
-    edges = materialize(edges.select("basket", "id"))
 
-    def walk(shares: DataFrame) -> DataFrame:
-        pools = skew_join(edges, shares, "id").groupBy("basket").agg(F.sum("value").alias("pool"))
-        own_part = shares.select("id", (-F.col("baskets") * F.col("value")).alias("pool"))
-        received = stack(skew_join(edges, pools, "basket"), own_part).groupBy("id")
-        return received.agg((-damping * F.sum("pool")).alias("value"))
+    with (
+        cached(_edges_by(edges, "id", "product_orders")) as by_product,
+        cached(_edges_by(edges, "basket", "basket_size")) as by_basket,
+    ):
+
+        def walk(shares: DataFrame) -> DataFrame:
+            given = _sent_along(by_product, shares, "id", "product_orders").groupBy("basket")
+            pools = given.agg(F.sum("value").alias("pool"), F.count("*").alias("basket_size"))
+            own_part = shares.select("id", (-F.col("baskets") * F.col("value")).alias("pool"))
+            received = stack(_sent_along(by_basket, pools, "basket", "basket_size"), own_part)
+            return received.groupBy("id").agg((-damping * F.sum("pool")).alias("value"))
+
+        solved = solve(materialize(equations), walk, tolerance=0.45 * accuracy)
 
-    solved = solve(linked.withColumn("target", F.lit(1.0)), walk, tolerance=0.45 * accuracy)
     visits = F.coalesce(F.col("solution") * F.col("diagonal"), F.lit(1.0))
     total = solved.agg(F.zeroifnull(F.sum(visits - 1))).scalar() + (
-        members.agg(F.count_if(_in_anchor())).scalar()
+        products.agg(F.count("*")).scalar()
     )
+    met = count_neighbours(edges.withColumnsRenamed({"basket": "order_id", "id": "product_id"}))
+    neighbours = F.zeroifnull("neighbours").alias("neighbours")
     return (
-        count_neighbours(members)
-        .join(solved, "product_id", "left")
-        .select("product_id", "neighbours", (visits / total).alias("centrality"))
+        products.join(met.withColumnRenamed("product_id", "id"), "id", "left")
+        .join(solved, "id", "left")
+        .select("product_id", neighbours, (visits / total).alias("centrality"))
     )
 
 
+def _parts(degree: str) -> Column:
+    return F.ceil(F.col(degree) / _PART_EDGES)
+
+
+def _edges_by(edges: DataFrame, end: str, degree: str) -> DataFrame:
+    """The edges as ``_sent_along`` joins them. Once cached, no step shuffles or sorts them."""
+    part = F.pmod(F.xxhash64("basket", "id"), _parts(degree)).alias("part")
+    dealt = edges.select("basket", "id", part)
+    dealt = dealt.repartition(shuffle_partitions(edges.sparkSession), end, "part")
+    return dealt.sortWithinPartitions(end, "part")
+
+
+def _sent_along(edges: DataFrame, values: DataFrame, end: str, degree: str) -> DataFrame:
+    """Each of ``edges`` with the ``values`` of its ``end``."""
+    copies = values.withColumn("part", F.explode(F.sequence(F.lit(0), _parts(degree) - 1)))
+    return edges.hint("merge").join(copies, [end, "part"])
+
+
 def _numbered(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows.withColumn(column, F.monotonically_increasing_id()))
 

@@ -4,12 +4,21 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martsmith.analytics import baskets, sql
 from martsmith.sources.schemas import ITEMS
 from martsmith.sources.tables import read_table
 from martsmith.workspace import materialize
-from tests.support import assert_matches_sql, assert_same_rows, fetch, query_cases, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_moved,
+    fetch,
+    query_cases,
+    settings,
+    write_tables,
+)
 
 SQL_CASES = [
     (baskets.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
@@ -84,6 +93,28 @@ def test_centrality_with_overlapping_bulk_orders(spark, bulk_dir):
     assert_is_page_rank(baskets.product_centrality(spark, bulk_dir), bulk_dir)
 
 
+def test_centrality_does_not_depend_on_how_edges_are_dealt(spark, bulk_dir, monkeypatch):
+    monkeypatch.setattr(baskets, "_PART_EDGES", 2)
+    assert_is_page_rank(baskets.product_centrality(spark, bulk_dir), bulk_dir)
+
+
+def test_a_step_of_the_centrality_does_not_shuffle_the_edges(spark, tmp_path, monkeypatch):
+    folder, solve, steps = shop_with(tmp_path, [range(200)] * 200), baskets.solve, []
+
+    def measuring(equations, walk, tolerance):
+        solved = solve(equations, walk, tolerance)
+        with data_moved(spark) as moved:
+            walk(equations.withColumn("value", F.lit(1.0))).collect()
+        steps.append(moved["shuffled_rows"])
+        return solved
+
+    monkeypatch.setattr(baskets, "solve", measuring)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ranks = baskets.product_centrality(spark, folder)
+    assert_same_rows(ranks.drop("product_id"), [(199, 1 / 200)] * 200)
+    assert steps[0] < 200 * 200 / 4
+
+
 @pytest.mark.parametrize("limits", [(2, 256), (2, 2), (100, 1), (1000, 256)])
 def test_neighbours_do_not_depend_on_what_counts_as_bulk(spark, bulk_dir, limits):
     members = baskets.basket_members(read_table(spark, bulk_dir, ITEMS))
