@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith import storage
-from martsmith.workspace import materialize, scratch_scope
+from martsmith.operators.packing import with_packed_ids
+from martsmith.workspace import DENSE_CODEC, materialize, scratch_scope
 
 BUCKET_BYTES = 128 << 20
 # Bucket counts are powers of two up to this, so a key's bucket among these tells it among fewer.
@@ -20,15 +21,14 @@ def write_bucketed(
 ) -> None:
     """Replace ``folder`` by ``rows``, in buckets of up to about ``bucket_bytes``."""
     with scratch_scope(spark):
-        staged = materialize(rows, spark)
+        staged = with_packed_ids(materialize)(rows, spark)
         size = storage.total_bytes(spark, unquote(staged.inputFiles()[0]).rpartition("/")[0])
         count = min(_MAX_BUCKETS, 1 << (math.ceil(size / bucket_bytes) - 1).bit_length())
         if count == 1:
-            staged.write.parquet(folder, mode="overwrite")
+            staged.write.parquet(folder, mode="overwrite", compression=DENSE_CODEC)
             return
-        # Rebalancing, unlike repartitioning, spreads the bucket of a hot key over several tasks.
-        dealt = staged.withColumn("_bucket", _bucket(key, count)).hint("rebalance", "_bucket")
-        dealt.write.parquet(folder, mode="overwrite", partitionBy="_bucket")
+        dealt = _dealt(staged.withColumn("_bucket", _bucket(key, count)))
+        dealt.write.parquet(folder, "overwrite", partitionBy="_bucket", compression=DENSE_CODEC)
         storage.touch(spark, f"{folder}/{_COUNT_MARKER}{count}")
 
 
@@ -50,6 +50,12 @@ def buckets_holding(folders: list[str], keys: DataFrame) -> list[list[str]]:
     return list(map(paths, folders, counts))
 
 
+@with_packed_ids
+def _dealt(rows: DataFrame) -> DataFrame:
+    # Rebalancing, unlike repartitioning, spreads the bucket of a hot key over several tasks.
+    return rows.hint("rebalance", "_bucket")
+
+
 def _bucket(key: str, count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count))
 

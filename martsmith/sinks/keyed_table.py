@@ -23,6 +23,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from martsmith import storage
 from martsmith.operators.frames import no_rows, stack
 from martsmith.operators.joins import matching
+from martsmith.operators.sieve import sieve
 from martsmith.sinks.buckets import BUCKET_BYTES, buckets_holding, write_bucketed
 from martsmith.workspace import materialize, scratch_scope
 
@@ -71,6 +72,15 @@ class KeyedTable:
         rows = self._scan(self._paths(self._live_folders(before), keys_of))
         return self._narrowed(rows, keys_of).select(*self.schema.names)
 
+    def candidates(self, keys_of: DataFrame) -> DataFrame:
+        """The ``log`` of these keys and of a few others, for a caller that joins on them anyway.
+
+        No stored row is shuffled for it.
+        """
+        rows = self._scan(self._paths(self._live_folders(None), keys_of))
+        possible, _ = sieve(rows, keys_of, self.keys[0])
+        return possible.select(*self.schema.names)
+
     def merge(
         self, rows: DataFrame, remove_when: Column | None = None, version: int | None = None
     ) -> None:
@@ -137,7 +147,10 @@ class KeyedTable:
         return buckets_holding([folder.path for folder in folders], wanted)
 
     def _narrowed(self, rows: DataFrame, keys_of: DataFrame | None) -> DataFrame:
-        return rows if keys_of is None else matching(rows, keys_of, self.keys[0])
+        if keys_of is None:
+            return rows
+        possible, _ = sieve(rows, keys_of, self.keys[0])
+        return matching(possible, keys_of, self.keys[0])
 
     def _scan(self, paths: list[list[str]]) -> DataFrame:
         stored = StructType(self.schema.fields + _BOOKKEEPING)

@@ -26,7 +26,7 @@ def follow_sales(
     """Add each order's mart rows when it first arrives.
 
     The other tables are at rest. They are stored once by the key that the mart joins them on, and
-    a batch reads only the buckets of its own keys.
+    a batch reads only the buckets of its own keys and sifts out its rows before any is shuffled.
     """
     lines, catalogue, amounts, accounts = (
         lookup_table(rows.select(source.columns), f"{out_dir}/{source.name}", source.columns[0])
@@ -34,11 +34,12 @@ def follow_sales(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch, orders.sparkSession)
+        arrived = materialize(batch, orders.sparkSession, dense=True)
         sold, paid, buyers = (
-            materialize(table.read(keys_of=arrived)) for table in (lines, amounts, accounts)
+            materialize(table.candidates(keys_of=arrived), dense=True)
+            for table in (lines, amounts, accounts)
         )
-        rows = sales_mart(arrived, sold, catalogue.read(keys_of=sold), paid, buyers)
+        rows = sales_mart(arrived, sold, catalogue.candidates(keys_of=sold), paid, buyers)
         append_batch(rows, f"{out_dir}/sales", batch_id)
 
     new_orders = first_arrivals(orders.select(SALES_INPUTS[0].columns), "order_id")

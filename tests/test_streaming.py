@@ -21,8 +21,19 @@ from martsmith.sources.schemas import (
     REVIEWS,
 )
 from martsmith.streaming import business, customers, delivery, order_changes, sales, sessions
-from tests.support import arrow_table, assert_same_rows, at, change, landed, order, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    change,
+    data_moved,
+    landed,
+    order,
+    settings,
+    write_tables,
+)
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 AT_REST = {
     ORDERS: [order("o1", "c1"), order("o1", "c1"), order("o2", "c2"), order("o3", "nobody")],
     CUSTOMERS: [("c1", "b1", "01000", "Town", "AA"), ("c2", "b2", None, None, None)],
@@ -88,6 +99,16 @@ def test_an_order_is_added_to_the_sales_mart_once(spark, start):
     )
 
 
+def test_a_batch_of_orders_does_not_shuffle_the_items_of_others(spark, start):
+    job, items = start("sales_mart"), [(f"o{n}", 1, "toy", "s1") for n in range(20_000)]
+    write_tables(Path(job.data_dir), AT_REST | {ITEMS: items})
+    with settings(spark, NO_BROADCASTS), data_moved(spark) as moved:
+        job.deliver({ORDERS: [order("o1", "c1")]})
+    mart = sales.read_sales(spark, job.out_dir)
+    assert_same_rows(mart.select("sales_id", "product_category", "revenue"), [("o1", "toys", 5.0)])
+    assert moved["shuffled_rows"] < len(items) / 10
+
+
 def test_deliveries_follow_both_streams_whichever_comes_first(spark, start):
     job = start("delivery_mart")
     table = delivery.live_delivery_table(spark, job.out_dir)
