@@ -5,12 +5,13 @@ times the buyer's purchases in that category, plus a little for its share of all
 
 Within a category that order is the same for everyone. So the products stand on ranked shelves,
 one per category and one for the whole shop, and a buyer's best picks are found exactly by reading
-each of their shelves just far enough to get past what they own.
+each of their shelves just far enough to get past what they own. Nearly all buyers get no further
+than the head of a shelf, so the heads come to them and their candidates are never shuffled.
 """
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.analytics.buyers import BUYER
@@ -21,16 +22,21 @@ from martsmith.marts.orders import buyer_orders
 from martsmith.models.evaluation import DEFAULT_CUTOFF, report
 from martsmith.operators.frames import having, stack
 from martsmith.operators.joins import skew_join
+from martsmith.operators.packing import with_packed_ids
 from martsmith.operators.ranking import top_ranked
 from martsmith.operators.running import group_sum, sum_before, with_running
+from martsmith.operators.sieve import sparse_join
 from martsmith.sinks.folders import store
 from martsmith.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 from martsmith.sources.tables import read_tables
+from martsmith.workers import shuffle_partitions
 from martsmith.workspace import materialize, output_folder
 
 # Every buyer is credited with this many purchases that follow the taste of the whole shop.
 PRIOR_PURCHASES = 4
 _WHOLE_SHOP = "shop"
+# A buyer of more products than this is a reseller, and may read beyond the head of a shelf.
+_FEW_PRODUCTS = 100
 # A reseller's long read of a shelf is cut into stretches of this many places.
 _STRETCH = 1000
 
@@ -38,28 +44,22 @@ _STRETCH = 1000
 def recommend(history: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """``count`` new products per buyer, best first, from different ``(buyer, product)`` pairs."""
     category_shelf = F.concat_ws(":", F.lit("category"), "product_category_name")
-    shelved = with_category(history, products, "left").withColumn(
+    shelved = with_packed_ids(with_category)(history, products, "left").withColumn(
         "shelf", F.explode(F.array(F.lit(_WHOLE_SHOP), category_shelf))
     )
     taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") / F.col("shelf_purchases"))
     fashion = PRIOR_PURCHASES / history.agg(F.count("*")).scalar()
-    scores = (
-        _unowned_from_top(materialize(shelved.select(BUYER, "product_id", "shelf")), count)
-        .withColumn("score", F.col("buyers") * (F.zeroifnull(taste) + fashion))
-        .groupBy(BUYER, "product_id")
-        .agg(F.max("score").alias("score"))
-    )
-    return _best_picks(scores, "score", count)
+    shelved = materialize(shelved.select(BUYER, "product_id", "shelf"), dense=True)
+    return _best_picks(shelved, F.col("buyers") * (F.zeroifnull(taste) + fashion), count)
 
 
 def most_bought(history: DataFrame, count: int = 10) -> DataFrame:
     """The yardstick: per buyer, the ``count`` products with most buyers that they lack."""
-    candidates = _unowned_from_top(history.withColumn("shelf", F.lit(_WHOLE_SHOP)), count)
-    return _best_picks(candidates, "buyers", count)
+    return _best_picks(history.withColumn("shelf", F.lit(_WHOLE_SHOP)), F.col("buyers"), count)
 
 
-def _unowned_from_top(shelved: DataFrame, count: int) -> DataFrame:
-    """Per buyer and shelf they bought from, at least the first ``count`` products new to them."""
+def _best_picks(shelved: DataFrame, merit: Column, count: int) -> DataFrame:
+    """Per buyer, the ``count`` new products of the greatest ``merit`` on any of their shelves."""
     shelves = with_running(
         shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers")),
         ["shelf"],
@@ -67,6 +67,46 @@ def _unowned_from_top(shelved: DataFrame, count: int) -> DataFrame:
         place=sum_before(F.lit(1)),
         shelf_purchases=group_sum(F.col("buyers")),
     )
+    shelves = materialize(shelves, dense=True)
+    resellers = materialize(_resellers(shelved.where(F.col("shelf") == _WHOLE_SHOP)))
+    few, many = (skew_join(shelved, resellers, BUYER, how) for how in ("left_anti", "left_semi"))
+
+    def best(candidates: DataFrame) -> DataFrame:
+        merits = candidates.groupBy(BUYER, "product_id").agg(F.max(merit).alias("merit"))
+        picks = top_ranked(merits, [BUYER], [F.desc("merit"), "product_id"], count, "pick_rank")
+        return picks.select(BUYER, "pick_rank", "product_id")
+
+    return stack(
+        best(_unowned_in_heads(few, shelves, count)), best(_unowned_from_top(many, shelves, count))
+    )
+
+
+@with_packed_ids
+def _resellers(history: DataFrame) -> DataFrame:
+    return history.groupBy(BUYER).count().where(F.col("count") > _FEW_PRODUCTS).select(BUYER)
+
+
+def _unowned_in_heads(shelved: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """``_unowned_from_top`` for buyers of few products; all rows of a buyer arise in one task."""
+    entry = F.struct("place", "product_id", "buyers", "shelf_purchases")
+    heads = shelves.where(F.col("place") < _FEW_PRODUCTS + count).groupBy("shelf")
+    heads = materialize(heads.agg(F.sort_array(F.collect_list(entry)).alias("head")))
+    # These rows are about to multiply, so their partitions are not coalesced.
+    readers = (
+        shelved.repartition(shuffle_partitions(shelved.sparkSession), BUYER)
+        .groupBy(BUYER, "shelf")
+        .agg(F.count("*").alias("owned"), F.collect_list("product_id").alias("own"))
+    )
+    within_reach = F.inline(F.slice("head", 1, (F.col("owned") + count).cast("int")))
+    return (
+        skew_join(readers, heads, "shelf")
+        .select(*readers.columns, within_reach)
+        .where(~F.array_contains("own", F.col("product_id")))
+    )
+
+
+def _unowned_from_top(shelved: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Per buyer and shelf they bought from, at least the first ``count`` products new to them."""
     start, last = F.col("start"), F.col("owned") + count - 1
     places = (
         shelved.groupBy(BUYER, "shelf")
@@ -79,9 +119,16 @@ def _unowned_from_top(shelved: DataFrame, count: int) -> DataFrame:
     return candidates.join(shelved, [BUYER, "product_id"], "left_anti")
 
 
-def _best_picks(candidates: DataFrame, merit: str, count: int) -> DataFrame:
-    picks = top_ranked(candidates, [BUYER], [F.desc(merit), "product_id"], count, "pick_rank")
-    return picks.select(BUYER, "pick_rank", "product_id")
+@with_packed_ids
+def _purchases(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, cutoff: datetime.date
+) -> DataFrame:
+    """Each buyer's different products; one that they bought before ``cutoff`` ``is_history``."""
+    return (
+        skew_join(having(items, "product_id"), buyer_orders(orders, customers), "order_id")
+        .groupBy(BUYER, "product_id")
+        .agg((F.min(PURCHASED) < midnight(cutoff)).alias("is_history"))
+    )
 
 
 def buyer_product_recommendations(
@@ -95,16 +142,14 @@ def buyer_product_recommendations(
     orders, items, products, customers = read_tables(
         spark, data_dir, ORDERS, ITEMS, PRODUCTS, CUSTOMERS
     )
-    purchases = materialize(
-        skew_join(having(items, "product_id"), buyer_orders(orders, customers), "order_id")
-        .groupBy(BUYER, "product_id")
-        .agg((F.min(PURCHASED) < midnight(cutoff)).alias("is_history"))
-    )
+    purchases = materialize(_purchases(orders, items, customers, cutoff), dense=True)
     history = purchases.where("is_history").drop("is_history")
     picks = store(recommend(history, products), f"{out_dir}/recommendations")
 
     contestants = {"model_hits": picks, "most_bought_hits": most_bought(history)}
     entries = stack(*(rows.withColumn(name, F.lit(True)) for name, rows in contestants.items()))
-    hits = entries.join(purchases.where("NOT is_history"), [BUYER, "product_id"], "left_semi")
+    pair = F.struct(BUYER, "product_id").alias("pair")
+    later = purchases.where("NOT is_history").select(pair)
+    hits = sparse_join(entries.select(pair, *contestants), later, "pair", "left_semi")
     report(hits.agg(*(F.count(name).alias(name) for name in contestants)), out_dir)
     return picks

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from martsmith.models import recommendations
 from martsmith.models.categories import product_category_prediction, suggest_categories
 from martsmith.models.delivery import delivery_days_prediction, late_delivery_prediction
 from martsmith.models.demand import category_demand_forecast
@@ -15,7 +16,7 @@ from martsmith.models.segments import MEASURES, assign_segments, buyer_segments
 from martsmith.models.sentiment import review_sentiment_model
 from martsmith.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, REVIEWS
 from tests.messy_shop import messy_tables
-from tests.support import assert_same_rows, at, data_dir, fetch, order, write_tables
+from tests.support import assert_same_rows, at, data_dir, data_moved, fetch, order, write_tables
 
 CUTOFF = "2024-09-01"
 OUTCOMES = """
@@ -206,6 +207,21 @@ def test_every_buyer_gets_ten_new_products_if_there_are_as_many(spark, any_dir):
         assert sorted(picks[buyer].values()) == list(range(1, min(10, len(known - owned)) + 1))
 
 
+def test_picks_do_not_depend_on_who_counts_as_a_reseller(spark, messy_dir, monkeypatch):
+    usual = buyer_product_recommendations(spark, messy_dir)
+    monkeypatch.setattr(recommendations, "_FEW_PRODUCTS", 2)
+    assert_same_rows(buyer_product_recommendations(spark, messy_dir), usual)
+
+
+def test_the_candidates_of_ordinary_buyers_are_not_shuffled(spark):
+    history = spark.range(5000).selectExpr(
+        "string(id) AS customer_unique_id", "string(id % 50) AS product_id"
+    )
+    with data_moved(spark) as moved:
+        picks = recommendations.most_bought(history).collect()
+    assert len(picks) == 50_000 and moved["shuffled_rows"] < len(picks) / 2
+
+
 def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, tmp_path):
     segmented = buyer_segments(spark, data_dir("sf0.1"), str(tmp_path))
     buyers = segmented.toPandas()
