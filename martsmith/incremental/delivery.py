@@ -5,8 +5,9 @@ from pyspark.sql.types import StructType
 
 from martsmith.functions.orders import delivery_delay_days, delivery_time_days, is_delete
 from martsmith.incremental.feed import STAMP, monthly_batches, unapplied_changes, unstamped
-from martsmith.marts.delivery import delivery_mart, order_lines
-from martsmith.operators.joins import matching
+from martsmith.marts.delivery import MILESTONES, delivery_mart, order_lines
+from martsmith.operators.packing import with_packed_ids
+from martsmith.operators.sieve import sieve
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import INT, ITEMS, ORDER_UPDATES, ORDERS, TEXT, schema_of
 from martsmith.sources.tables import read_tables
@@ -20,6 +21,8 @@ _MART = schema_of(
     delivery_time_days=INT,
     delivery_delay_days=INT,
 )
+# What the mart needs to know of a change.
+_CHANGE = ("order_id", "customer_id", "change_kind", *MILESTONES, *STAMP.names)
 
 
 def stored_delivery_mart(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -29,10 +32,14 @@ def stored_delivery_mart(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def merge_delivery_changes(table: KeyedTable, updates: DataFrame, items: DataFrame) -> None:
     """Replace or remove the mart rows of the orders that one batch of the feed changes."""
-    lines = order_lines(unapplied_changes(updates, table.log(keys_of=updates)), items)
-    table.merge(
-        lines.select("*", delivery_time_days(), delivery_delay_days()), remove_when=is_delete()
-    )
+    with scratch_scope(table.spark):
+        news = unapplied_changes(updates, table.candidates(keys_of=updates))
+        news = materialize(news.select(*_CHANGE), dense=True)
+        own_items, _ = sieve(items, news, "order_id")
+        lines = with_packed_ids(order_lines)(news, own_items)
+        table.merge(
+            lines.select("*", delivery_time_days(), delivery_delay_days()), remove_when=is_delete()
+        )
 
 
 def update_delivery_mart(
@@ -46,9 +53,9 @@ def update_delivery_mart(
     if not table.exists():
         table.merge(unstamped(delivery_mart(orders, items)))
     with scratch_scope(table.spark):
-        # One pass over all items serves every batch.
-        lines = items.select("order_id", "product_id", "seller_id")
-        affected = materialize(matching(lines, updates, "order_id"))
+        # One pass over all items, which shuffles none of them, serves every batch.
+        lines, _ = sieve(items.select("order_id", "product_id", "seller_id"), updates, "order_id")
+        affected = materialize(lines, dense=True)
         for batch in monthly_batches(updates):
             merge_delivery_changes(table, batch, affected)
     return table.read().select(*_MART.names)

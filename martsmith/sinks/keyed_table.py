@@ -161,7 +161,13 @@ class KeyedTable:
     def _newest(self, folders: list[_Folder], keys_of: DataFrame | None = None) -> DataFrame:
         paths = self._paths(folders, keys_of)
         rows, changes = (self._narrowed(self._scan(part), keys_of) for part in (paths, paths[1:]))
-        return self._not_replaced(rows, by=changes) if any(paths[1:]) else rows
+        if not any(paths[1:]):
+            return rows
+        if keys_of is not None:
+            return self._not_replaced(rows, by=changes)
+        # Most keys never change, and their rows need not be shuffled to learn that.
+        touched, untouched = sieve(rows, changes, self.keys[0])
+        return stack(untouched, self._not_replaced(touched, by=changes))
 
     def _not_replaced(self, rows: DataFrame, by: DataFrame) -> DataFrame:
         heads = by.groupBy(*self.keys).agg(F.max(_VERSION).alias("_head"))

@@ -21,10 +21,12 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     change,
+    data_moved,
     day,
     frame,
     order,
     query_cases,
+    settings,
     write_tables,
 )
 
@@ -92,6 +94,27 @@ def test_the_delivery_mart_does_not_depend_on_the_batches(spark, messy_dir, tmp_
     assert_matches_sql(mart, sql.DELIVERY_MART_INCREMENTAL, messy_dir)
 
 
+def test_updating_and_reading_the_delivery_mart_shuffles_no_calm_orders(spark, tmp_path):
+    names = [f"o{number}" for number in range(20_000)]
+    tables = {
+        ORDERS: map(order, names),
+        ITEMS: [(name, 1) for name in names],
+        ORDER_UPDATES: [
+            change(1, "2024-11-01", {"order_id": "o0"}, kind="delete"),
+            change(2, "2024-11-01", order("o1", "c2")),
+        ],
+    }
+    folder, out_dir = write_tables(tmp_path / "shop", tables), f"{tmp_path}/out"
+    placed, items, feed = read_tables(spark, folder, ORDERS, ITEMS, ORDER_UPDATES)
+    delivery.update_delivery_mart(placed, items, feed.limit(0), out_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with data_moved(spark) as moved:
+            mart = delivery.update_delivery_mart(placed, items, feed, out_dir)
+            rows = mart.select("order_id", "customer_id").collect()
+    assert_same_rows(rows, [("o1", "c2"), *((name, "c1") for name in names[2:])])
+    assert moved["shuffled_rows"] < len(names) / 10
+
+
 def test_payment_counts_survive_repeated_batches_and_a_stop(spark, messy_dir, tmp_path):
     feed, *resting = read_tables(spark, messy_dir, ORDER_UPDATES, CUSTOMERS, ORDERS, PAYMENTS)
     usage, target = payments.PaymentUsage(*resting, str(tmp_path)), FolderTarget(str(tmp_path))
