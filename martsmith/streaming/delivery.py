@@ -7,6 +7,8 @@ from martsmith.functions.orders import delivery_delay_days, delivery_time_days,
 from martsmith.incremental.feed import CHANGE_ORDER, unapplied_changes, winning_changes
 from martsmith.operators.frames import having, stack
 from martsmith.operators.joins import skew_join
+from martsmith.operators.packing import with_packed_ids
+from martsmith.operators.sieve import sieve
 from martsmith.sinks.keyed_table import KeyedTable
 from martsmith.sources.schemas import INT, ITEMS, TEXT, schema_of
 from martsmith.streaming.feeds import start_job
@@ -53,16 +55,28 @@ def follow_deliveries(
     mart = live_delivery_table(spark, out_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, spark)
+        batch = materialize(batch, spark, dense=True)
         new_changes = having(batch, "update_id").select(*changes.columns)
         new_lines = having(batch, "order_item_id").select(*lines.columns)
         news = unapplied_changes(new_changes, known_orders.log(batch_id, keys_of=new_changes))
         known_orders.merge(news, version=batch_id)
-        known_lines.merge(new_lines.distinct(), version=batch_id)
+        known_lines.merge(_distinct(new_lines), version=batch_id)
 
         changed_lines = known_lines.log(keys_of=new_changes)
-        current = winning_changes(known_orders.log(keys_of=batch))
-        rows = skew_join(stack(changed_lines, new_lines).distinct(), current, "order_id")
+        current = materialize(winning_changes(known_orders.candidates(keys_of=batch)), dense=True)
+        # Items that still wait for their order are stored, and go no further.
+        ready_lines, _ = sieve(new_lines, current, "order_id")
+        rows = _with_order(stack(changed_lines, ready_lines), current)
         mart.merge(rows, remove_when=is_delete(), version=batch_id)
 
     return start_job(stack(changes, lines), "append", write_batch, out_dir, interval)
+
+
+@with_packed_ids
+def _distinct(lines: DataFrame) -> DataFrame:
+    return lines.distinct()
+
+
+@with_packed_ids
+def _with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    return skew_join(lines.distinct(), orders, "order_id")

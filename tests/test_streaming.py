@@ -131,6 +131,20 @@ def test_deliveries_follow_both_streams_whichever_comes_first(spark, start):
     assert_same_rows(mart(), [("o1", 1, 4), ("o1", 2, 4), ("o3", 1, None), ("o4", 1, None)])
 
 
+def test_a_changed_order_does_not_shuffle_the_items_of_others(spark, start):
+    job, items = start("delivery_mart"), [(f"o{n}", 1) for n in range(20_000)]
+    with settings(spark, NO_BROADCASTS):
+        with data_moved(spark) as on_arrival:
+            job.deliver({ITEMS: items, ORDER_UPDATES: [change(1, "2024-11-01", order("o1"))]})
+        with data_moved(spark) as later:
+            job.deliver({ORDER_UPDATES: [change(2, "2024-11-02", order("o2"))]})
+    mart = delivery.live_delivery_table(spark, job.out_dir).read()
+    assert_same_rows(mart.select(*ITEMS.key), [("o1", 1), ("o2", 1)])
+    # An arriving item is shuffled once to drop its copies, and adds a word to a Bloom filter.
+    assert on_arrival["shuffled_rows"] < 2.1 * len(items)
+    assert later["shuffled_rows"] < len(items) / 10
+
+
 def test_the_top_payment_type_changes_hands(spark, start):
     job = start("statewise_payments")
     table = business.top_payments_table(spark, job.out_dir)
