@@ -21,7 +21,7 @@ from martsmith.sources.csv_records import (
 )
 from martsmith.sources.csv_syntax import ends_in_quotes, split_fields, unquoted, written_fields
 from martsmith.sources.schemas import TEXT, Source
-from martsmith.workspace import materialize_observing
+from martsmith.workspace import materialize, observing
 
 _WRITE_OPTIONS = {
     # In CSV only a quote escapes a quote. By default Spark also takes the backslash for that.
@@ -31,6 +31,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# A gzip file is read by one task, so a compressed export is cut into many files.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "250000"}
 _SHOWN_CHARACTERS = 200
 _BAD_HEADER = "the header differs or is repeated"
 _OPEN_QUOTE = "a quote is not closed"
@@ -106,9 +108,10 @@ def infer_csv(spark: SparkSession, path: str, expect_line_breaks: bool = False)
     return plain.select(*typed).toDF(*texts.columns)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
     """Export ``rows`` so that ``read_csv`` gets the same values back, white space included."""
-    rows.write.options(**_WRITE_OPTIONS).csv(path, header=True, mode="overwrite")
+    options = _WRITE_OPTIONS | (_GZIP_OPTIONS if compressed else {})
+    rows.write.options(**options).csv(path, header=True, mode="overwrite")
 
 
 def _header(lines: DataFrame, path: str) -> list[str]:
@@ -149,8 +152,8 @@ def _parse(records: DataFrame, header: list[str], schema: StructType) -> tuple[D
         .otherwise(F.concat(F.coalesce(*faults), F.lit(" in: "), shown))
         .alias("_fault"),
     )
-    stored, seen = materialize_observing(parsed, open=F.count_if(F.col("_fault") == _OPEN_QUOTE))
-    return stored, seen["open"] > 0
+    observed, seen = observing(parsed, open=F.count_if(F.col("_fault") == _OPEN_QUOTE))
+    return materialize(observed, dense=True), seen.get["open"] > 0
 
 
 def _raise_first_fault(parsed: DataFrame) -> None:

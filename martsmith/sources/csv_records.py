@@ -30,7 +30,7 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def numbered(lines: DataFrame) -> DataFrame:
     """Store ``file_lines``, since a second scan might cut other blocks, and count them from 0."""
-    stored = materialize(lines)
+    stored = materialize(lines, dense=True)
     blocks = stored.groupBy("file", "block").agg(
         F.count("*").alias("lines"), F.min("line").alias("first")
     )

@@ -8,7 +8,7 @@ from martsmith.sources.csv_files import infer_csv, read_csv, write_csv
 from martsmith.sources.csv_records import MalformedCsv
 from martsmith.sources.schemas import CUSTOMERS, MART_SOURCES, PAYMENTS, REVIEWS
 from martsmith.sources.tables import read_table
-from tests.support import assert_same_rows, data_dir, frame, settings
+from tests.support import assert_same_rows, data_dir, data_moved, frame, hex_id, settings
 
 BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
 # Empty lines that fill more than one small block.
@@ -37,6 +37,17 @@ def test_long_comments_survive_a_round_trip(spark, tmp_path, read):
     assert_same_rows(read(tmp_path, REVIEWS), rows)
 
 
+def test_a_compressed_export_is_smaller_and_gives_the_same_rows(spark, tmp_path, read):
+    reviews = [(hex_id(n), hex_id(-n), 5, None, 'two\n"lines", one text') for n in range(500)]
+    rows = frame(spark, REVIEWS, *reviews).coalesce(2)
+    with data_moved(spark) as plain:
+        write_csv(rows, f"{tmp_path}/plain")
+    with data_moved(spark) as compressed:
+        write_csv(rows, f"{tmp_path}/compressed", compressed=True)
+    assert compressed["written_bytes"] < 0.6 * plain["written_bytes"]
+    assert_same_rows(read(tmp_path / "compressed", REVIEWS), rows)
+
+
 def test_any_mix_of_awkward_characters_survives_a_round_trip(spark, tmp_path, read):
     dice, awkward = random.Random(1), "\r\n\"',\\ \t#\0\ufeff\u2028\x85\x1aNé\N{PARTY POPPER}"
     texts = ["".join(dice.choices(awkward, k=dice.randrange(6))) for _ in range(3000)]
@@ -107,6 +118,16 @@ def test_one_file_is_parsed_by_many_tasks_and_never_read_again(spark, tmp_path):
     assert len(rows.inputFiles()) > 5 and rows.distinct().count() == 5000
 
 
+@pytest.mark.parametrize("expect_line_breaks", [False, True])
+def test_each_scratch_copy_of_a_source_is_far_smaller_than_it(spark, tmp_path, expect_line_breaks):
+    file, copies = tmp_path / "export.csv", 2 if expect_line_breaks else 1
+    records = (f"{hex_id(n)},{hex_id(-n)}\n" for n in range(20_000))
+    file.write_text("review_id,order_id\n" + "".join(records))
+    with data_moved(spark) as moved:
+        assert read_csv(spark, str(file), REVIEWS.schema, expect_line_breaks).count() == 20_000
+    assert 0 < moved["written_bytes"] < 0.7 * copies * file.stat().st_size
+
+
 def test_inference_finds_types_but_loses_leading_zeros(spark, tmp_path):
     (tmp_path / "export.csv").write_text('zip,price,day,note\n01234,1.5,2024-02-29,"a\nb"\n')
     rows = infer_csv(spark, str(tmp_path))
