@@ -15,6 +15,8 @@ TOKEN_ID = np.dtype("<u4")
 
 _CACHED_WORDS = 1 << 20
 _ENCODED_AT_ONCE = 2048
+_JOINED_WORDS = 128
+_DIVIDER = " ~ "
 _PROBE = "It's  two\twords,\n 12 (or) more. "
 
 
@@ -69,12 +71,34 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     ]
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """``_encode`` for single words, whose cost is largely that of setting up a text for each.
+
+    They are joined into longer texts, and the ids are cut apart at the id of the divider. Where a
+    word has that id too, the words of its text are encoded one by one.
+    """
+    divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+    if len(divider) != 1:
+        return _encode(tokenizer, words)
+    encoded = []
+    for first in range(0, len(words), _JOINED_WORDS):
+        group = words[first : first + _JOINED_WORDS]
+        (ids,) = _encode(tokenizer, [_DIVIDER.join([*group, ""])])
+        ends = np.flatnonzero(np.frombuffer(ids, TOKEN_ID) == divider[0]) * TOKEN_ID.itemsize
+        if len(ends) == len(group):
+            starts = [0, *(ends + TOKEN_ID.itemsize).tolist()]
+            encoded += [ids[start:end] for start, end in zip(starts, ends.tolist())]
+        else:
+            encoded += _encode(tokenizer, group)
+    return encoded
+
+
 def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> list[bytes]:
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
     new = list(filterfalse(known.__contains__, distinct))
-    known.update(zip(new, _encode(tokenizer, new)))
+    known.update(zip(new, _encode_words(tokenizer, new)))
     ids = pa.array(list(map(known.__getitem__, distinct)), pa.binary()).take(words.indices)
     # Frequent words are met early, so the newest are the ones to forget.
     for _ in range(len(known) - _CACHED_WORDS):

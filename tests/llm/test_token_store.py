@@ -3,13 +3,14 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from martsmith.llm import dac, task_files
+from martsmith.llm import dac, task_files, tokenization
 from martsmith.llm.queries import TOKENIZER_FILE, stored_tokens
 from martsmith.llm.token_store import TokenFile, read_token_store, write_token_store
 from martsmith.llm.tokenization import Encoding
@@ -101,3 +102,23 @@ def test_an_empty_store_reads_as_empty_and_is_never_overwritten(spark, tmp_path)
 def test_a_tokenizer_that_keeps_spaces_is_not_used_by_word():
     with pytest.raises(ValueError, match="word by word"):
         Encoding.from_file(tokenizer_path("byte_bpe_50k.json"), 1, by_word=True)
+
+
+def test_new_words_reach_the_tokenizer_many_to_a_text(monkeypatch):
+    text, encode, given = " ".join(f"unseen{n}" for n in range(5000)), tokenization._encode, []
+    encoding = Encoding.from_file(tokenizer_path(), end_id=1, by_word=True)
+
+    def recording(tokenizer, texts):
+        given.extend(texts)
+        return encode(tokenizer, texts)
+
+    monkeypatch.setattr(tokenization, "_encode", recording)
+    assert encoding.encode(pa.array([text]))[0].tolist() == encoded([text])[0]
+    assert 0 < len(given) < 100
+
+
+@pytest.mark.parametrize("word", ["~", "a~b", "~~", "/~", "\u0338", "\u00a0", "<|endoftext|>~", ""])
+def test_a_word_like_the_divider_or_without_ids_shifts_no_other(word):
+    tokenizer, words = Tokenizer.from_file(tokenizer_path()), [word, "before", word, "after", word]
+    found = tokenization._encode_words(tokenizer, words)
+    assert [[*np.frombuffer(ids, "<u4"), 1] for ids in found] == encoded(words)
