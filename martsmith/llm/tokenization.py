@@ -1,15 +1,18 @@
 """Texts to token ids, with a tokenizer file of the ``tokenizers`` library."""
 
 import functools
+import json
 import os
+import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from itertools import filterfalse
+from itertools import filterfalse, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -19,13 +22,32 @@ _JOINED_WORDS = 128
 _DIVIDER = " ~ "
 _PROBE = "It's  two\twords,\n 12 (or) more. "
 
+# What a tokenizer of the CLIP family does to a text before its model sees it.
+_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_UNCASED_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _RUNS}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# ASCII punctuation but for ' and <, which begin contractions and added tokens.
+_MARKS = r"!-&(-/:;=-@\[-`{-~"
+# Latin, Greek and Cyrillic letters that those steps turn into one letter, whatever is beside them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ"
+_PLAIN_WORD = f"^[{_LETTERS}0-9{_MARKS}]+$"
+_LETTER_RUN = re.compile(f"[{_LETTERS}]+")
+
+_Encoder = Callable[[pa.Array], pa.Array]
+
 
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer's JSON ``definition``, and the ``end_id`` that follows every document.
 
     Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then encoded once and remembered, which gives the same ids several times faster.
+    word is then encoded once and remembered, which gives the same ids several times faster. With a
+    tokenizer of the CLIP family, forms that differ in case or punctuation share that work too.
     """
 
     definition: str = field(repr=False)
@@ -44,9 +66,9 @@ class Encoding:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, which must not be null, and how many belong to each."""
-        tokenizer, known = _worker_state(self.definition)
+        tokenizer, word_ids = _worker_state(self.definition)
         if self.by_word:
-            encoded = _encode_by_word(tokenizer, known, texts)
+            encoded = _encode_by_word(word_ids, texts).to_pylist()
         else:
             encoded = _encode(tokenizer, texts.to_pylist())
         end = np.array(self.end_id, TOKEN_ID).tobytes()
@@ -55,10 +77,35 @@ class Encoding:
 
 
 @functools.lru_cache(maxsize=1)
-def _worker_state(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _worker_state(definition: str) -> tuple[Tokenizer, _Encoder]:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_str(definition), {}
+    tokenizer = Tokenizer.from_str(definition)
+    if not _has_uncased_steps(json.loads(definition)):
+        return tokenizer, _remembering(functools.partial(_encode_words, tokenizer))
+    form_ids = _remembering(functools.partial(_encode_bare_forms, tokenizer))
+    return tokenizer, lambda words: _encode_by_word(form_ids, _bare_forms(words))
+
+
+def _has_uncased_steps(definition: dict) -> bool:
+    steps = [
+        *(definition.get("normalizer") or {}).get("normalizers", []),
+        *(definition.get("pre_tokenizer") or {}).get("pretokenizers", []),
+    ]
+    added = [token["content"] for token in definition.get("added_tokens", [])]
+    return steps == _UNCASED_STEPS and all(token.startswith("<") for token in added)
+
+
+def _bare_forms(words: pa.Array) -> pa.Array:
+    """``words`` in lower case with their punctuation set apart, as ``_UNCASED_STEPS`` leave them.
+
+    A word stays as it is unless all its characters are known to give the same ids that way.
+    """
+    bare = pc.utf8_lower(words)
+    marked = pc.invert(pc.utf8_is_alnum(bare))
+    spaced = pc.replace_substring_regex(bare.filter(marked), f"[{_MARKS}]+", r" \0 ")
+    bare = pc.replace_with_mask(bare, marked, spaced)
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), bare, words)
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
@@ -93,14 +140,42 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     return encoded
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> list[bytes]:
+def _encode_bare_forms(tokenizer: Tokenizer, forms: list[str]) -> list[bytes]:
+    """``_encode_words`` for the words of ``_bare_forms``.
+
+    Of the steps before the model, which cost more than the model itself, only the spelling as
+    bytes still changes a run of letters.
+    """
+    others = list(filterfalse(_LETTER_RUN.fullmatch, forms))
+    encoded = dict(zip(others, _encode_words(tokenizer, others)))
+    spell, tokenize = normalizers.ByteLevel().normalize_str, tokenizer.model.tokenize
+
+    def run_ids(run: str) -> bytes:
+        tokens = tokenize(run if run.isascii() else spell(run))
+        return b"".join([token.id.to_bytes(TOKEN_ID.itemsize, "little") for token in tokens])
+
+    return [encoded[form] if form in encoded else run_ids(form) for form in forms]
+
+
+def _remembering(encode: Callable[[list[str]], list[bytes]]) -> _Encoder:
+    """An encoder of distinct words that asks ``encode`` only for those it does not remember."""
+    known: dict[str, bytes] = {}
+
+    def word_ids(words: pa.Array) -> pa.Array:
+        ids = pa.array(list(map(known.get, words.to_numpy(zero_copy_only=False))), pa.binary())
+        unknown = ids.is_null()
+        new = words.filter(unknown).to_numpy(zero_copy_only=False).tolist()
+        encoded = encode(new)
+        # Frequent words are met early, so the newest are the ones to forget.
+        known.update(islice(zip(new, encoded), _CACHED_WORDS - len(known)))
+        return pc.replace_with_mask(ids, unknown, pa.array(encoded, pa.binary()))
+
+    return word_ids
+
+
+def _encode_by_word(word_ids: _Encoder, texts: pa.Array) -> pa.Array:
+    """The ids of ``texts``, from the ``word_ids`` of their distinct words."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    new = list(filterfalse(known.__contains__, distinct))
-    known.update(zip(new, _encode_words(tokenizer, new)))
-    ids = pa.array(list(map(known.__getitem__, distinct)), pa.binary()).take(words.indices)
-    # Frequent words are met early, so the newest are the ones to forget.
-    for _ in range(len(known) - _CACHED_WORDS):
-        known.popitem()
-    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+    ids = word_ids(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")

@@ -1,6 +1,8 @@
+import json
 import os
+import string
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -122,3 +124,72 @@ def test_a_word_like_the_divider_or_without_ids_shifts_no_other(word):
     tokenizer, words = Tokenizer.from_file(tokenizer_path()), [word, "before", word, "after", word]
     found = tokenization._encode_words(tokenizer, words)
     assert [[*np.frombuffer(ids, "<u4"), 1] for ids in found] == encoded(words)
+
+
+def assert_by_word_equals_whole(texts: list[str], definition: str | None = None) -> None:
+    definition = definition or Encoding.from_file(tokenizer_path(), 1).definition
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    ids, counts = Encoding(definition, 1, by_word=True).encode(pa.array(texts, pa.string()))
+    for text, own, expected in zip(texts, np.split(ids, counts.cumsum())[:-1], whole, strict=True):
+        assert own.tolist() == [*expected.ids, 1], text
+
+
+@pytest.fixture
+def tokenized(monkeypatch):
+    """The texts that go through all of a tokenizer's steps, with no word remembered at first."""
+    encode, texts = tokenization._encode, []
+
+    def recording(tokenizer, batch):
+        texts.extend(batch)
+        return encode(tokenizer, batch)
+
+    monkeypatch.setattr(tokenization, "_encode", recording)
+    tokenization._worker_state.cache_clear()
+    return texts
+
+
+def test_forms_in_other_case_or_with_punctuation_are_encoded_once(tokenized):
+    assert_by_word_equals_whole(["Route66 route66, (ROUTE66)"])
+    assert_by_word_equals_whole(['route66. "Route66!" route66/route66'])
+    assert " ".join(tokenized).lower().count("route66") == 1
+
+
+def test_runs_of_letters_go_straight_to_the_model(tokenized):
+    assert_by_word_equals_whole(["Plain Größe ÉTÉ Łódź ΟΔΟΣ Слово"])
+    assert tokenized == []
+
+
+def test_any_character_gets_the_tokenizers_ids_beside_letters_and_punctuation():
+    characters = map(chr, [*range(0x1200), *range(0x1E00, 0x2200)])
+    assert_by_word_equals_whole([f"{c} A{c}. {c}{c}S -{c}- J{c} a={c} {c}7" for c in characters])
+
+
+def test_punctuation_contractions_and_added_tokens_get_the_tokenizers_ids():
+    words = [f"{a}{b}So{a}{b}LL{a}{b}" for a, b in product(string.punctuation, repeat=2)]
+    assert_by_word_equals_whole([*words, "A<|endoftext|>.", "<|ENDOFTEXT|>", "(<|startoftext|>)"])
+
+
+@pytest.mark.parametrize("texts", [[], [""], [" ", "\n"], ["..."]])
+def test_batches_without_letters_are_encoded_by_word(texts):
+    assert_by_word_equals_whole(texts)
+
+
+@pytest.mark.parametrize(
+    "change", [{"normalizer": None}, {"pre_tokenizer": {"type": "WhitespaceSplit"}}]
+)
+def test_a_tokenizer_with_other_steps_sees_case_and_punctuation(change):
+    definition = json.loads(Encoding.from_file(tokenizer_path(), 1).definition) | change
+    assert_by_word_equals_whole(["Some Words, (some) words."], json.dumps(definition))
+
+
+def test_an_added_token_is_found_inside_a_plain_word():
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    tokenizer.add_special_tokens(["[MASK]", "ology"])
+    assert_by_word_equals_whole(["a [MASK]. [mask] Biology BIOLOGY"], tokenizer.to_str())
+
+
+def test_words_beyond_the_memory_are_encoded_again(monkeypatch, tokenized):
+    monkeypatch.setattr(tokenization, "_CACHED_WORDS", 2)
+    for _ in range(2):
+        assert_by_word_equals_whole(["a1 b2 c3 Four"])
+    assert [" ".join(tokenized).count(word) for word in ("a1", "b2", "c3")] == [1, 1, 2]
